@@ -26,7 +26,7 @@ def blank_lineage(c="source_month") -> Column:
     return col.isNull() | (col == F.lit(""))
 
 
-def land_raw(df: DataFrame, file_col: str = "source_file", refuse_blank: bool = False) -> DataFrame:
+def land_raw(df: DataFrame, file_col: str = "source_file", refuse_blank: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Map landed file rows to the raw trip layout.
 
     ``source_month`` comes from ``file_col``; the eleven trip columns are taken
@@ -34,6 +34,8 @@ def land_raw(df: DataFrame, file_col: str = "source_file", refuse_blank: bool =
     row is kept.  With ``refuse_blank`` the month expression raises for a row
     with blank lineage, so a write of the result fails as a whole instead of
     publishing rows that no month owns; the check costs no extra pass.
+    ``keep`` names source columns carried along after the raw ones (lineage
+    for audits).
     """
     by_lower = {c.lower(): c for c in df.columns}
     month = month_of(F.col(f"`{by_lower[file_col.lower()]}`"))
@@ -49,4 +51,5 @@ def land_raw(df: DataFrame, file_col: str = "source_file", refuse_blank: bool =
             cols.append(F.col(f"`{by_lower[src]}`").cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
+    cols += [F.col(f"`{by_lower[k.lower()]}`").alias(k) for k in (keep or [])]
     return df.select(*cols)
