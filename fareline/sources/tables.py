@@ -170,7 +170,8 @@ class TableStore:
 
     # ----------------------------------------------------------------- read
     def _scan(self, table: str, schema: T.StructType, by_month: bool) -> DataFrame | None:
-        fields = [f for f in schema.fields if f.name not in ("source_month", "load_id")]
+        partition_cols = ("source_month", "load_id") if by_month else ("load_id",)
+        fields = [f for f in schema.fields if f.name not in partition_cols]
         parts = [T.StructField("source_month", T.StringType())] if by_month else []
         full = T.StructType(fields + parts + [T.StructField("load_id", T.StringType())])
         try:
@@ -187,7 +188,7 @@ class TableStore:
         if entries is None:
             _, entries = self.current_map()
         mine = [(m, lid) for t, m, lid in entries if t == table]
-        by_month = "source_month" in schema.fieldNames()
+        by_month = any(m is not None for m, _ in mine)
         df = self._scan(table, schema, by_month) if mine else None
         if df is None:
             return self.spark.createDataFrame([], schema)
