@@ -6,11 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.plans.dimensions import Dimensions, build_dimensions
+from datetime import timedelta
+
+from fareline.plans.dimensions import CALENDAR_END, Dimensions, build_dimensions
 from fareline.plans.trips import fact_trip, quarantine_trips, silver_trips
 from fareline.sources.landing import land_raw
 
 
+CALENDAR_END_PLUS_ONE = CALENDAR_END + timedelta(days=1)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
