@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from fareline.operators.joins import bounded_broadcast
 
-RATES = {
-    "fare_per_mile": (F.col("fare_amount"), F.col("trip_distance")),
-    "miles_per_hour": (F.col("trip_distance"), F.col("trip_minutes") / F.lit(60.0)),
-    "fare_per_minute": (F.col("fare_amount"), F.col("trip_minutes").cast("double")),
-}
+RATES = ["fare_per_mile", "miles_per_hour", "fare_per_minute"]
+
+
+def _rate_parts(name: str):
+    """Numerator and denominator of one rate."""
+    return {
+        "fare_per_mile": (F.col("fare_amount"), F.col("trip_distance")),
+        "miles_per_hour": (F.col("trip_distance"), F.col("trip_minutes") / F.lit(60.0)),
+        "fare_per_minute": (F.col("fare_amount"), F.col("trip_minutes").cast("double")),
+    }[name]
 
 # Scale making the median absolute deviation a standard-deviation estimate
 # for normal data; a robust z-score above 3.5 is the usual outlier cut.
@@ -29,7 +34,8 @@ ANOMALY_CUT = 3.5
 
 def with_rates(fact: DataFrame) -> DataFrame:
     cols = {}
-    for name, (num, den) in RATES.items():
+    for name in RATES:
+        num, den = _rate_parts(name)
         ok = (num > 0) & (den > 0)
         cols[name] = F.when(ok, num / den)
         cols[f"__log_{name}"] = F.when(ok, F.log(num / den))
@@ -57,7 +63,7 @@ def anomaly_scores(fact: DataFrame, cut: float = ANOMALY_CUT, accuracy: int = 10
     return scored.select(
         "trip_sk",
         "source_month",
-        *RATES.keys(),
+        *RATES,
         score.alias("score"),
         (score > F.lit(cut)).alias("is_anomaly"),
         F.when(reasons != "", reasons).alias("reasons"),
