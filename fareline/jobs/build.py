@@ -14,7 +14,7 @@ from fareline.jobs import inputs
 from fareline.jobs.oracle_base import TRIP_LAYERS_SQL
 from fareline.plans import warehouse as wh
 from fareline.plans.marts import MART_VIEWS
-from fareline.plans.quality import REPORT_SCHEMA, enforce, fact_gate_report
+from fareline.plans.quality import fact_gate_report
 from fareline.plans.trips import dedup_trips, fact_trip, silver_trips
 from fareline.schemas import DIM_ZONE_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from fareline.sources import TableStore, align_by_name, land_raw, work_dir
@@ -290,11 +290,15 @@ def build_fact_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten gates over the fact and dimensions built from the landed files;
-    raises at the first failed gate, else returns the ten report rows."""
+    """The ten gates over the fact and dimensions built from the landed files,
+    one report row each in gate order.
+
+    The report shows every gate; the builds (:func:`full_rebuild`,
+    :func:`reload_month`) pass it to :func:`~fareline.plans.quality.enforce`,
+    which stops at the first failed gate before anything is published.
+    """
     ly = inputs.layers(spark, tables_dir)
-    rows = enforce(fact_gate_report(ly.fact, ly.dims))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return fact_gate_report(ly.fact, ly.dims)
 
 
 def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,106 @@
+"""Each job against its reference SQL on DuckDB over the same tables.
+
+Rows are compared as multisets; doubles to nine significant digits, since
+sums of doubles depend on addition order.
+"""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from fareline.jobs import build, marts, reports, streams
+
+CASES = {
+    "daily_metrics": (marts.daily_metrics, marts.DAILY_METRICS_SQL),
+    "top_od_pairs": (marts.top_od_pairs, marts.TOP_OD_PAIRS_SQL),
+    "tip_rate_by_borough_hour": (marts.tip_rate_by_borough_hour, marts.TIP_RATE_BY_BOROUGH_HOUR_SQL),
+    "payment_share": (marts.payment_share, marts.PAYMENT_SHARE_SQL),
+    "vendor_share": (marts.vendor_share, marts.VENDOR_SHARE_SQL),
+    "land_raw_trips": (build.land_raw_trips, build.LANDED_RAW_SQL),
+    "build_zone_dimension": (build.build_zone_dimension, build.ZONE_DIMENSION_SQL),
+    "build_silver_trips": (build.build_silver_trips, build.SILVER_TRIPS_SQL),
+    "build_quarantine": (build.build_quarantine, build.QUARANTINE_TRIPS_SQL),
+    "build_fact_trip": (build.build_fact_trip, build.FACT_TRIP_SQL),
+    "run_quality_gates": (build.run_quality_gates, build.QUALITY_GATES_SQL),
+    "full_rebuild": (build.full_rebuild, build.TABLE_COUNTS_SQL),
+    "scan_drifting_files": (build.scan_drifting_files, build.DRIFTING_FILES_SQL),
+    "reload_month": (build.reload_month, build.RELOADED_FACT_SQL),
+    "reload_restart_after_failure": (build.reload_restart_after_failure, build.RELOADED_FACT_SQL),
+    "reload_vs_rebuild_diff": (build.reload_vs_rebuild_diff, build.RELOAD_DIFF_SQL),
+    "upsert_silver_by_trip_key": (build.upsert_silver_by_trip_key, build.UPSERTED_SILVER_SQL),
+    "backfill_months": (build.backfill_months, build.BACKFILLED_FACT_SQL),
+    "stream_land_raw": (streams.stream_land_raw, streams.STREAM_LAND_RAW_SQL),
+    "stream_quarantine": (streams.stream_quarantine, streams.STREAM_QUARANTINE_SQL),
+    "stream_rejection_counts": (streams.stream_rejection_counts, streams.STREAM_REJECTION_COUNTS_SQL),
+    "stream_hourly_zone_counts": (streams.stream_hourly_zone_counts, streams.STREAM_HOURLY_ZONE_COUNTS_SQL),
+    "stream_late_row_alerts": (streams.stream_late_row_alerts, streams.STREAM_LATE_ROW_ALERTS_SQL),
+}
+for _name in [
+    "rejection_funnel", "stage_counts_by_month", "quarantine_by_reason", "duplicate_trip_report",
+    "cross_month_duplicates", "month_volume_check", "freshness_check", "fact_daily_reconciliation",
+    "raw_source_reconciliation", "late_and_junk_pickups", "payment_code_profile", "vendor_share_by_month",
+    "trip_minutes_percentiles", "fare_per_mile_by_borough_month", "weekday_hour_heatmap", "tip_rate_by_pickup_zone",
+    "sentinel_zone_usage", "zone_pair_flows", "od_borough_matrix", "hourly_zone_demand", "busiest_hour_per_zone",
+    "daily_metrics_rolling_7d", "monthly_trend", "validate_zone_lookup", "zone_lookup_changes",
+    "orphans_after_zone_revision",
+]:
+    CASES[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
+
+# Builds that publish only after every gate passes; the odd tables carry
+# unseeded payment codes, so there they must stop instead.
+GATED = {"full_rebuild", "reload_month", "reload_restart_after_failure", "upsert_silver_by_trip_key", "backfill_months"}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+    return v
+
+
+def _key(r):
+    return tuple((x is None, str(type(x)), str(x)) for x in r)
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def duck_small(data_dir):
+    return _duck(f"{data_dir}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def duck_odd(data_dir):
+    return _duck(f"{data_dir}/odd")
+
+
+def _compare(spark, folder, con, name):
+    job, sql = CASES[name]
+    got = sorted((tuple(_norm(x) for x in r) for r in job(spark, folder).collect()), key=_key)
+    want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
+    assert got == want
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, duck_small, name):
+    _compare(spark, f"{data_dir}/sf0.001", duck_small, name)
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - GATED))
+def test_matches_reference_sql_on_odd_rows(spark, data_dir, duck_odd, name):
+    _compare(spark, f"{data_dir}/odd", duck_odd, name)
+
+
+@pytest.mark.parametrize("name", sorted(GATED))
+def test_gated_builds_refuse_unseeded_codes(spark, data_dir, name):
+    from fareline.plans.quality import GateFailure
+
+    with pytest.raises(GateFailure):
+        CASES[name][0](spark, f"{data_dir}/odd")
