@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -60,6 +61,18 @@ DIM_TABLES = ["dim_zone", "dim_date", "dim_payment_type", "dim_vendor"]
 MONTH_ARGUMENT = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
 
+def _concurrently(tasks: list[Callable[[], object]]) -> list:
+    """Run independent driver-side steps (each submitting Spark jobs) in
+    threads; results in task order; the first error is re-raised after all
+    steps finished, so no step is left running."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def validate_month(month: str) -> str:
     """A reload month must be ``YYYY-MM`` with month 01-12."""
     if not isinstance(month, str) or not MONTH_ARGUMENT.match(month):
@@ -100,12 +113,14 @@ def stage_dimensions(
     :class:`GateFailure` naming the constraint and stages nothing."""
     zone = dim_zone(lookup)
     enforce(zone_constraint_report(zone), name_col="check_name")
-    staged = [
-        store.stage("dim_zone", zone.coalesce(1), by_month=False),
-        store.stage("dim_date", dim_date(date_spine(spark, start, end)), by_month=False),
-        store.stage("dim_payment_type", dim_payment_type(spark), by_month=False),
-        store.stage("dim_vendor", dim_vendor(spark), by_month=False),
+    builds = [
+        ("dim_zone", zone.coalesce(1)),
+        ("dim_date", dim_date(date_spine(spark, start, end))),
+        ("dim_payment_type", dim_payment_type(spark)),
+        ("dim_vendor", dim_vendor(spark)),
     ]
+    # Four independent small writes: submit them as concurrent Spark jobs.
+    staged = _concurrently([lambda t=t, df=df: store.stage(t, df, by_month=False) for t, df in builds])
     zone_df = store.read_staged(staged[0], DIM_ZONE_SCHEMA)
     dims = Dimensions(
         zone=zone_df,
@@ -146,17 +161,24 @@ def stage_month_tables(
     out["raw_yellow_trips"] = staged_raw
     months = staged_raw.months
     raw_df = store.read_staged(staged_raw, RAW_SCHEMA)
-    if "silver_trips" in wanted:
+
+    def silver_then_fact() -> None:
         out["silver_trips"] = store.stage("silver_trips", silver_trips(raw_df, dims, rules, dedup_scope), months=months)
         notify(out["silver_trips"])
-    if "quarantine_trips" in wanted:
+        if "fact_trip" in wanted:
+            silver_df = store.read_staged(out["silver_trips"], SILVER_SCHEMA)
+            out["fact_trip"] = store.stage("fact_trip", fact_trip(silver_df), months=months)
+            notify(out["fact_trip"])
+
+    def quarantine() -> None:
         out["quarantine_trips"] = store.stage("quarantine_trips", quarantine_trips(raw_df, dims), months=months)
         notify(out["quarantine_trips"])
-    if "fact_trip" in wanted:
-        silver_df = store.read_staged(out["silver_trips"], SILVER_SCHEMA)
-        out["fact_trip"] = store.stage("fact_trip", fact_trip(silver_df), months=months)
-        notify(out["fact_trip"])
-    return out
+
+    # Silver (with its dedup shuffle) and quarantine both read the written
+    # raw slice and are independent: run them as concurrent Spark jobs.
+    tasks = ([silver_then_fact] if "silver_trips" in wanted else []) + ([quarantine] if "quarantine_trips" in wanted else [])
+    _concurrently(tasks)
+    return {t: out[t] for t in MONTH_TABLES if t in out}
 
 
 def gate_fact(fact: DataFrame, dims: Dimensions, rules: CleaningRules = DEFAULT_RULES, unique_within: list[str] | None = None):
@@ -196,7 +218,8 @@ def full_rebuild(
     staged = {s.table: s for s in dims_staged} | month_staged
     version = store.publish(list(staged.values()), replace_tables=set(TABLES))
     if register:
-        register_published_marts(spark, store)
+        # The staged dimensions are now the published ones; their counts are known.
+        register_marts(spark, store.read("fact_trip", FACT_SCHEMA), dims)
     return BuildResult(version, staged, gates)
 
 
@@ -258,7 +281,7 @@ def reload_month(
     gates = gate_fact(store.read_staged(staged["fact_trip"], FACT_SCHEMA), dims, rules)
     version = store.publish(list(staged.values()))
     if register:
-        register_published_marts(spark, store)
+        register_marts(spark, store.read("fact_trip", FACT_SCHEMA), dims)
     return BuildResult(version, staged, gates)
 
 
