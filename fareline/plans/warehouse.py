@@ -274,7 +274,7 @@ def reload_month(
     """
     validate_month(month)
     _, entries = store.current_map()
-    if not any(t == "dim_zone" for t, _, _ in entries):
+    if not any(t == "dim_zone" for t, _, _, _ in entries):
         raise RuntimeError("reload_month needs published dimensions; run a full rebuild first")
     dims = published_dimensions(store, entries)
     staged = stage_month_tables(store, _month_only(file_rows, month), dims, rules, ["source_month"], months=[month], on_stage=on_stage)
@@ -309,7 +309,7 @@ def backfill_months(
     """
     _, entries = store.current_map()
     dims = published_dimensions(store, entries)
-    done = {m for t, m, _ in entries if t == "fact_trip" and m is not None}
+    done = {m for t, m, _, _ in entries if t == "fact_trip" and m is not None}
     landed = land_raw(trip_rows, refuse_blank=True)
     if done:
         landed = landed.filter(~F.col("source_month").isin(sorted(done)))
@@ -321,7 +321,7 @@ def backfill_months(
     for m in months:
         if stop_after is not None and len(published) >= stop_after:
             break
-        store.publish([Staged(s.table, s.load_id, [m], s.schema) for s in staged.values()])
+        store.publish([s.only([m]) for s in staged.values()])
         published.append(m)
     return published
 

@@ -39,6 +39,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType(), False),
         T.StructField("source_month", T.StringType(), True),
         T.StructField("load_id", T.StringType(), False),
+        T.StructField("has_files", T.BooleanType(), False),
         T.StructField("published_at", T.TimestampType(), False),
     ]
 )
@@ -76,7 +77,12 @@ class Staged:
     load_id: str
     months: list[str] | None = None  # None for an unpartitioned table
     schema: T.StructType | None = None
-    extra: dict = field(default_factory=dict)
+    with_files: set = field(default_factory=set)  # months (or {None}) that have files
+
+    def only(self, months: list[str]) -> "Staged":
+        """The same load restricted to some of its months."""
+        keep = [m for m in (self.months or []) if m in months]
+        return Staged(self.table, self.load_id, keep, self.schema, {m for m in self.with_files if m in keep})
 
 
 class TableStore:
@@ -96,24 +102,24 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def current_map(self) -> tuple[int, list[tuple[str, str | None, str]]]:
-        """Newest published version and its ``(table, month, load_id)`` entries."""
+    def current_map(self) -> tuple[int, list[tuple[str, str | None, str, bool]]]:
+        """Newest published version and its ``(table, month, load_id, has_files)`` entries."""
         log = self._log()
         if log is None:
             return 0, []
         newest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
         if newest is None:
             return 0, []
-        rows = log.filter(F.col("version") == F.lit(newest)).select("table_name", "source_month", "load_id").collect()
-        return int(newest), [(r["table_name"], r["source_month"], r["load_id"]) for r in rows]
+        rows = log.filter(F.col("version") == F.lit(newest)).select("table_name", "source_month", "load_id", "has_files").collect()
+        return int(newest), sorted((r["table_name"], r["source_month"], r["load_id"], bool(r["has_files"])) for r in rows)
 
     def months(self, table: str) -> list[str]:
         _, entries = self.current_map()
-        return sorted(m for t, m, _ in entries if t == table and m is not None)
+        return sorted(m for t, m, _, _ in entries if t == table and m is not None)
 
     def has(self, table: str) -> bool:
         _, entries = self.current_map()
-        return any(t == table for t, _, _ in entries)
+        return any(t == table for t, _, _, _ in entries)
 
     # ---------------------------------------------------------------- write
     def stage(self, table: str, df: DataFrame, by_month: bool = True, months: list[str] | None = None) -> Staged:
@@ -126,24 +132,26 @@ class TableStore:
         out = df.withColumn("load_id", F.lit(load_id))
         if by_month:
             out.write.mode("append").partitionBy("source_month", "load_id").parquet(self.path(table))
-            if months is None:
-                months = self._written_months(table, load_id, df.schema)
-            return Staged(table, load_id, sorted(set(months)), df.schema)
+            written = self._written_months(table, load_id)
+            declared = sorted(set(months if months is not None else written))
+            return Staged(table, load_id, declared, df.schema, set(written) & set(declared))
         out.write.mode("append").partitionBy("load_id").parquet(self.path(table))
-        return Staged(table, load_id, None, df.schema)
+        return Staged(table, load_id, None, df.schema, {None})
 
-    def _written_months(self, table: str, load_id: str, schema: T.StructType) -> list[str]:
-        """Months of one load, from the file listing alone (no data is read)."""
-        df = self._scan(table, schema, by_month=True)
-        if df is None:
+    def _written_months(self, table: str, load_id: str) -> list[str]:
+        """Months of one load, from listing that load's folders (no data is read)."""
+        pattern = f"{self.path(table)}/source_month=*/load_id={load_id}"
+        try:
+            files = self.spark.read.option("basePath", self.path(table)).parquet(pattern).inputFiles()
+        except AnalysisException:
             return []
         found = set()
         marker = f"/load_id={load_id}/"
-        for f in df.filter(F.col("load_id") == F.lit(load_id)).inputFiles():
+        for f in files:
             if marker in f:
                 part = f.split(marker)[0].rsplit("/", 1)[-1]
                 if part.startswith("source_month="):
-                    found.add(_unescape(part[len("source_month="):]))
+                    found.add(_unescape(part[len("source_month=") :]))
         return sorted(found)
 
     def publish(self, staged: list[Staged], replace_tables: set[str] | None = None) -> int:
@@ -155,58 +163,68 @@ class TableStore:
         """
         version, entries = self.current_map()
         replace_tables = set(replace_tables or ())
-        keyed = {(t, m): lid for t, m, lid in entries if t not in replace_tables}
+        keyed = {(t, m): (lid, has) for t, m, lid, has in entries if t not in replace_tables}
         for s in staged:
             if s.months is None:
                 keyed = {k: v for k, v in keyed.items() if k[0] != s.table}
-                keyed[(s.table, None)] = s.load_id
+                keyed[(s.table, None)] = (s.load_id, None in s.with_files)
             else:
                 for m in s.months:
-                    keyed[(s.table, m)] = s.load_id
+                    keyed[(s.table, m)] = (s.load_id, m in s.with_files)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(version + 1, t, m, lid, now) for (t, m), lid in sorted(keyed.items(), key=lambda kv: (kv[0][0], kv[0][1] or ""))]
+        rows = [
+            (version + 1, t, m, lid, has, now)
+            for (t, m), (lid, has) in sorted(keyed.items(), key=lambda kv: (kv[0][0], kv[0][1] or ""))
+        ]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LOG_TABLE))
         return version + 1
 
     # ----------------------------------------------------------------- read
-    def _scan(self, table: str, schema: T.StructType, by_month: bool) -> DataFrame | None:
+    def _full_schema(self, schema: T.StructType, by_month: bool) -> T.StructType:
         partition_cols = ("source_month", "load_id") if by_month else ("load_id",)
         fields = [f for f in schema.fields if f.name not in partition_cols]
         parts = [T.StructField("source_month", T.StringType())] if by_month else []
-        full = T.StructType(fields + parts + [T.StructField("load_id", T.StringType())])
-        try:
-            return self.spark.read.schema(full).option("basePath", self.path(table)).parquet(self.path(table))
-        except AnalysisException:
-            return None
+        return T.StructType(fields + parts + [T.StructField("load_id", T.StringType())])
+
+    def _read_folders(self, table: str, schema: T.StructType, folders: list[str], by_month: bool) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        full = self._full_schema(schema, by_month)
+        df = self.spark.read.schema(full).option("basePath", self.path(table)).parquet(*folders)
+        return df.select(*schema.fieldNames())
+
+    def _folder(self, table: str, month: str | None, load_id: str) -> str:
+        if month is None:
+            return f"{self.path(table)}/load_id={load_id}"
+        return f"{self.path(table)}/source_month={_escape(month)}/load_id={load_id}"
 
     def read(self, table: str, schema: T.StructType, entries=None) -> DataFrame:
         """The published rows of ``table`` in ``schema``'s column order.
 
-        Only partitions named by the newest map are read; with nothing
+        Only the folders named by the newest map are listed and read, so the
+        cost of a read does not grow with superseded loads; with nothing
         published the result is empty.
         """
         if entries is None:
             _, entries = self.current_map()
-        mine = [(m, lid) for t, m, lid in entries if t == table]
-        by_month = any(m is not None for m, _ in mine)
-        df = self._scan(table, schema, by_month) if mine else None
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        if by_month:
-            wanted = [f"{m}/{lid}" for m, lid in mine]
-            df = df.filter(F.concat_ws("/", "source_month", "load_id").isin(wanted))
-        else:
-            df = df.filter(F.col("load_id") == F.lit(mine[0][1]))
-        return df.select(*schema.fieldNames())
+        mine = [(m, lid) for t, m, lid, has in entries if t == table and has]
+        by_month = any(m is not None for t, m, _, _ in entries if t == table)
+        return self._read_folders(table, schema, [self._folder(table, m, lid) for m, lid in mine], by_month)
 
     def read_staged(self, s: Staged, schema: T.StructType | None = None) -> DataFrame:
         """Rows of a staged (possibly unpublished) load."""
         schema = schema or s.schema
         by_month = s.months is not None
-        df = self._scan(s.table, schema, by_month)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.filter(F.col("load_id") == F.lit(s.load_id)).select(*schema.fieldNames())
+        folders = [self._folder(s.table, m, s.load_id) for m in sorted(s.with_files, key=lambda x: x or "")]
+        return self._read_folders(s.table, schema, folders, by_month)
+
+
+# Characters Spark escapes in partition folder names.
+_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def _escape(value: str) -> str:
+    return "".join(f"%{ord(c):02X}" if (c in _PATH_ESCAPES or ord(c) < 0x20) else c for c in value)
 
 
 def _unescape(value: str) -> str:
