@@ -239,47 +239,70 @@ def approx_distinct_trips_by_month(cleaned_keyed_rows: DataFrame, rsd: float = 0
     )
 
 
-def stratified_sample(fact: DataFrame, strata: list[str], fraction: float = 0.01, seed: int = 42, key: str = "trip_sk", slack_sigmas: float = 8.0) -> DataFrame:
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def stratified_sample(
+    fact: DataFrame,
+    strata: list[str],
+    fraction: float = 0.01,
+    seed: int = 42,
+    key: str = "trip_sk",
+    band_sigmas: float = 6.0,
+) -> DataFrame:
     """Exactly ``max(1, round(fraction * n))`` rows from each stratum of ``n``
     rows, uniformly without replacement, reproducible for a seed.
 
-    Each row draws a uniform number from a hash of the seed and its key.  A
-    first filter keeps rows under a per-stratum threshold set a few standard
-    deviations above the needed fraction, so only about ``k`` candidates per
-    stratum reach the ranking window, even for a stratum holding a third of
-    all rows.  Strata whose candidates fall short (vanishingly rare) are
-    redrawn from all their rows, so the count is always exact.
+    Each row draws ``u`` uniform in [0, 1) from a hash of the seed and its key;
+    the sample of a stratum is its ``k`` rows with the smallest ``u``.  Rather
+    than ranking a whole stratum (a third of all rows may share one), a
+    per-stratum band ``[lo, hi)`` is set a few standard deviations around
+    ``k / n``: rows under ``lo`` are in, rows from ``hi`` on are out, and only
+    the O(sqrt(k)) rows inside the band are ranked to fill the remaining
+    places.  A stratum whose band misses (a many-sigma event) is ranked whole,
+    so the size is always exact.
     """
     u = (F.abs(F.xxhash64(F.lit(seed), F.col(key))) % F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
     drawn = fact.withColumn("__u", u)
     sizes = fact.groupBy(*strata).agg(F.count(F.lit(1)).alias("__n"))
-    sizes = sizes.withColumn("__k", F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("__n"), 0).cast("bigint")))
-    sizes = sizes.withColumn(
-        "__cut",
-        F.least(F.lit(1.0), (F.col("__k") + F.lit(slack_sigmas) * F.sqrt(F.col("__k")) + F.lit(slack_sigmas)) / F.col("__n")),
+    k = F.greatest(F.lit(1), F.round(F.lit(fraction) * F.col("__n"), 0)).cast("bigint")
+    spread = F.lit(band_sigmas) * F.sqrt(k.cast("double")) + F.lit(band_sigmas)
+    sizes = sizes.select(
+        *strata,
+        k.alias("__k"),
+        F.greatest(F.lit(0.0), (k - spread) / F.col("__n")).alias("__lo"),
+        F.least(F.lit(1.0), (k + spread) / F.col("__n")).alias("__hi"),
     )
-    cond = None
-    for s in strata:
-        c = drawn[s].eqNullSafe(sizes[s])
-        cond = c if cond is None else cond & c
-    sized = bounded_broadcast(sizes)  # one row per stratum; broadcast only under the proven bound
-    joined = drawn.join(sized, cond, "inner").select(drawn["*"], sized["__k"], sized["__cut"])
-    candidates = joined.filter(F.col("__u") < F.col("__cut"))
+    sized = bounded_broadcast(sizes)  # one row per stratum
+    joined = drawn.join(sized, _null_safe_on(drawn, sized, strata), "inner").select(
+        drawn["*"], sized["__k"], sized["__lo"], sized["__hi"]
+    )
+    below = F.col("__u") < F.col("__lo")
+    in_band = (F.col("__u") >= F.col("__lo")) & (F.col("__u") < F.col("__hi"))
+    tallies = joined.groupBy(*strata).agg(
+        F.max("__k").alias("__k"),
+        F.count(F.when(below, 1)).alias("__below"),
+        F.count(F.when(in_band, 1)).alias("__band"),
+    )
+    tallies = tallies.withColumn("__need", F.col("__k") - F.col("__below"))
+    missed = tallies.filter((F.col("__need") < 0) | (F.col("__need") > F.col("__band"))).select(*strata)
+    need = bounded_broadcast(tallies.select(*strata, "__need"))
+    band = joined.filter(in_band)
+    band = band.join(need, _null_safe_on(band, need, strata), "inner").select(band["*"], need["__need"])
     w = Window.partitionBy(*strata).orderBy("__u", key)
-    ranked = candidates.withColumn("__rk", F.row_number().over(w))
-    have = ranked.groupBy(*strata).agg(F.count(F.lit(1)).alias("__have"), F.max("__k").alias("__need"))
-    short = have.filter(F.col("__have") < F.col("__need"))
-    picked = ranked.filter(F.col("__rk") <= F.col("__k"))
-    if short.limit(1).count() > 0:
-        cond2 = None
-        for s in strata:
-            c = joined[s].eqNullSafe(short[s])
-            cond2 = c if cond2 is None else cond2 & c
-        redo = joined.join(bounded_broadcast(short.select(*strata)), cond2, "left_semi")
-        redo = redo.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") <= F.col("__k"))
-        cond3 = None
-        for s in strata:
-            c = picked[s].eqNullSafe(short[s])
-            cond3 = c if cond3 is None else cond3 & c
-        picked = picked.join(bounded_broadcast(short.select(*strata)), cond3, "left_anti").unionByName(redo)
-    return picked.select(*fact.columns)
+    picked = joined.filter(below).select(*fact.columns).unionByName(
+        band.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") <= F.col("__need")).select(*fact.columns)
+    )
+    missed_rows = missed.collect()  # strata whose band missed: normally none
+    if missed_rows:
+        redo_keys = bounded_broadcast(missed)
+        redo = joined.join(redo_keys, _null_safe_on(joined, redo_keys, strata), "left_semi")
+        redo = redo.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") <= F.col("__k")).select(*fact.columns)
+        kept = picked.join(redo_keys, _null_safe_on(picked, redo_keys, strata), "left_anti")
+        picked = kept.unionByName(redo)
+    return picked
