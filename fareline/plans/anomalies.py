@@ -2,21 +2,28 @@
 combinations that pass the fixed cleaning rules.
 
 Three rates describe a trip: fare per mile, miles per hour and fare per
-minute.  For each, the median and the median absolute deviation are
-estimated per pickup hour (``percentile_approx``, one pass, 24 groups), and a
-trip's score is the largest robust z-score of the log rates.  Trips with a
-zero distance or duration skip the rates they cannot form.
+minute.  Rates depend on trip length (base fares weigh more on short trips)
+and on the time of day, so each rate's median and median absolute deviation
+(MAD) are estimated per distance band and pickup hour, per distance band,
+and overall, in one ``rollup`` pass each (``percentile_approx``; at most
+8 x 24 + 8 + 1 groups, collected as a small lookup).  A trip is compared with
+the finest of those groups holding at least ``min_group`` trips; its score is
+the largest robust z-score of its log rates.  Trips with a zero distance or
+duration skip the rates they cannot form.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import bounded_broadcast
-
 RATES = ["fare_per_mile", "miles_per_hour", "fare_per_minute"]
 
+# Scale making the MAD a standard-deviation estimate for normal data; a
+# robust z-score above 3.5 is the usual outlier cut.
+MAD_SCALE = 1.4826
+ANOMALY_CUT = 3.5
+
 
 def _rate_parts(name: str):
     """Numerator and denominator of one rate."""
@@ -26,14 +33,15 @@ def _rate_parts(name: str):
         "fare_per_minute": (F.col("fare_amount"), F.col("trip_minutes").cast("double")),
     }[name]
 
-# Scale making the median absolute deviation a standard-deviation estimate
-# for normal data; a robust z-score above 3.5 is the usual outlier cut.
-MAD_SCALE = 1.4826
-ANOMALY_CUT = 3.5
+
+def distance_band() -> Column:
+    """0 for under a mile, then one band per doubling of distance, capped at 7."""
+    d = F.coalesce(F.col("trip_distance"), F.lit(0.0))
+    return F.least(F.floor(F.log2(F.lit(1.0) + F.greatest(d, F.lit(0.0)))), F.lit(7)).cast("int")
 
 
 def with_rates(fact: DataFrame) -> DataFrame:
-    cols = {}
+    cols = {"__band": distance_band()}
     for name in RATES:
         num, den = _rate_parts(name)
         ok = (num > 0) & (den > 0)
@@ -42,22 +50,50 @@ def with_rates(fact: DataFrame) -> DataFrame:
     return fact.withColumns(cols)
 
 
-def anomaly_scores(fact: DataFrame, cut: float = ANOMALY_CUT, accuracy: int = 1000) -> DataFrame:
+def _level_stats(df: DataFrame, values: dict[str, Column], accuracy: int, min_group: int) -> dict[str, dict[str, float]]:
+    """Median of each value per (band, hour), per band and overall; only
+    groups with at least ``min_group`` non-null values are kept."""
+    g = df.rollup("__band", "pickup_hour").agg(
+        *[F.count(v).alias(f"{n}__n") for n, v in values.items()],
+        *[F.percentile_approx(v, 0.5, accuracy).alias(n) for n, v in values.items()],
+    )
+    out: dict[str, dict[str, float]] = {n: {} for n in values}
+    for r in g.collect():  # at most 8 x 24 + 8 + 1 rows
+        band, hour = r["__band"], r["pickup_hour"]
+        key = "*" if band is None else (f"{band}:*" if hour is None else f"{band}:{hour}")
+        for n in values:
+            if r[f"{n}__n"] >= min_group and r[n] is not None:
+                out[n][key] = float(r[n])
+    return out
+
+
+def _lookup(stats: dict[str, float]) -> Column:
+    """The finest available group statistic for each row (NULL if none)."""
+    if not stats:
+        return F.lit(None).cast("double")
+    m = F.create_map(*[x for k, v in sorted(stats.items()) for x in (F.lit(k), F.lit(v))])
+    band = F.col("__band").cast("string")
+    return F.coalesce(
+        F.element_at(m, F.concat(band, F.lit(":"), F.col("pickup_hour").cast("string"))),
+        F.element_at(m, F.concat(band, F.lit(":*"))),
+        F.element_at(m, F.lit("*")),
+    )
+
+
+def anomaly_scores(fact: DataFrame, cut: float = ANOMALY_CUT, accuracy: int = 1000, min_group: int = 100) -> DataFrame:
     """``(trip_sk, source_month, <rates>, score, is_anomaly, reasons)`` for every fact trip."""
     rated = with_rates(fact)
-    logs = [f"__log_{n}" for n in RATES]
-    med = rated.groupBy("pickup_hour").agg(*[F.percentile_approx(c, 0.5, accuracy).alias(f"{c}_med") for c in logs])
-    dev = rated.join(bounded_broadcast(med, known_rows=None), "pickup_hour", "left")
-    mad = dev.groupBy("pickup_hour").agg(
-        *[F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_med")), 0.5, accuracy).alias(f"{c}_mad") for c in logs]
+    logs = {n: F.col(f"__log_{n}") for n in RATES}
+    med = _level_stats(rated, logs, accuracy, min_group)
+    centered = rated.withColumns({f"__med_{n}": _lookup(med[n]) for n in RATES})
+    devs = {n: F.abs(F.col(f"__log_{n}") - F.col(f"__med_{n}")) for n in RATES}
+    mad = _level_stats(centered, devs, accuracy, min_group)
+    scored = centered.withColumns(
+        {
+            f"z_{n}": devs[n] / F.greatest(F.lit(MAD_SCALE) * _lookup(mad[n]), F.lit(1e-9))
+            for n in RATES
+        }
     )
-    stats = bounded_broadcast(med.join(mad, "pickup_hour"))
-    scored = rated.join(stats, "pickup_hour", "left")
-    zs = {}
-    for n in RATES:
-        c = f"__log_{n}"
-        zs[n] = F.abs(F.col(c) - F.col(f"{c}_med")) / F.greatest(F.lit(MAD_SCALE) * F.col(f"{c}_mad"), F.lit(1e-9))
-    scored = scored.withColumns({f"z_{n}": z for n, z in zs.items()})
     score = F.greatest(*[F.coalesce(F.col(f"z_{n}"), F.lit(0.0)) for n in RATES])
     reasons = F.concat_ws(",", *[F.when(F.col(f"z_{n}") > F.lit(cut), F.lit(n)) for n in RATES])
     return scored.select(
