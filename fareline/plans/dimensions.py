@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.schemas import DIM_PAYMENT_TYPE_SCHEMA, DIM_VENDOR_SCHEMA
+from fareline.sources.literal import literal_frame
 
 CALENDAR_START = date(2023, 12, 1)
 CALENDAR_END = date(2024, 12, 31)
@@ -87,11 +88,11 @@ def dim_date(spine: DataFrame) -> DataFrame:
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(PAYMENT_TYPES, DIM_PAYMENT_TYPE_SCHEMA).coalesce(1)
+    return literal_frame(spark, PAYMENT_TYPES, DIM_PAYMENT_TYPE_SCHEMA)
 
 
 def dim_vendor(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(VENDORS, DIM_VENDOR_SCHEMA).coalesce(1)
+    return literal_frame(spark, VENDORS, DIM_VENDOR_SCHEMA)
 
 
 @dataclass

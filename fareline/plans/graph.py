@@ -66,7 +66,7 @@ def hop_distance(edges: DataFrame, origin: int) -> DataFrame:
     first, one join per level); the origin itself has 0 hops."""
     spark = edges.sparkSession
     adj = bounded_broadcast(edges.select("src", "dst").distinct())
-    visited = spark.createDataFrame([(int(origin), 0)], "zone_key bigint, hops bigint")
+    visited = spark.range(1).select(F.lit(int(origin)).cast("bigint").alias("zone_key"), F.lit(0).cast("bigint").alias("hops"))
     frontier = visited.select(F.col("zone_key").alias("node"))
     level = 0
     while True:

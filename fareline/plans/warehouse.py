@@ -61,6 +61,17 @@ DIM_TABLES = ["dim_zone", "dim_date", "dim_payment_type", "dim_vendor"]
 MONTH_ARGUMENT = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
 
+def by_month_files(df: DataFrame) -> DataFrame:
+    """Group rows by ``source_month`` before a month-partitioned write.
+
+    Rows leaving a shuffle by trip key are spread over every task, and each
+    task would write one file per month.  A rebalance on the month lets AQE
+    cut each month into advisory-size tasks (splitting big months, merging
+    small ones), so a month is written as a few large files.
+    """
+    return df.hint("rebalance", "source_month")
+
+
 def _concurrently(tasks: list[Callable[[], object]]) -> list:
     """Run independent driver-side steps (each submitting Spark jobs) in
     threads; results in task order; the first error is re-raised after all
@@ -163,7 +174,8 @@ def stage_month_tables(
     raw_df = store.read_staged(staged_raw, RAW_SCHEMA)
 
     def silver_then_fact() -> None:
-        out["silver_trips"] = store.stage("silver_trips", silver_trips(raw_df, dims, rules, dedup_scope), months=months)
+        silver = by_month_files(silver_trips(raw_df, dims, rules, dedup_scope))
+        out["silver_trips"] = store.stage("silver_trips", silver, months=months)
         notify(out["silver_trips"])
         if "fact_trip" in wanted:
             silver_df = store.read_staged(out["silver_trips"], SILVER_SCHEMA)
@@ -354,7 +366,7 @@ def upsert_silver(
     if not months:
         return []
     kept = existing.filter(F.col("source_month").isin(months)).join(keys, "trip_sk", "left_anti")
-    merged = kept.unionByName(incoming)
+    merged = by_month_files(kept.unionByName(incoming))
     staged_silver = store.stage("silver_trips", merged, months=months)
     staged_fact = store.stage("fact_trip", fact_trip(store.read_staged(staged_silver, SILVER_SCHEMA)), months=months)
     store.publish([staged_silver, staged_fact])

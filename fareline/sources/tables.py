@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.sources.literal import literal_frame
+
 LOG_TABLE = "_published"
 
 LOG_SCHEMA = T.StructType(
@@ -176,7 +178,7 @@ class TableStore:
             (version + 1, t, m, lid, has, now)
             for (t, m), (lid, has) in sorted(keyed.items(), key=lambda kv: (kv[0][0], kv[0][1] or ""))
         ]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LOG_TABLE))
+        literal_frame(self.spark, rows, LOG_SCHEMA).write.mode("append").parquet(self.path(LOG_TABLE))
         return version + 1
 
     # ----------------------------------------------------------------- read
