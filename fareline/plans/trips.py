@@ -87,9 +87,9 @@ def passes_cleaning(rules: CleaningRules = DEFAULT_RULES, minutes: Column | None
 
 
 def clean_trips(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Rows passing the four cleaning rules.  The simple comparisons reach the
-    Parquet scan as pushed filters."""
-    return df.filter(F.coalesce(passes_cleaning(rules), F.lit(False)))
+    """Rows passing the four cleaning rules (a NULL condition drops the row).
+    The simple comparisons reach the Parquet scan as pushed filters."""
+    return df.filter(passes_cleaning(rules))
 
 
 def trip_key() -> Column:
