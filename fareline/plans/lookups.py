@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import bounded_broadcast
+from fareline.operators.joins import MAX_BROADCAST_ROWS, orphans
 from fareline.plans.dimensions import dim_zone
 from fareline.plans.quality import key_constraint_report
 
@@ -55,9 +55,10 @@ def zone_lookup_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def orphans_after_zone_revision(fact: DataFrame, revised: DataFrame) -> DataFrame:
     """Fact rows and roles whose zone key is NULL or absent from the revised ids."""
-    ids = bounded_broadcast(revised.select(F.col("LocationID").cast("bigint").alias("__id")).filter(F.col("__id").isNotNull()))
+    ids = revised.select(F.col("LocationID").cast("bigint").alias("__id")).filter(F.col("__id").isNotNull())
+    n = ids.limit(MAX_BROADCAST_ROWS + 1).count()
     roles = []
     for role, key in (("pickup", "pickup_zone_key"), ("dropoff", "dropoff_zone_key")):
-        missing = fact.join(ids, fact[key] == ids["__id"], "left_anti")
+        missing = orphans(fact, key, ids, "__id", rows=n)
         roles.append(missing.select("trip_sk", "source_month", F.lit(role).alias("role"), F.col(key).alias("zone_key")))
     return roles[0].unionByName(roles[1])

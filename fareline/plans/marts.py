@@ -74,7 +74,7 @@ def _tip_sums(fact: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _tip_eligible(partial: DataFrame, dims: Dimensions) -> DataFrame:
+def tip_eligible(partial: DataFrame, dims: Dimensions) -> DataFrame:
     """Keep card (tip-recording) payment codes and drop the sentinel boroughs."""
     with_pay = enrich(partial, dims.payment_type, "payment_type_key", "payment_type_key", ["records_tip"], rows=dims.payment_type_rows)
     with_zone = enrich(with_pay, dims.zone, "pickup_zone_key", "location_id", ["borough", "zone"], rows=dims.zone_rows)
@@ -85,7 +85,7 @@ def tip_rate_by_borough_hour(fact: DataFrame, dims: Dimensions, min_trips: int =
     """Card tipping by pickup borough and hour for groups of at least ``min_trips``:
     incidence (1 dp), rate when tipped and blended rate (2 dp, percent of fare)."""
     partial = _tip_sums(fact, ["pickup_zone_key", "pickup_hour", "payment_type_key"])
-    eligible = _tip_eligible(partial, dims)
+    eligible = tip_eligible(partial, dims)
     g = eligible.groupBy("borough", "pickup_hour").agg(
         F.sum("n").cast("bigint").alias("trips"),
         F.sum("n_tipped").alias("n_tipped"),

@@ -156,6 +156,52 @@ def key_constraint_report(df: DataFrame, key: str, not_null: list[str], names: d
     )
 
 
+def _one(gate: str, violations: DataFrame, passed=None) -> DataFrame:
+    """A one-row report from a one-row ``violations`` count."""
+    ok = (F.col("violations") == 0) if passed is None else passed
+    return violations.select(F.lit(gate).alias("gate"), F.col("violations").cast("bigint").alias("violations"), ok.alias("passed"))
+
+
+def check_not_null(df: DataFrame, columns: list[str], gate: str = "check_not_null") -> DataFrame:
+    """Rows with a NULL in any of ``columns``."""
+    cond = None
+    for c in columns:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return _one(gate, count_violations(df, cond))
+
+
+def check_unique(df: DataFrame, keys: list[str], gate: str = "check_unique") -> DataFrame:
+    """Key values occurring more than once, each counted once."""
+    return _one(gate, duplicate_keys(df.select(*keys), keys).agg(F.count(F.lit(1)).alias("violations")))
+
+
+def check_accepted(df: DataFrame, column: str, values: list, gate: str = "check_accepted") -> DataFrame:
+    """Rows whose ``column`` is outside ``values``; NULL passes."""
+    return _one(gate, count_violations(df, ~F.col(column).isin(values)))
+
+
+def check_ranges(df: DataFrame, bounds: dict[str, tuple], gate: str = "check_ranges") -> DataFrame:
+    """Rows with any column outside its inclusive ``(low, high)``; NULL passes."""
+    cond = None
+    for c, (lo, hi) in bounds.items():
+        e = ~F.col(c).between(lo, hi)
+        cond = e if cond is None else cond | e
+    return _one(gate, count_violations(df, cond))
+
+
+def check_fk(df: DataFrame, column: str, dim: DataFrame, dim_key: str, gate: str = "check_fk", dim_rows: int | None = None) -> DataFrame:
+    """Rows whose ``column`` has no match in ``dim`` (NULL included)."""
+    from fareline.operators.joins import orphans
+
+    return _one(gate, orphans(df.select(column), column, dim, dim_key, dim_rows).agg(F.count(F.lit(1)).alias("violations")))
+
+
+def check_row_count(df: DataFrame, expected: int, gate: str = "check_row_count") -> DataFrame:
+    """Passes when ``df`` has exactly ``expected`` rows; reports the count found."""
+    found = df.agg(F.count(F.lit(1)).alias("violations"))
+    return _one(gate, found, F.col("violations") == F.lit(expected))
+
+
 def enforce(report: DataFrame, name_col: str = "gate") -> list[tuple[str, int, bool]]:
     """Collect a (small) gate report and raise :class:`GateFailure` at the first
     failed gate.  Returns the rows when all pass."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareline.functions import percent, round_half_away, sum_where
 from fareline.operators import bounded_broadcast, enrich, enrich_roles, share_within, suppress_small
 from fareline.plans.dimensions import SENTINEL_BOROUGHS, Dimensions
-from fareline.plans.marts import _tip_eligible, _tip_sums, daily_metrics
+from fareline.plans.marts import _tip_sums, daily_metrics, tip_eligible
 
 
 def vendor_share_by_month(fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -96,7 +96,7 @@ def weekday_hour_heatmap(fact: DataFrame, dims: Dimensions) -> DataFrame:
 def tip_rate_by_pickup_zone(fact: DataFrame, dims: Dimensions, min_trips: int = 100) -> DataFrame:
     """Card tip incidence (1 dp) and blended tip rate (2 dp) per pickup zone
     with at least ``min_trips`` eligible trips."""
-    eligible = _tip_eligible(_tip_sums(fact, ["pickup_zone_key", "payment_type_key"]), dims)
+    eligible = tip_eligible(_tip_sums(fact, ["pickup_zone_key", "payment_type_key"]), dims)
     g = eligible.groupBy("pickup_zone_key", "zone").agg(
         F.sum("n").cast("bigint").alias("trips"),
         F.sum("n_tipped").alias("n_tipped"),

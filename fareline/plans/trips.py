@@ -47,6 +47,11 @@ SURVIVOR_ORDER = ["source_month", "fare_amount", "tip_amount", "trip_distance",
 REJECTION_RULES = ["fare_not_positive", "distance_out_of_range", "dropoff_not_after_pickup", "minutes_out_of_range"]
 
 
+def for_month(df: DataFrame, month: str) -> DataFrame:
+    """Rows of one load month (a partition filter on stored tables)."""
+    return df.filter(F.col("source_month") == F.lit(month))
+
+
 def trip_minutes() -> Column:
     return minutes_crossed("pickup_datetime", "dropoff_datetime")
 

@@ -257,6 +257,7 @@ def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
 def _month_only(rows: DataFrame, month: str) -> DataFrame:
     """Land rows of one month's file; a row whose file names another month fails the write."""
     landed = land_raw(rows, refuse_blank=True)
+    # Every row must belong to the month; the check rides on the written column.
     return landed.withColumn(
         "source_month",
         F.when(

@@ -20,6 +20,7 @@ the store never deletes files.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from urllib.parse import unquote
@@ -37,7 +38,6 @@ LOG_TABLE = "_published"
 
 LOG_SCHEMA = T.StructType(
     [
-        T.StructField("version", T.LongType(), False),
         T.StructField("table_name", T.StringType(), False),
         T.StructField("source_month", T.StringType(), True),
         T.StructField("load_id", T.StringType(), False),
@@ -98,22 +98,31 @@ class TableStore:
         return f"{self.root}/{table}"
 
     # ------------------------------------------------------------------ log
-    def _log(self) -> DataFrame | None:
+    def _versions(self) -> list[int]:
+        """Published versions, from the log's folder listing (no data read)."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.path(LOG_TABLE))
+            files = self.spark.read.schema(LOG_SCHEMA).parquet(self.path(LOG_TABLE)).inputFiles()
         except AnalysisException:
-            return None
+            return []
+        found = set()
+        for f in files:
+            m = re.search(r"/version=(\d+)/", f)
+            if m:
+                found.add(int(m.group(1)))
+        return sorted(found)
 
     def current_map(self) -> tuple[int, list[tuple[str, str | None, str, bool]]]:
-        """Newest published version and its ``(table, month, load_id, has_files)`` entries."""
-        log = self._log()
-        if log is None:
-            return 0, []
-        newest = log.agg(F.max("version").alias("v")).collect()[0]["v"]
-        if newest is None:
+        """Newest published version and its ``(table, month, load_id, has_files)`` entries.
+
+        Each version's complete map is one small file under
+        ``_published/version=<n>/``; only the newest one is read.
+        """
+        versions = self._versions()
+        if not versions:
             return 0, []
-        rows = log.filter(F.col("version") == F.lit(newest)).select("table_name", "source_month", "load_id", "has_files").collect()
-        return int(newest), sorted((r["table_name"], r["source_month"], r["load_id"], bool(r["has_files"])) for r in rows)
+        newest = versions[-1]
+        rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path(LOG_TABLE)}/version={newest}").collect()
+        return newest, sorted((r["table_name"], r["source_month"], r["load_id"], bool(r["has_files"])) for r in rows)
 
     def months(self, table: str) -> list[str]:
         _, entries = self.current_map()
@@ -174,12 +183,19 @@ class TableStore:
                 for m in s.months:
                     keyed[(s.table, m)] = (s.load_id, m in s.with_files)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [
-            (version + 1, t, m, lid, has, now)
-            for (t, m), (lid, has) in sorted(keyed.items(), key=lambda kv: (kv[0][0], kv[0][1] or ""))
-        ]
-        literal_frame(self.spark, rows, LOG_SCHEMA).write.mode("append").parquet(self.path(LOG_TABLE))
-        return version + 1
+        rows = [(t, m, lid, has, now) for (t, m), (lid, has) in sorted(keyed.items(), key=lambda kv: (kv[0][0], kv[0][1] or ""))]
+        # A new folder per version; a number whose folder exists (taken by a
+        # crashed publish that left no committed file) is skipped, never reused.
+        log_rows = literal_frame(self.spark, rows, LOG_SCHEMA).coalesce(1)
+        for attempt in range(1, 101):
+            target = f"{self.path(LOG_TABLE)}/version={version + attempt}"
+            try:
+                log_rows.write.mode("errorifexists").parquet(target)
+                return version + attempt
+            except AnalysisException as err:
+                if "PATH_ALREADY_EXISTS" not in str(err) and "already exists" not in str(err):
+                    raise
+        raise RuntimeError("no free version number in the publish log")
 
     # ----------------------------------------------------------------- read
     def _full_schema(self, schema: T.StructType, by_month: bool) -> T.StructType:

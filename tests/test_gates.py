@@ -97,3 +97,29 @@ def test_zone_constraint_report(spark):
     assert rep == {"duplicate_location_id": (1, False), "null_location_id": (1, False), "null_borough": (1, False)}
     good = zone_lookup(spark, extra=[(8, " alpha ", "x", "x"), (9, "Unknown", "y", "N/A")])
     assert all(p for _, p in {r.check_name: (r.violations, r.passed) for r in validate_zone_lookup(good).collect()}.values())
+
+
+def test_generic_checks_on_any_table(spark):
+    from fareline.plans.quality import (
+        check_accepted,
+        check_fk,
+        check_not_null,
+        check_ranges,
+        check_row_count,
+        check_unique,
+    )
+
+    df = spark.createDataFrame([(1, "a", 5), (1, None, 50), (3, "c", None)], "k int, v string, n int")
+    dim = spark.createDataFrame([(1,), (2,)], "id int")
+
+    def one(r):
+        row = r.first()
+        return row.violations, row.passed
+
+    assert one(check_not_null(df, ["k", "v"])) == (1, False)
+    assert one(check_unique(df, ["k"])) == (1, False)
+    assert one(check_accepted(df, "v", ["a", "c"])) == (0, True)
+    assert one(check_ranges(df, {"n": (0, 10)})) == (1, False)
+    assert one(check_fk(df, "k", dim, "id")) == (1, False)
+    assert one(check_row_count(dim, 2)) == (2, True)
+    assert one(check_row_count(dim, 3)) == (2, False)

@@ -201,3 +201,17 @@ def test_drifting_files_align_by_name(spark, tmp_path):
     assert rows == [(1, 2.0, "x", 5.0), (7, 3.5, None, 9.0)]
     assert align_by_name([a, b]).count() == 2
     assert df.select(F.col("source_file")).distinct().count() == 2
+
+
+def test_publish_skips_a_version_left_by_a_crashed_publish(spark, store):
+    wh.full_rebuild(spark, store, history(spark), zone_lookup(spark), register=False)
+    version, entries = store.current_map()
+    # A folder for the next number without a committed file, as a crash leaves it.
+    import os
+
+    os.makedirs(store.root + f"/_published/version={version + 1}/_temporary/0", exist_ok=True)
+    assert store.current_map() == (version, entries)
+    new_feb = files(spark, [trip("2024-02", 6, 0, total=40.0)])
+    res = wh.reload_month(spark, store, "2024-02", new_feb, register=False)
+    assert res.version == version + 2
+    assert store.current_map()[0] == version + 2
