@@ -466,4 +466,101 @@ SELECT trip_sk, source_month, 'dropoff', dropoff_zone_key FROM fact_trip
 WHERE dropoff_zone_key IS NULL OR dropoff_zone_key NOT IN (SELECT id FROM ids)
 """
 
+def reissue_changes(spark: SparkSession, tables_dir: str, month: str = "2024-04") -> DataFrame:
+    """Trips a re-issued month file would withdraw, add or change, by trip key,
+    comparing the month-scoped silver of the landed month with the re-issue."""
+    from fareline.plans.trips import for_month, silver_trips
+
+    dims = inputs.dimensions(spark, tables_dir)
+    current = for_month(land_raw(inputs.trip_records(spark, tables_dir), refuse_blank=True), month)
+    reissued = for_month(land_raw(inputs.trip_reissue(spark, tables_dir), refuse_blank=True), month)
+    return audits.reissue_changes(
+        silver_trips(current, dims, dedup_scope=["source_month"]),
+        silver_trips(reissued, dims, dedup_scope=["source_month"]),
+    )
+
+
+REISSUE_CHANGES_SQL = TRIP_LAYERS_SQL + r"""
+, cur AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY source_month, trip_sk
+            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
+                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
+        FROM keyed WHERE source_month = '2024-04')
+    WHERE rn = 1
+      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
+      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
+      AND pickup_date IN (SELECT date_key FROM dim_date)
+),
+raw_new AS (
+    SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
+           CAST(VendorID AS BIGINT) AS vendor_id,
+           CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
+           CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
+           CAST(passenger_count AS DOUBLE) AS passenger_count,
+           CAST(trip_distance AS DOUBLE) AS trip_distance,
+           CAST(PULocationID AS BIGINT) AS pickup_location_id,
+           CAST(DOLocationID AS BIGINT) AS dropoff_location_id,
+           CAST(payment_type AS BIGINT) AS payment_type,
+           CAST(fare_amount AS DOUBLE) AS fare_amount,
+           CAST(tip_amount AS DOUBLE) AS tip_amount,
+           CAST(total_amount AS DOUBLE) AS total_amount
+    FROM trip_reissue
+),
+new_keyed AS (
+    SELECT *,
+           md5(concat_ws('|',
+               coalesce(CAST(pickup_datetime AS VARCHAR), '_'),
+               coalesce(CAST(dropoff_datetime AS VARCHAR), '_'),
+               coalesce(CAST(pickup_location_id AS VARCHAR), '_'),
+               coalesce(CAST(dropoff_location_id AS VARCHAR), '_'),
+               coalesce(CAST(vendor_id AS VARCHAR), '_'),
+               coalesce(CAST(total_amount AS VARCHAR), '_'))) AS trip_sk,
+           CAST(pickup_datetime AS DATE) AS pickup_date
+    FROM raw_new
+    WHERE source_month = '2024-04' AND fare_amount > 0 AND trip_distance BETWEEN 0 AND 100
+      AND dropoff_datetime > pickup_datetime
+      AND date_diff('minute', pickup_datetime, dropoff_datetime) BETWEEN 0 AND 300
+),
+nxt AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY source_month, trip_sk
+            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
+                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
+        FROM new_keyed)
+    WHERE rn = 1
+      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
+      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
+      AND pickup_date IN (SELECT date_key FROM dim_date)
+)
+SELECT coalesce(o.trip_sk, n.trip_sk) AS trip_sk, coalesce(o.source_month, n.source_month) AS source_month,
+       CASE WHEN n.trip_sk IS NULL THEN 'withdrawn' WHEN o.trip_sk IS NULL THEN 'added' ELSE 'changed' END AS change,
+       o.fare_amount AS old_fare_amount, n.fare_amount AS new_fare_amount,
+       o.tip_amount AS old_tip_amount, n.tip_amount AS new_tip_amount,
+       o.payment_type AS old_payment_type, n.payment_type AS new_payment_type,
+       o.passenger_count AS old_passenger_count, n.passenger_count AS new_passenger_count,
+       o.trip_distance AS old_trip_distance, n.trip_distance AS new_trip_distance
+FROM cur o FULL OUTER JOIN nxt n ON o.trip_sk = n.trip_sk
+WHERE n.trip_sk IS NULL OR o.trip_sk IS NULL
+   OR o.fare_amount IS DISTINCT FROM n.fare_amount OR o.tip_amount IS DISTINCT FROM n.tip_amount
+   OR o.payment_type IS DISTINCT FROM n.payment_type OR o.passenger_count IS DISTINCT FROM n.passenger_count
+   OR o.trip_distance IS DISTINCT FROM n.trip_distance
+"""
+
+
+def service_zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and share of the month by pickup service zone."""
+    ly = inputs.layers(spark, tables_dir)
+    return reports.service_zone_share(ly.fact, ly.dims)
+
+
+SERVICE_ZONE_SHARE_SQL = TRIP_LAYERS_SQL + """
+SELECT f.source_month, z.service_zone, count(*) AS trips, round(sum(f.total_amount), 2) AS revenue,
+       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY f.source_month), 2) AS share_pct
+FROM fact_trip f JOIN dim_zone z ON f.pickup_zone_key = z.location_id
+GROUP BY 1, 2
+"""
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

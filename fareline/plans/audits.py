@@ -255,3 +255,36 @@ __all__ = [
     "rejection_funnel",
     "stage_counts_by_month",
 ]
+
+
+REISSUE_COMPARED = ["fare_amount", "tip_amount", "payment_type", "passenger_count", "trip_distance"]
+
+
+def reissue_changes(current_silver: DataFrame, reissued_silver: DataFrame) -> DataFrame:
+    """Trip keys a re-issued month file would change: ``withdrawn`` (only in
+    the current month), ``added`` (only in the re-issue) or ``changed`` (in
+    both with a different fare, tip, payment, passenger count or distance,
+    NULL equal to NULL).  Both sides are month-scoped silver rows of the same
+    month; a corrected total changes the key and shows as withdrawn + added.
+    """
+    old = current_silver.select("trip_sk", "source_month", *[F.col(c).alias(f"old_{c}") for c in REISSUE_COMPARED])
+    new = reissued_silver.select(
+        F.col("trip_sk").alias("__sk"), F.col("source_month").alias("__m"), *[F.col(c).alias(f"new_{c}") for c in REISSUE_COMPARED]
+    )
+    j = old.join(new, old["trip_sk"] == new["__sk"], "full_outer")
+    differs = None
+    for c in REISSUE_COMPARED:
+        d = ~F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
+        differs = d if differs is None else differs | d
+    change = (
+        F.when(F.col("__sk").isNull(), F.lit("withdrawn"))
+        .when(F.col("trip_sk").isNull(), F.lit("added"))
+        .when(differs, F.lit("changed"))
+    )
+    out = j.withColumn("change", change).filter(F.col("change").isNotNull())
+    return out.select(
+        F.coalesce("trip_sk", "__sk").alias("trip_sk"),
+        F.coalesce("source_month", "__m").alias("source_month"),
+        "change",
+        *[x for c in REISSUE_COMPARED for x in (f"old_{c}", f"new_{c}")],
+    )

@@ -306,3 +306,13 @@ def stratified_sample(
         kept = picked.join(redo_keys, _null_safe_on(picked, redo_keys, strata), "left_anti")
         picked = kept.unionByName(redo)
     return picked
+
+
+def service_zone_share(fact: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per file month and pickup service zone (airport, yellow, boro, none):
+    trips, revenue (2 dp) and percent of the month's trips (2 dp)."""
+    per = fact.groupBy("source_month", "pickup_zone_key").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("rev"))
+    named = enrich(per, dims.zone, "pickup_zone_key", "location_id", ["service_zone"], rows=dims.zone_rows)
+    g = named.groupBy("source_month", "service_zone").agg(F.sum("n").cast("bigint").alias("trips"), F.sum("rev").alias("rev"))
+    g = g.select("source_month", "service_zone", "trips", round_half_away("rev", 2).alias("revenue"))
+    return share_within(g, "trips", ["source_month"], "share_pct", 2)

@@ -44,7 +44,7 @@ for _name in [
     "trip_minutes_percentiles", "fare_per_mile_by_borough_month", "weekday_hour_heatmap", "tip_rate_by_pickup_zone",
     "sentinel_zone_usage", "zone_pair_flows", "od_borough_matrix", "hourly_zone_demand", "busiest_hour_per_zone",
     "daily_metrics_rolling_7d", "monthly_trend", "validate_zone_lookup", "zone_lookup_changes",
-    "orphans_after_zone_revision",
+    "orphans_after_zone_revision", "reissue_changes", "service_zone_share",
 ]:
     CASES[_name] = (getattr(reports, _name), getattr(reports, _name.upper() + "_SQL"))
 
