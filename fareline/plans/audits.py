@@ -208,7 +208,8 @@ def pickup_kind(start: date = CALENDAR_START, end: date = CALENDAR_END) -> Colum
     """Why a landed row's pickup is not within its file month, else NULL."""
     pu = F.col("pickup_datetime")
     d = F.to_date(pu)
-    in_month = F.date_format(pu, "yyyy-MM") == F.col("source_month")
+    # year()/month() read the wall-clock value without consulting any zone.
+    in_month = F.concat(F.year(pu).cast("string"), F.lit("-"), F.lpad(F.month(pu).cast("string"), 2, "0")) == F.col("source_month")
     month_start = F.to_date(F.concat(F.col("source_month"), F.lit("-01")))
     return (
         F.when(pu.isNull(), F.lit("null_pickup"))
