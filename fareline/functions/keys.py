@@ -8,23 +8,21 @@ from pyspark.sql import types as T
 def _double_text(c: Column) -> Column:
     """Shortest round-trip decimal text of a double, always with a fractional digit.
 
-    Spark prints magnitudes from 1e7 and below 1e-3 in scientific notation
-    (``1.0E7``); such values are written out as plain decimals instead
-    (``10000000.0``), so the key text of an amount never depends on its size.
+    Spark's text is already that for ordinary amounts (``13.5``, ``12.0``); it
+    switches to scientific notation from 1e7 and below 1e-3 (``1.0E7``).  Only
+    then is the value written out through an exact decimal (``10000000.0``).
+    NaN and infinities are written ``nan``, ``inf`` and ``-inf``.
     """
-    a = F.abs(c)
-
-    def plain(scale: int) -> Column:
-        digits = F.regexp_replace(c.cast(T.DecimalType(38, scale)).cast("string"), "0+$", "")
-        return F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-
+    text = c.cast("string")
+    dec = c.try_cast(T.DecimalType(38, 18)).cast("string")  # NULL beyond 1e20
+    stripped = F.regexp_replace(dec, "0+$", "")
+    plain = F.concat(stripped, F.when(stripped.endswith("."), F.lit("0")).otherwise(F.lit("")))
     return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
+        F.when(~text.contains("E") & ~text.contains("N") & ~text.contains("I"), text)
         .when(F.isnan(c), F.lit("nan"))
-        .when(a == F.lit(float("inf")), F.when(c > 0, F.lit("inf")).otherwise(F.lit("-inf")))
-        .when((a >= F.lit(1e7)) & (a < F.lit(1e20)), plain(9))
-        .when((a > F.lit(0.0)) & (a < F.lit(1e-3)) & (a >= F.lit(1e-15)), plain(20))
-        .otherwise(c.cast("string"))
+        .when(c == F.lit(float("inf")), F.lit("inf"))
+        .when(c == F.lit(float("-inf")), F.lit("-inf"))
+        .otherwise(F.coalesce(plain, text))
     )
 
 

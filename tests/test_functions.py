@@ -50,7 +50,19 @@ def test_trip_key_of_base_row(spark):
 
 @pytest.mark.parametrize(
     "total,text",
-    [(13.5, "13.5"), (12.0, "12.0"), (None, "_"), (-7.25, "-7.25"), (1e7, "10000000.0"), (12345678.9, "12345678.9"), (0.0001, "0.0001")],
+    [
+        (13.5, "13.5"),
+        (12.0, "12.0"),
+        (None, "_"),
+        (-7.25, "-7.25"),
+        (1e7, "10000000.0"),
+        (12345678.9, "12345678.9"),
+        (0.0001, "0.0001"),
+        (-0.0, "-0.0"),
+        (float("nan"), "nan"),
+        (float("inf"), "inf"),
+        (3e25, "3.0E25"),
+    ],
 )
 def test_trip_key_text_of_amounts(spark, total, text):
     import hashlib

@@ -118,3 +118,15 @@ def test_silver_plan_broadcasts_dimensions_and_shuffles_once(spark):
     assert "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning(trip_sk") == 1
+
+
+def test_hot_trip_key_is_cut_before_the_shuffle(spark):
+    # A third of the rows are copies of one trip, spread over every partition.
+    hot = [{"trip_distance": float(i % 3)} for i in range(300)]
+    other = [{"pickup_location_id": 1 + i % 5, "total_amount": 10.0 + i} for i in range(600)]
+    raw = raw_rows(spark, *hot, *other).repartition(8)
+    silver = silver_trips(raw, dims_for(spark))
+    assert silver.count() == 601
+    assert silver.filter("total_amount = 13.5").first().trip_distance == 0.0
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
