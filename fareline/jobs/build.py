@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.jobs.oracle_base import TRIP_LAYERS_SQL
+from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.plans import warehouse as wh
 from fareline.plans.marts import MART_VIEWS
 from fareline.plans.quality import fact_gate_report

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.inputs import layers
-from fareline.jobs.oracle_base import TRIP_LAYERS_SQL
+from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.plans import marts
 
 DAILY_METRICS_SQL = TRIP_LAYERS_SQL + """

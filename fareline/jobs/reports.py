@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.jobs.oracle_base import TRIP_LAYERS_SQL
+from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.plans import audits, lookups, reports
 from fareline.plans.marts import daily_metrics
 from fareline.plans.trips import cleaned_keyed

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from fareline.jobs import inputs
 from fareline.jobs.build import LANDED_RAW_SQL, QUARANTINE_TRIPS_SQL
-from fareline.jobs.oracle_base import TRIP_LAYERS_SQL
+from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.jobs.reports import REJECTION_FUNNEL_SQL
 from fareline.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA
 from fareline.sources import TableStore, work_dir
