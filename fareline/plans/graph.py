@@ -26,7 +26,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300, check_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """Weighted PageRank with dangling nodes spreading their rank evenly.
 
     ``rank(v) = (1 - d)/N + d * (sum_u rank(u) w(u,v)/W(u) + sum_dangling rank/N)``.
