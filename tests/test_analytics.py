@@ -205,3 +205,21 @@ def test_anomaly_scores_flag_planted_meter_faults(spark):
     assert out["fault_speed"].is_anomaly and "miles_per_hour" in out["fault_speed"].reasons
     normal_flagged = sum(1 for k, r in out.items() if k.startswith("n") and r.is_anomaly)
     assert normal_flagged <= 0.02 * 400
+
+
+def test_approximate_minutes_quantiles_within_rank_error(spark, data_dir):
+    ly = inputs.layers(spark, f"{data_dir}/sf0.01")
+    approx = {r.borough: r for r in reports.approx_trip_minutes_quantiles(ly.fact, ly.dims).collect()}
+    zones = {r.location_id: r.borough for r in ly.dims.zone.collect()}
+    mins = {}
+    for r in ly.fact.select("pickup_zone_key", "trip_minutes").collect():
+        mins.setdefault(zones[r.pickup_zone_key], []).append(r.trip_minutes)
+    for borough, vals in mins.items():
+        vals.sort()
+        n = len(vals)
+        row = approx[borough]
+        assert row.trips == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            lo = vals.index(v) + 1
+            hi = n - vals[::-1].index(v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

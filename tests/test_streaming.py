@@ -88,3 +88,45 @@ def test_silver_quarantine_and_counts_survive_restart(spark, data_dir, landing,
 
     rej_schema = T.StructType([T.StructField("source_month", T.StringType()), T.StructField("rule", T.StringType()), T.StructField("rejected", T.LongType())])
     assert _rows(store.read("rejections", rej_schema)) == _rows(rejection_funnel(raw))
+
+
+def test_running_daily_mart_equals_batch_mart_after_restart(spark, data_dir, landing, tmp_path):
+    from pyspark.sql import types as T
+
+    from fareline.plans.marts import daily_metrics
+    from fareline.plans.trips import fact_trip
+
+    folder, names, arrive = landing
+    small = f"{data_dir}/sf0.001"
+    dims = inputs.dimensions(spark, small)
+    run = st.StreamRun(str(tmp_path / "run"))
+    store = TableStore(spark, run.sink("marts"))
+    spark_schema = spark.read.parquet(f"{small}/trip_records.parquet").schema
+
+    def once():
+        landed = st.landed_stream(st.trip_file_stream(spark, str(folder), schema=spark_schema))
+        state = st.daily_mart_state(st.silver_stream(landed, dims), dims)
+        st.run_complete(state, st.finish_daily_mart, store, "daily", run).awaitTermination()
+
+    # Later files carry trips of days already reported (late rows).
+    arrive(names[::2])
+    once()
+    arrive(names[1::2])
+    once()
+    schema = T.StructType(
+        [
+            T.StructField("date_key", T.DateType()),
+            T.StructField("day_name", T.StringType()),
+            T.StructField("is_weekend", T.BooleanType()),
+            T.StructField("trips", T.LongType()),
+            T.StructField("revenue", T.DoubleType()),
+            T.StructField("avg_fare_per_mile", T.DoubleType()),
+        ]
+    )
+    got = {r.date_key: (r.day_name, r.is_weekend, r.trips, r.revenue) for r in store.read("daily", schema).collect()}
+    raw = land_raw(inputs.trip_records(spark, small))
+    want = {r.date_key: (r.day_name, r.is_weekend, r.trips, r.revenue) for r in daily_metrics(fact_trip(silver_trips(raw, dims)), dims).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3]
+        assert got[k][3] == pytest.approx(want[k][3], abs=0.011)
