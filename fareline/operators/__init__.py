@@ -3,7 +3,7 @@
 They take column names and rules as arguments and know nothing about trips.
 """
 
-from fareline.operators.aggregates import count_violations, duplicate_keys, summarize, suppress_small
+from fareline.operators.aggregates import count_duplicate_keys, count_violations, duplicate_keys, summarize, suppress_small
 from fareline.operators.joins import (
     bounded_broadcast,
     enforce_references,
@@ -16,6 +16,7 @@ from fareline.operators.windows import keep_first, present, share_of_total, shar
 
 __all__ = [
     "bounded_broadcast",
+    "count_duplicate_keys",
     "count_violations",
     "duplicate_keys",
     "enforce_references",

@@ -28,3 +28,19 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 def count_violations(df: DataFrame, predicate: Column, name: str = "violations") -> DataFrame:
     """One-row count of rows matching ``predicate`` (0 for empty input)."""
     return df.agg(F.count(F.when(predicate, F.lit(1))).cast("bigint").alias(name))
+
+
+def count_duplicate_keys(df: DataFrame, keys: list[str], max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """One-row count of key values occurring on more than one row (exact).
+
+    The first pass shuffles only a 64-bit hash of the key (map-side partial
+    counts), which is a fraction of the bytes of long text keys.  Only rows
+    whose hash occurs twice, normally none beyond true duplicates and rare
+    collisions, are checked again on the real key.
+    """
+    from fareline.operators.joins import bounded_broadcast
+
+    hashed = df.select(F.xxhash64(*[F.col(k) for k in keys]).alias("__h"), *keys)
+    repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).select("__h")
+    suspects = hashed.join(bounded_broadcast(repeated, max_rows=max_broadcast_rows), "__h", "left_semi")
+    return duplicate_keys(suspects.select(*keys), keys).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareline.operators import count_violations, duplicate_keys
+from fareline.operators import count_duplicate_keys, count_violations, duplicate_keys
 from fareline.operators.joins import Reference, reference_flags
 from fareline.plans.dimensions import Dimensions
 from fareline.plans.trips import DEFAULT_RULES, CleaningRules
@@ -108,7 +108,7 @@ def fact_gate_report(fact: DataFrame, dims: Dimensions, rules: CleaningRules = D
         ],
     )
     scope = list(unique_within or []) + ["trip_sk"]
-    unique = duplicate_keys(fact.select(*scope), scope).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+    unique = count_duplicate_keys(fact.select(*scope), scope)
     unique = unique.select(F.lit(1).alias("gate_order"), F.lit("assert_trip_sk_unique").alias("gate"), "violations")
     seeds = (
         dims.payment_type.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
@@ -172,7 +172,7 @@ def check_not_null(df: DataFrame, columns: list[str], gate: str = "check_not_nul
 
 def check_unique(df: DataFrame, keys: list[str], gate: str = "check_unique") -> DataFrame:
     """Key values occurring more than once, each counted once."""
-    return _one(gate, duplicate_keys(df.select(*keys), keys).agg(F.count(F.lit(1)).alias("violations")))
+    return _one(gate, count_duplicate_keys(df.select(*keys), keys))
 
 
 def check_accepted(df: DataFrame, column: str, values: list, gate: str = "check_accepted") -> DataFrame:

@@ -123,3 +123,13 @@ def test_generic_checks_on_any_table(spark):
     assert one(check_fk(df, "k", dim, "id")) == (1, False)
     assert one(check_row_count(dim, 2)) == (2, True)
     assert one(check_row_count(dim, 3)) == (2, False)
+
+
+def test_duplicate_key_count_is_exact(spark):
+    from fareline.operators import count_duplicate_keys
+
+    rows = [(f"k{i % 50}",) for i in range(120)] + [(None,), (None,), ("solo",)]
+    df = spark.createDataFrame(rows, "k string")
+    brute = sum(1 for k in {r[0] for r in rows} if sum(1 for r in rows if r[0] == k) > 1)
+    assert count_duplicate_keys(df, ["k"]).first().violations == brute
+    assert count_duplicate_keys(df, ["k"], max_broadcast_rows=1).first().violations == brute
