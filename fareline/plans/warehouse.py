@@ -64,8 +64,9 @@ MONTH_ARGUMENT = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 def by_month_files(df: DataFrame) -> DataFrame:
     """Group rows by ``source_month`` before a month-partitioned write.
 
-    Rows leaving a shuffle by trip key are spread over every task, and each
-    task would write one file per month.  A rebalance on the month lets AQE
+    Rows leaving a shuffle by trip key, or a sparse filter over every input
+    task, are spread over all tasks, and each task would write one file per
+    month.  A rebalance on the month lets AQE
     cut each month into advisory-size tasks (splitting big months, merging
     small ones), so a month is written as a few large files.
     """
@@ -183,7 +184,9 @@ def stage_month_tables(
             notify(out["fact_trip"])
 
     def quarantine() -> None:
-        out["quarantine_trips"] = store.stage("quarantine_trips", quarantine_trips(raw_df, dims), months=months)
+        # Few rows, spread over every raw task: gather them into a few files per month.
+        quarantine_rows = by_month_files(quarantine_trips(raw_df, dims))
+        out["quarantine_trips"] = store.stage("quarantine_trips", quarantine_rows, months=months)
         notify(out["quarantine_trips"])
 
     # Silver (with its dedup shuffle) and quarantine both read the written
