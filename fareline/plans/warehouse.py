@@ -9,6 +9,7 @@ load id, gated, then published with one log append.
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
@@ -73,15 +74,28 @@ def by_month_files(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "source_month")
 
 
+_POOL: ThreadPoolExecutor | None = None
+_POOL_PREFIX = "fareline-step"
+
+
+def _pool() -> ThreadPoolExecutor:
+    """One long-lived pool: each driver thread holds its own connection to the
+    JVM, and closing it when a short-lived thread ends costs about a second."""
+    global _POOL
+    if _POOL is None:
+        _POOL = ThreadPoolExecutor(max_workers=4, thread_name_prefix=_POOL_PREFIX)
+    return _POOL
+
+
 def _concurrently(tasks: list[Callable[[], object]]) -> list:
     """Run independent driver-side steps (each submitting Spark jobs) in
     threads; results in task order; the first error is re-raised after all
     steps finished, so no step is left running."""
-    if len(tasks) <= 1:
+    inside_pool = threading.current_thread().name.startswith(_POOL_PREFIX)
+    if len(tasks) <= 1 or inside_pool:
         return [t() for t in tasks]
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = [pool.submit(t) for t in tasks]
-        wait(futures)
+    futures = [_pool().submit(t) for t in tasks]
+    wait(futures)
     return [f.result() for f in futures]
 
 
