@@ -62,6 +62,9 @@ DIM_TABLES = ["dim_zone", "dim_date", "dim_payment_type", "dim_vendor"]
 MONTH_ARGUMENT = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
 
 
+FILES_PER_MONTH_BEFORE_GATHER = 8
+
+
 def by_month_files(df: DataFrame) -> DataFrame:
     """Group rows by ``source_month`` before a month-partitioned write.
 
@@ -187,9 +190,13 @@ def stage_month_tables(
     out["raw_yellow_trips"] = staged_raw
     months = staged_raw.months
     raw_df = store.read_staged(staged_raw, RAW_SCHEMA)
+    # Gather rows by month before writing only when the slice is large enough
+    # for per-task files to multiply (many raw files per month); small slices
+    # already land in a few files per month.
+    gather = by_month_files if staged_raw.file_count > FILES_PER_MONTH_BEFORE_GATHER * max(1, len(months or [])) else (lambda df: df)
 
     def silver_then_fact() -> None:
-        silver = by_month_files(silver_trips(raw_df, dims, rules, dedup_scope))
+        silver = gather(silver_trips(raw_df, dims, rules, dedup_scope))
         out["silver_trips"] = store.stage("silver_trips", silver, months=months)
         notify(out["silver_trips"])
         if "fact_trip" in wanted:
@@ -199,7 +206,7 @@ def stage_month_tables(
 
     def quarantine() -> None:
         # Few rows, spread over every raw task: gather them into a few files per month.
-        quarantine_rows = by_month_files(quarantine_trips(raw_df, dims))
+        quarantine_rows = gather(quarantine_trips(raw_df, dims))
         out["quarantine_trips"] = store.stage("quarantine_trips", quarantine_rows, months=months)
         notify(out["quarantine_trips"])
 

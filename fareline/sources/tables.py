@@ -80,11 +80,12 @@ class Staged:
     months: list[str] | None = None  # None for an unpartitioned table
     schema: T.StructType | None = None
     with_files: set = field(default_factory=set)  # months (or {None}) that have files
+    file_count: int = 0  # data files written by this load
 
     def only(self, months: list[str]) -> "Staged":
         """The same load restricted to some of its months."""
         keep = [m for m in (self.months or []) if m in months]
-        return Staged(self.table, self.load_id, keep, self.schema, {m for m in self.with_files if m in keep})
+        return Staged(self.table, self.load_id, keep, self.schema, {m for m in self.with_files if m in keep}, self.file_count)
 
 
 class TableStore:
@@ -143,19 +144,20 @@ class TableStore:
         out = df.withColumn("load_id", F.lit(load_id))
         if by_month:
             out.write.mode("append").partitionBy("source_month", "load_id").parquet(self.path(table))
-            written = self._written_months(table, load_id)
+            written, n_files = self._written_months(table, load_id)
             declared = sorted(set(months if months is not None else written))
-            return Staged(table, load_id, declared, df.schema, set(written) & set(declared))
+            return Staged(table, load_id, declared, df.schema, set(written) & set(declared), n_files)
         out.write.mode("append").partitionBy("load_id").parquet(self.path(table))
         return Staged(table, load_id, None, df.schema, {None})
 
-    def _written_months(self, table: str, load_id: str) -> list[str]:
-        """Months of one load, from listing that load's folders (no data is read)."""
+    def _written_months(self, table: str, load_id: str) -> tuple[list[str], int]:
+        """Months and number of files of one load, from listing that load's
+        folders (no data is read)."""
         pattern = f"{self.path(table)}/source_month=*/load_id={load_id}"
         try:
             files = self.spark.read.option("basePath", self.path(table)).parquet(pattern).inputFiles()
         except AnalysisException:
-            return []
+            return [], 0
         found = set()
         marker = f"/load_id={load_id}/"
         for f in files:
@@ -163,7 +165,7 @@ class TableStore:
                 part = f.split(marker)[0].rsplit("/", 1)[-1]
                 if part.startswith("source_month="):
                     found.add(_unescape(part[len("source_month=") :]))
-        return sorted(found)
+        return sorted(found), len(files)
 
     def publish(self, staged: list[Staged], replace_tables: set[str] | None = None) -> int:
         """Make staged slices visible together; returns the new version.

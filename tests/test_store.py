@@ -215,3 +215,17 @@ def test_publish_skips_a_version_left_by_a_crashed_publish(spark, store):
     res = wh.reload_month(spark, store, "2024-02", new_feb, register=False)
     assert res.version == version + 2
     assert store.current_map()[0] == version + 2
+
+
+def test_large_slices_are_gathered_by_month_before_writing(spark, store, monkeypatch):
+    from fareline.plans import warehouse as w
+
+    monkeypatch.setattr(w, "FILES_PER_MONTH_BEFORE_GATHER", 0)
+    many = history(spark).repartition(7)
+    w.full_rebuild(spark, store, many, zone_lookup(spark), register=False)
+    assert fact_rows(store) and store.months("silver_trips") == ["2024-01", "2024-02", "2024-03"]
+    import os
+
+    root = store.path("silver_trips").replace("file:", "")
+    files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
+    assert len(files) <= 6
