@@ -54,5 +54,13 @@ def share_of_total(df: DataFrame, measure: str, name: str, places: int) -> DataF
 
 
 def present(df: DataFrame, *order) -> DataFrame:
-    """Final presentation sort with explicit NULL placement."""
-    return df.orderBy(*[_order(o) for o in order])
+    """Final presentation sort of a bounded, aggregated result, with explicit
+    NULL placement.
+
+    The rows are gathered into one partition and sorted there: a global
+    ``orderBy`` would first run a sampling job to plan its range partitions,
+    which costs more than sorting a few hundred rows.  Aggregations before it
+    stay parallel (the gathering is a shuffle of their output, not a
+    coalesce).
+    """
+    return df.repartition(1).sortWithinPartitions(*[_order(o) for o in order])

@@ -120,7 +120,7 @@ def fact_gate_report(fact: DataFrame, dims: Dimensions, rules: CleaningRules = D
         )
     )
     counted = row_gates.unionByName(unique).withColumn("passed", F.col("violations") == 0)
-    return counted.unionByName(seeds).orderBy("gate_order").select(
+    return counted.unionByName(seeds).repartition(1).sortWithinPartitions("gate_order").select(
         "gate", F.col("violations").cast("bigint").alias("violations"), "passed"
     )
 
@@ -151,7 +151,8 @@ def key_constraint_report(df: DataFrame, key: str, not_null: list[str], names: d
     null_rows = nulls.selectExpr(f"stack({len(pairs)}, {stack}) as (o, check_name, violations)")
     return (
         dup_row.unionByName(null_rows)
-        .orderBy("o")
+        .repartition(1)
+        .sortWithinPartitions("o")
         .select("check_name", F.col("violations").cast("bigint").alias("violations"), (F.col("violations") == 0).alias("passed"))
     )
 
