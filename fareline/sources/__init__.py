@@ -9,7 +9,8 @@ from fareline.sources.files import (
     widest_type,
 )
 from fareline.sources.landing import land_raw, month_of, with_source_month
-from fareline.sources.tables import TableStore, work_dir
+from fareline.sources.scratch import checkpoint_dir, work_dir, written
+from fareline.sources.tables import TableStore
 
 __all__ = [
     "TableStore",
@@ -22,5 +23,7 @@ __all__ = [
     "scan_month",
     "widest_type",
     "with_source_month",
+    "checkpoint_dir",
     "work_dir",
+    "written",
 ]

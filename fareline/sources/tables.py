@@ -21,7 +21,6 @@ the store never deletes files.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from urllib.parse import unquote
 from dataclasses import dataclass, field
@@ -47,26 +46,6 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder for one run, under the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir``; only when the session has
-    none (a local run) is a private temporary folder created and registered.
-    """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None)
-    if not base:
-        try:
-            base = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            base = None
-    if not base:
-        base = tempfile.mkdtemp(prefix="fareline-")
-        spark.sparkContext.setCheckpointDir(base)
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{base.rstrip('/')}/fareline/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def new_load_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
