@@ -17,6 +17,9 @@ BLOCK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Maps A-Z to a-z and leaves all other bytes.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -84,11 +87,14 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space) of a block, and how
-    many words lie before each text's start and after the last text."""
+def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words of a block, and how many words lie before each bound.
+
+    `between` tells for each byte whether it separates words; ASCII white space does if it
+    is not given.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     starts = inside[:-1].copy()
     starts[1:] &= ~inside[:-2]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.blocks import SubstringHash, mix, text_blocks, words
+from fareline.llm.blocks import LOWER, SubstringHash, mix, text_blocks, words
 from fareline.llm.components import connected_components
 from fareline.sources import written
 
@@ -38,8 +38,6 @@ LOOSE = 0.45
 #: A task compares blocks of about so many documents or shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LANES = 64 // BITS
 _LONGS = -(-BANDS * BAND_ROWS // _LANES)
@@ -52,7 +50,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     than `size` has its whole word sequence as one shingle; one without words has none.
     """
     for _, data, bounds in text_blocks(texts):
-        data = _LOWER[data]
+        data = LOWER[data]
         starts, ends, before = words(data, bounds)
         word = SubstringHash(data).of(starts, ends)
         count = max(len(word) - size + 1, 0)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.llm.chunk_ids import tokenizer_path
+from fareline.llm.decontamination import find_benchmark_items
 from fareline.llm.languages import identify_languages, learn_languages
 from fareline.llm.near_duplicates import near_duplicates
 from fareline.llm.packing import pack_documents
@@ -14,6 +15,7 @@ from fareline.llm.repeated_text import remove_repeats
 from fareline.llm.token_counts import count_tokens
 from fareline.llm.token_files import read_token_files, write_token_files
 from fareline.llm.url_rules import alias_links, judge_urls
+from fareline.llm.vector_search import nearest_vectors
 from fareline.sources import work_dir
 
 
@@ -90,3 +92,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier ones."""
     cut = remove_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"), length=50)
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    tables = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return find_benchmark_items(*tables)
