@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.blocks import LOWER, SubstringHash, text_blocks, words
+from fareline.llm.blocks import SubstringHash, text_blocks, words
 
 #: Words are counted under so many hashed features, and compared in so many directions.
 FEATURES, DIRECTIONS = 1 << 12, 128
@@ -38,7 +38,6 @@ _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of texts: the first row, the hash of each word, and the words before each bound."""
     for row, data, bounds in text_blocks(texts):
-        data = LOWER[data]
         starts, ends, before = words(data, bounds, _BETWEEN)
         yield row, SubstringHash(data).of(starts, ends), before
 
@@ -199,9 +198,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """
     spark = documents.sparkSession
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
-    questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")), F.coalesce(answer, F.lit("")))
+    questions = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce(F.lower(F.col("text").cast("string")), F.lit("")).alias("text"), F.coalesce(F.lower(answer), F.lit("")).alias("answer"))
     items = [tuple(row) for row in questions.where(F.col("text").rlike(r"[\p{L}\p{N}]")).collect()]
-    texts = documents.select(F.col("doc_id").cast("long").alias("row_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("row_id"), F.lower(F.col("text").cast("string")).alias("text"))
     directions = spark.sparkContext.broadcast(fit_directions(texts)) if items else None
     pairs = spark.createDataFrame([], "doc_id long, item_id long, common double, cosine double")
     for i in range(0, len(items), ITEMS_AT_ONCE):
