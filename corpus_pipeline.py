@@ -7,6 +7,7 @@ last keep the columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.llm.chunk_ids import tokenizer_path
 from fareline.llm.decontamination import find_benchmark_items
@@ -37,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
-    return mask_personal_data(docs)
+    return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
