@@ -17,6 +17,10 @@ BLOCK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[list(b",.;:!?)")] = True
 #: Maps A-Z to a-z and leaves all other bytes.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -107,19 +111,22 @@ def words(data: np.ndarray, bounds: np.ndarray, between: np.ndarray = _SPACE) ->
 
 
 def chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the pieces of a block cut before each run of white space, and how
-    many pieces lie before each bound.
+    """Starts and ends of the pieces of a block cut before each run of white space and before
+    marks such as a comma after a letter, and how many pieces lie before each bound.
 
-    A tokenizer that never joins text across white space gives the same ids piece by piece
+    A tokenizer that never joins text across these places gives the same ids piece by piece
     as on the whole text. No cut follows a character that may itself be Unicode white space,
     so a run of white space always stays in one piece.
     """
     space = _SPACE[data]
-    cut = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    cut = np.flatnonzero(space[1:] & ~space[:-1] | _MARK[data[1:]] & _LETTER[data[:-1]]) + 1
     before = data[cut - 1]
     unclear = (before >= 0x80) & (
         (data[np.maximum(cut - 2, 0)] == 0xC2) | (data[np.maximum(cut - 3, 0)] - np.uint8(0xE1) <= 2)
     )
     unclear |= (before >= 0x1C) & (before <= 0x1F)
-    starts = np.union1d(cut[~unclear], bounds[:-1][bounds[:-1] < bounds[1:]])
+    first = np.zeros(len(data), bool)
+    first[cut[~unclear]] = True
+    first[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    starts = np.flatnonzero(first)
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, bounds)

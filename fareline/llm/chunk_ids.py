@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
@@ -53,9 +54,7 @@ class ChunkIds:
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts, each followed by the end id, and the texts' bounds in them."""
         starts, ends, before = chunks(data, bounds)
-        distinct, first, which = np.unique(SubstringHash(data).of(starts, ends), return_index=True, return_inverse=True)
-        slots = self._find(distinct, starts[first], ends[first], data)[which]
-        slots = np.insert(slots, before[1:], 0)
+        slots = np.insert(self._find(SubstringHash(data).of(starts, ends), starts, ends, data), before[1:], 0)
         counts = self._counts[slots]
         ids_before = np.append(0, np.cumsum(counts))
         at = np.repeat(self._starts[slots] - ids_before[:-1], counts) + np.arange(ids_before[-1])
@@ -64,19 +63,25 @@ class ChunkIds:
     def _find(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
         if len(self._counts) > REMEMBERED:
             self._forget()
-        new = np.ones(len(hashes), bool)
-        if len(self._known):
-            at = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)
-            new = self._known[at] != hashes
+        slots, new = self._remembered(hashes)
         if new.any():
+            distinct, first = np.unique(hashes[new], return_index=True)
+            first = np.flatnonzero(new)[first]
             text = data.tobytes()
-            ids = self._encode([text[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            ids = self._encode([text[s:e].decode() for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)])
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for x in ids for i in x), np.uint32, counts.sum())
-            slots = np.arange(len(ids)) + len(self._counts)
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum())
+            own = np.arange(len(ids)) + len(self._counts)
             self._starts = np.append(self._starts, len(self._ids) + np.cumsum(counts) - counts)
             self._counts, self._ids = np.append(self._counts, counts), np.append(self._ids, flat)
-            known = np.append(self._known, hashes[new])
-            order = np.argsort(known, kind="stable")
-            self._known, self._slots = known[order], np.append(self._slots, slots)[order]
-        return self._slots[np.searchsorted(self._known, hashes)]
+            place = np.searchsorted(self._known, distinct)
+            self._known, self._slots = np.insert(self._known, place, distinct), np.insert(self._slots, place, own)
+            slots, _ = self._remembered(hashes)
+        return slots
+
+    def _remembered(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each hash, and which hashes have none."""
+        if not len(self._known):
+            return np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)
+        return self._slots[at], self._known[at] != hashes
