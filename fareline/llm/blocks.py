@@ -74,6 +74,11 @@ class SubstringHash:
         return mix((self._sums[length:] - self._sums[:n]) * self._inverses[:n])
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _SPACE[data]
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of whole texts: the first row, the texts' UTF-8 bytes end to end, and where
     each text starts and ends in them. A null counts as an empty text."""

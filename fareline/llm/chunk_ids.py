@@ -9,10 +9,10 @@ from itertools import chain
 
 import numpy as np
 
-from fareline.llm.blocks import SubstringHash, chunks
+from fareline.llm.blocks import LOWER, SubstringHash, chunks, is_space
 
-#: Distinct pieces remembered by one task; beyond that it starts anew.
-REMEMBERED = 2_000_000
+#: Distinct pieces that a Python worker remembers; beyond that it starts anew.
+REMEMBERED = 1_000_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -41,8 +41,10 @@ class ChunkIds:
     those of the whole text for every tokenizer that does not join text across white space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], end_id: int):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], end_id: int, fold: bool = False):
+        """`fold` says that the encoder ignores white space and the case of letters, so that
+        pieces that differ in these alone are one."""
+        self._encode, self._fold = encode, fold
         self._end = np.array([end_id], np.uint32)
         self._forget()
 
@@ -54,6 +56,10 @@ class ChunkIds:
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts, each followed by the end id, and the texts' bounds in them."""
         starts, ends, before = chunks(data, bounds)
+        if self._fold:
+            data = LOWER[data]
+            for _ in range(2):  # A longer run of white space keeps its rest.
+                starts = starts + (is_space(data[starts]) & (starts + 1 < ends))
         slots = np.insert(self._find(SubstringHash(data).of(starts, ends), starts, ends, data), before[1:], 0)
         counts = self._counts[slots]
         ids_before = np.append(0, np.cumsum(counts))
@@ -85,3 +91,9 @@ class ChunkIds:
             return np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
         at = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)
         return self._slots[at], self._known[at] != hashes
+
+
+@cache
+def library_coder(path: str, end_id: int, fold: bool = False) -> ChunkIds:
+    """The ids of the tokenizer in `path`, remembered from task to task of a Python worker."""
+    return ChunkIds(library_encoder(path), end_id, fold)

@@ -66,6 +66,10 @@ def _presence(hashes: np.ndarray, before: np.ndarray) -> Iterator[np.ndarray]:
         yield present
 
 
+def _plus(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
+    return b if a is None else a if b is None else a + b
+
+
 def _summed(documents: DataFrame, part) -> np.ndarray | None:
     """The sum over all partitions of the array that `part` makes of the texts in each."""
 
@@ -80,7 +84,7 @@ def _summed(documents: DataFrame, part) -> np.ndarray | None:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
     parts = documents.select("text").mapInArrow(sums, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return None if parts.isEmpty() else parts.treeReduce(np.add, depth=3)
+    return parts.treeAggregate(None, _plus, _plus, depth=3)
 
 
 def fit_directions(documents: DataFrame) -> np.ndarray:

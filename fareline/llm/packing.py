@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.llm.blocks import text_blocks
-from fareline.llm.chunk_ids import ChunkIds, library_encoder
+from fareline.llm.chunk_ids import library_coder
 
 _FIELDS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -29,7 +29,7 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, longest: int) -> Iterator[pa.RecordBatch]:
-    coder = ChunkIds(library_encoder(tokenizer), end_id)
+    coder = library_coder(tokenizer, end_id)
     for batch in batches:
         doc_ids = batch.column("doc_id")
         for first, data, bounds in text_blocks(batch.column("text")):

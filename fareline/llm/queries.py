@@ -35,7 +35,7 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the corpus as token files and returns what they hold for each document."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = work_dir(spark, "token-files")
-    write_token_files(documents, tokenizer_path("word_bpe_49k.json"), end_id=1, path=folder)
+    write_token_files(documents, tokenizer_path("word_bpe_49k.json"), end_id=1, path=folder, fold=True)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

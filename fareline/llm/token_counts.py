@@ -73,20 +73,22 @@ class PieceCounter:
 
 
 @cache
-def _counter(path: str, word_end: str) -> PieceCounter:
-    with open(path, encoding="utf-8") as file:
-        return PieceCounter(piece.removesuffix(word_end) for piece in json.load(file)["model"]["vocab"])
-
-
-def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, word_end: str) -> Iterator[pa.RecordBatch]:
-    counter, library = _counter(tokenizer, word_end), load_tokenizer(tokenizer)
+def _size_coder(tokenizer: str, word_end: str) -> ChunkIds:
+    """Gives the number of pieces of each word in place of ids."""
+    with open(tokenizer, encoding="utf-8") as file:
+        counter = PieceCounter(piece.removesuffix(word_end) for piece in json.load(file)["model"]["vocab"])
+    library = load_tokenizer(tokenizer)
+    normal = library.normalizer.normalize_str if library.normalizer else str
+    split = library.pre_tokenizer.pre_tokenize_str
 
     def sizes(pieces: list[str]) -> list[list[int]]:
-        normal = library.normalizer.normalize_str if library.normalizer else str
-        split = library.pre_tokenizer.pre_tokenize_str
         return [[counter.count(word) for word, _ in split(normal(piece))] for piece in pieces]
 
-    coder = ChunkIds(sizes, 0)
+    return ChunkIds(sizes, 0)
+
+
+def _count(batches: Iterator[pa.RecordBatch], tokenizer: str, word_end: str) -> Iterator[pa.RecordBatch]:
+    coder = _size_coder(tokenizer, word_end)
     for batch in batches:
         n_words, n_tokens = [], []
         for _, data, bounds in text_blocks(batch.column("text")):

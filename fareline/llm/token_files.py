@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm.blocks import text_blocks
-from fareline.llm.chunk_ids import ChunkIds, library_encoder
+from fareline.llm.chunk_ids import library_coder
 from fareline.sources import written
 
 #: For each control byte, the lengths of the four numbers it describes.
@@ -47,8 +47,8 @@ def decode_numbers(control: np.ndarray, data: np.ndarray, count: int) -> np.ndar
     return raw.reshape(-1).view("<u4")
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    coder = ChunkIds(library_encoder(tokenizer), end_id)
+def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, fold: bool) -> Iterator[pa.RecordBatch]:
+    coder = library_coder(tokenizer, end_id, fold)
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             ids, at = coder.encode(data, bounds)
@@ -92,15 +92,16 @@ def _renumber(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterato
         yield pa.RecordBatch.from_arrays([pa.array(file), pa.array(starts), *rows.columns], ["file", "start_in_file", *rows.schema.names])
 
 
-def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
+def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str, fold: bool = False) -> None:
     """Encodes whole texts, each closed with `end_id`, and writes them under `path`.
 
-    A null text counts as empty. Rows that repeat a doc_id stand next to each other, in the
+    `fold` may be set for a tokenizer that ignores white space and the case of letters, and
+    saves work. A null text counts as empty. Rows that repeat a doc_id stand next to each other, in the
     order of their encoded bytes; a null doc_id comes first. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     fields = "doc_id long, n_tokens long, control binary, data binary"
-    encoded = written(texts.mapInArrow(partial(_tokenize, tokenizer=tokenizer, end_id=end_id), fields), "token-ids")
+    encoded = written(texts.mapInArrow(partial(_tokenize, tokenizer=tokenizer, end_id=end_id, fold=fold), fields), "token-ids")
     uses = encoded.select("n_tokens", "control", "data").mapInArrow(_uses, "id long, uses long")
     # At most one row per vocabulary entry, whatever the size of the corpus.
     ranked = [row.id for row in uses.groupBy("id").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "id").collect()]
