@@ -4,14 +4,15 @@ A bounded sample is halved again and again into equally large parts, whose means
 times to the middle of what is nearest to them, are the centroids; so dense regions get more
 lists, and no list is much longer than another. Each vector joins the list of its nearest
 centroid, and those of others nearly as near, so that neighbours across a border meet. A graph over the centroids, small enough for every task,
-leads to the nearest ones. A query reads the lists whose centroid is within a fixed ratio of
-its nearest centroid's distance.
+leads to the nearest ones. A query reads the lists whose centroid is within a certain ratio of
+its nearest centroid's distance; queries from the sample, compared with all of it, tell which
+ratio finds nearly all neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from fareline.sources import written
 SAMPLE = 50_000
 #: Vectors per list, as far as the sample allows, and sampled vectors that a centroid needs.
 LIST_SIZE, LEAST_SAMPLED = 100, 12
-#: Further lists of a vector or query, by distance over that to the nearest centroid.
-JOIN_RATIO, SEARCH_RATIO = 1.005, 1.2
+#: A vector also joins lists whose centroid is so many times as far as its nearest one.
+JOIN_RATIO = 1.005
+#: Share of neighbours that a search shall find, and sampled queries that show how to.
+TARGET_RECALL, TRIALS = 0.97, 500
 #: Neighbours of a centroid in the graph.
 GRAPH_LINKS = 24
 #: Vectors that one task compares at a time.
@@ -40,13 +43,15 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, and for each the nearest others."""
+    """Centroids, for each the nearest others, and how far beyond its nearest centroid a
+    query looks."""
 
     centroids: np.ndarray
     links: np.ndarray
+    search_ratio: float = 1.0
 
     @staticmethod
-    def fit(sample: np.ndarray, lists: int) -> CentroidGraph:
+    def fit(sample: np.ndarray, lists: int, k: int) -> CentroidGraph:
         parts = [np.arange(len(sample))]
         while len(parts) < lists:
             halves = []
@@ -72,7 +77,21 @@ class CentroidGraph:
         near = np.argsort(apart, axis=1, kind="stable")[:, :GRAPH_LINKS]
         # A few far links keep the graph in one piece.
         far = (np.arange(len(parts))[:, None] + (1 << np.arange(len(parts).bit_length()))) % len(parts)
-        return CentroidGraph(centroids, np.concatenate([near, far], axis=1))
+        graph = CentroidGraph(centroids, np.concatenate([near, far], axis=1))
+        return replace(graph, search_ratio=graph._needed_ratio(sample, k))
+
+    def _needed_ratio(self, sample: np.ndarray, k: int) -> float:
+        trials = sample[:TRIALS]
+        apart = _distances(trials, sample)
+        apart[np.arange(len(trials)), np.arange(len(trials))] = np.inf
+        neighbours = np.argpartition(apart, min(k, len(sample)) - 1, axis=1)[:, :k]
+        to_lists = _distances(trials, self.centroids)
+        ratios = []
+        for own, near in zip(to_lists, neighbours, strict=True):
+            of, lists = self.lists_of(sample[near])
+            first = np.searchsorted(of, np.arange(len(near)))
+            ratios.append(np.minimum.reduceat(own[lists], first) / max(own.min(), 1e-12))
+        return float(np.sqrt(np.quantile(np.concatenate(ratios), TARGET_RECALL))) * (1 + 1e-9)
 
     def lists_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(point, centroid) for the lists that vectors join. All centroids are compared, so
@@ -95,10 +114,10 @@ class CentroidGraph:
         active = rows
         while True:
             best = open_[active].argmin(1)
-            going = open_[active, best] <= seen[active].min(1) * SEARCH_RATIO**2
+            going = open_[active, best] <= seen[active].min(1) * self.search_ratio**2
             active, best = active[going], best[going]
             if not len(active):
-                return np.nonzero(seen <= seen.min(1)[:, None] * SEARCH_RATIO**2)
+                return np.nonzero(seen <= seen.min(1)[:, None] * self.search_ratio**2)
             open_[active, best] = np.inf
             links = self.links[best]
             new = np.isinf(seen[active[:, None], links])
@@ -185,7 +204,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     if not total:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     wanted = max(1, min(total // LIST_SIZE, len(sample) // LEAST_SAMPLED))
-    graph = CentroidGraph.fit(_matrix(sample.column("vector").chunk(0)), wanted)
+    graph = CentroidGraph.fit(_matrix(sample.column("vector").chunk(0)), wanted, k)
 
     fields = "vec_id long, vector array<double>, lists array<int>"
     postings = written(stored.mapInArrow(_placed(graph.lists_of), fields), "postings").withColumn("list", F.explode("lists")).drop("lists")
