@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.plans import warehouse as wh
 from fareline.plans.marts import MART_VIEWS
 from fareline.plans.quality import fact_gate_report
@@ -21,219 +20,6 @@ from fareline.sources import TableStore, align_by_name, land_raw, work_dir
 
 RELOAD_MONTH = "2024-04"
 
-# The re-issued month's rows landed and built with month-scoped dedup
-# (extra common table expressions appended to TRIP_LAYERS_SQL).
-_REISSUE_LAYERS_SQL = r"""
-, raw_new AS (
-    SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
-           CAST(VendorID AS BIGINT) AS vendor_id,
-           CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
-           CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
-           CAST(passenger_count AS DOUBLE) AS passenger_count,
-           CAST(trip_distance AS DOUBLE) AS trip_distance,
-           CAST(PULocationID AS BIGINT) AS pickup_location_id,
-           CAST(DOLocationID AS BIGINT) AS dropoff_location_id,
-           CAST(payment_type AS BIGINT) AS payment_type,
-           CAST(fare_amount AS DOUBLE) AS fare_amount,
-           CAST(tip_amount AS DOUBLE) AS tip_amount,
-           CAST(total_amount AS DOUBLE) AS total_amount
-    FROM trip_reissue
-),
-keyed_new AS (
-    SELECT *,
-           md5(concat_ws('|',
-               coalesce(CAST(pickup_datetime AS VARCHAR), '_'),
-               coalesce(CAST(dropoff_datetime AS VARCHAR), '_'),
-               coalesce(CAST(pickup_location_id AS VARCHAR), '_'),
-               coalesce(CAST(dropoff_location_id AS VARCHAR), '_'),
-               coalesce(CAST(vendor_id AS VARCHAR), '_'),
-               coalesce(CAST(total_amount AS VARCHAR), '_'))) AS trip_sk
-    FROM (
-        SELECT *,
-               date_diff('minute', pickup_datetime, dropoff_datetime) AS trip_minutes,
-               CAST(pickup_datetime AS DATE) AS pickup_date,
-               CAST(hour(pickup_datetime) AS BIGINT) AS pickup_hour
-        FROM raw_new
-        WHERE fare_amount > 0
-          AND trip_distance BETWEEN 0 AND 100
-          AND dropoff_datetime > pickup_datetime
-          AND date_diff('minute', pickup_datetime, dropoff_datetime) BETWEEN 0 AND 300)
-),
-silver_new AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY source_month, trip_sk
-            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
-                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
-        FROM keyed_new)
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date)
-),
-fact_new AS (
-    SELECT trip_sk, source_month, pickup_date AS pickup_date_key,
-           pickup_location_id AS pickup_zone_key, dropoff_location_id AS dropoff_zone_key,
-           payment_type AS payment_type_key, vendor_id AS vendor_key, pickup_hour,
-           passenger_count, trip_distance, trip_minutes, fare_amount, tip_amount, total_amount
-    FROM silver_new
-)
-"""
-
-_FACT_COLUMNS_SQL = (
-    "trip_sk, source_month, pickup_date_key, pickup_zone_key, dropoff_zone_key, payment_type_key, vendor_key, "
-    "pickup_hour, passenger_count, trip_distance, trip_minutes, fare_amount, tip_amount, total_amount"
-)
-
-LANDED_RAW_SQL = TRIP_LAYERS_SQL + "SELECT * FROM raw"
-
-ZONE_DIMENSION_SQL = TRIP_LAYERS_SQL + "SELECT * FROM dim_zone"
-
-SILVER_TRIPS_SQL = TRIP_LAYERS_SQL + "SELECT * FROM silver_trips"
-
-QUARANTINE_TRIPS_SQL = TRIP_LAYERS_SQL + "SELECT * FROM quarantine_trips"
-
-FACT_TRIP_SQL = TRIP_LAYERS_SQL + "SELECT * FROM fact_trip"
-
-QUALITY_GATES_SQL = TRIP_LAYERS_SQL + """
-SELECT gate, violations, passed FROM (
-    SELECT 0 AS o, 'assert_not_null_keys' AS gate, count(*) FILTER (WHERE trip_sk IS NULL OR pickup_date_key IS NULL
-           OR pickup_zone_key IS NULL OR dropoff_zone_key IS NULL) AS violations FROM fact_trip
-    UNION ALL SELECT 1, 'assert_trip_sk_unique', (SELECT count(*) FROM (SELECT trip_sk FROM fact_trip GROUP BY 1 HAVING count(*) > 1))
-    UNION ALL SELECT 2, 'assert_payment_type', count(*) FILTER (WHERE payment_type_key NOT IN (0, 1, 2, 3, 4, 5, 6)) FROM fact_trip
-    UNION ALL SELECT 3, 'assert_ranges', count(*) FILTER (WHERE trip_minutes NOT BETWEEN 0 AND 300
-           OR trip_distance NOT BETWEEN 0 AND 100) FROM fact_trip
-    UNION ALL SELECT 4, 'assert_zone_fk', count(*) FROM fact_trip f LEFT JOIN dim_zone z ON f.pickup_zone_key = z.location_id
-           WHERE z.location_id IS NULL
-    UNION ALL SELECT 5, 'assert_date_fk', count(*) FROM fact_trip f LEFT JOIN dim_date d ON f.pickup_date_key = d.date_key
-           WHERE d.date_key IS NULL
-    UNION ALL SELECT 6, 'assert_payment_type_fk', count(*) FROM fact_trip f
-           LEFT JOIN dim_payment_type p ON f.payment_type_key = p.payment_type_key WHERE p.payment_type_key IS NULL
-    UNION ALL SELECT 7, 'assert_vendor_fk', count(*) FROM fact_trip f LEFT JOIN dim_vendor v ON f.vendor_key = v.vendor_key
-           WHERE v.vendor_key IS NULL
-    UNION ALL SELECT 8, 'assert_dim_payment_type_seeded', (SELECT count(*) FROM dim_payment_type)
-    UNION ALL SELECT 9, 'assert_dim_vendor_seeded', (SELECT count(*) FROM dim_vendor)
-) g CROSS JOIN LATERAL (SELECT CASE WHEN o = 8 THEN violations = 7 WHEN o = 9 THEN violations = 4
-                                    ELSE violations = 0 END AS passed)
-ORDER BY o
-"""
-
-TABLE_COUNTS_SQL = TRIP_LAYERS_SQL + """
-SELECT 'raw_yellow_trips' AS table_name, (SELECT count(*) FROM raw) AS rows
-UNION ALL SELECT 'dim_zone', (SELECT count(*) FROM dim_zone)
-UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
-UNION ALL SELECT 'dim_payment_type', (SELECT count(*) FROM dim_payment_type)
-UNION ALL SELECT 'dim_vendor', (SELECT count(*) FROM dim_vendor)
-UNION ALL SELECT 'silver_trips', (SELECT count(*) FROM silver_trips)
-UNION ALL SELECT 'quarantine_trips', (SELECT count(*) FROM quarantine_trips)
-UNION ALL SELECT 'fact_trip', (SELECT count(*) FROM fact_trip)
-"""
-
-DRIFTING_FILES_SQL = """
-SELECT source_file, CAST(VendorID AS BIGINT) AS vendorid, tpep_pickup_datetime, tpep_dropoff_datetime,
-       CAST(passenger_count AS DOUBLE) AS passenger_count, trip_distance, CAST(RatecodeID AS DOUBLE) AS ratecodeid,
-       store_and_fwd_flag, CAST(PULocationID AS BIGINT) AS pulocationid, CAST(DOLocationID AS BIGINT) AS dolocationid,
-       CAST(payment_type AS BIGINT) AS payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
-       improvement_surcharge, total_amount, congestion_surcharge, Airport_fee AS airport_fee,
-       CAST(NULL AS DOUBLE) AS cbd_congestion_fee
-FROM trip_records
-UNION ALL
-SELECT source_file, CAST(VendorID AS BIGINT), tpep_pickup_datetime, tpep_dropoff_datetime,
-       CAST(passenger_count AS DOUBLE), trip_distance, CAST(RatecodeID AS DOUBLE), store_and_fwd_flag,
-       CAST(PULocationID AS BIGINT), CAST(DOLocationID AS BIGINT), CAST(payment_type AS BIGINT), fare_amount,
-       extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, CAST(NULL AS DOUBLE),
-       airport_fee, cbd_congestion_fee
-FROM trip_reissue
-"""
-
-RELOADED_FACT_SQL = TRIP_LAYERS_SQL + _REISSUE_LAYERS_SQL + f"""
-SELECT {_FACT_COLUMNS_SQL} FROM fact_trip WHERE source_month <> '2024-04'
-UNION ALL
-SELECT {_FACT_COLUMNS_SQL} FROM fact_new WHERE source_month = '2024-04'
-"""
-
-UPSERTED_SILVER_SQL = TRIP_LAYERS_SQL + _REISSUE_LAYERS_SQL + """
-, incoming AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY trip_sk
-            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
-                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
-        FROM keyed_new)
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date)
-)
-SELECT * FROM silver_trips WHERE trip_sk NOT IN (SELECT trip_sk FROM incoming)
-UNION ALL
-SELECT * FROM incoming
-"""
-
-BACKFILLED_FACT_SQL = TRIP_LAYERS_SQL + f"""
-, per_month AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY source_month, trip_sk
-            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
-                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
-        FROM keyed)
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date)
-)
-SELECT trip_sk, source_month, pickup_date AS pickup_date_key, pickup_location_id AS pickup_zone_key,
-       dropoff_location_id AS dropoff_zone_key, payment_type AS payment_type_key, vendor_id AS vendor_key,
-       pickup_hour, passenger_count, trip_distance, trip_minutes, fare_amount, tip_amount, total_amount
-FROM per_month
-"""
-
-RELOAD_DIFF_SQL = TRIP_LAYERS_SQL + _REISSUE_LAYERS_SQL + """
-, rebuild_raw AS (
-    SELECT * FROM raw WHERE source_month <> '2024-04'
-    UNION ALL SELECT * FROM raw_new WHERE source_month = '2024-04'
-),
-rebuild_keyed AS (
-    SELECT *,
-           md5(concat_ws('|',
-               coalesce(CAST(pickup_datetime AS VARCHAR), '_'),
-               coalesce(CAST(dropoff_datetime AS VARCHAR), '_'),
-               coalesce(CAST(pickup_location_id AS VARCHAR), '_'),
-               coalesce(CAST(dropoff_location_id AS VARCHAR), '_'),
-               coalesce(CAST(vendor_id AS VARCHAR), '_'),
-               coalesce(CAST(total_amount AS VARCHAR), '_'))) AS trip_sk
-    FROM (
-        SELECT *, date_diff('minute', pickup_datetime, dropoff_datetime) AS trip_minutes,
-               CAST(pickup_datetime AS DATE) AS pickup_date
-        FROM rebuild_raw
-        WHERE fare_amount > 0 AND trip_distance BETWEEN 0 AND 100 AND dropoff_datetime > pickup_datetime
-          AND date_diff('minute', pickup_datetime, dropoff_datetime) BETWEEN 0 AND 300)
-),
-rebuild_fact AS (
-    SELECT trip_sk, source_month FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY trip_sk
-            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
-                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
-        FROM rebuild_keyed)
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date)
-),
-reload_fact AS (
-    SELECT trip_sk, source_month FROM fact_trip WHERE source_month <> '2024-04'
-    UNION ALL SELECT trip_sk, source_month FROM fact_new WHERE source_month = '2024-04'
-),
-a AS (SELECT trip_sk, source_month, count(*) AS n FROM rebuild_fact GROUP BY 1, 2),
-b AS (SELECT trip_sk, source_month, count(*) AS n FROM reload_fact GROUP BY 1, 2)
-SELECT coalesce(a.trip_sk, b.trip_sk) AS trip_sk, coalesce(a.source_month, b.source_month) AS source_month,
-       coalesce(a.n, 0) AS rows_in_rebuild, coalesce(b.n, 0) AS rows_in_reload
-FROM a FULL OUTER JOIN b ON a.trip_sk = b.trip_sk AND a.source_month = b.source_month
-WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
-"""
-
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, work_dir(spark, purpose))
@@ -387,7 +173,11 @@ def reload_vs_rebuild_diff(spark: SparkSession, tables_dir: str, month: str = RE
 
 def upsert_silver_by_trip_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build silver, then merge the re-issued file into it by trip key."""
-    store = _rebuilt(spark, tables_dir, "upsert_silver")
+    store = _store(spark, "upsert_silver")
+    wh.build_dimensions_only(spark, store, inputs.zone_lookup(spark, tables_dir))
+    trips = land_raw(inputs.trip_records(spark, tables_dir), refuse_blank=True)
+    staged = wh.stage_month_tables(store, trips, wh.published_dimensions(store), only={"silver_trips"})
+    store.publish(list(staged.values()))
     wh.upsert_silver(spark, store, inputs.trip_reissue(spark, tables_dir))
     return store.read("silver_trips", SILVER_SCHEMA)
 

@@ -5,63 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.jobs.inputs import layers
-from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.plans import marts
 
-DAILY_METRICS_SQL = TRIP_LAYERS_SQL + """
-SELECT d.date_key, d.day_name, d.is_weekend, count(*) AS trips,
-       round(sum(f.total_amount), 2) AS revenue,
-       round(sum(f.fare_amount) FILTER (WHERE f.trip_distance > 0)
-             / nullif(sum(f.trip_distance) FILTER (WHERE f.trip_distance > 0), 0), 2) AS avg_fare_per_mile
-FROM fact_trip f JOIN dim_date d ON f.pickup_date_key = d.date_key
-GROUP BY 1, 2, 3
-ORDER BY 1
-"""
-
-TOP_OD_PAIRS_SQL = TRIP_LAYERS_SQL + """
-SELECT source_month, pickup_zone, dropoff_zone, trips FROM (
-    SELECT f.source_month, pu.zone AS pickup_zone, dz.zone AS dropoff_zone, count(*) AS trips,
-           row_number() OVER (PARTITION BY f.source_month
-                              ORDER BY count(*) DESC, pu.zone ASC NULLS LAST, dz.zone ASC NULLS LAST) AS rk
-    FROM fact_trip f
-    JOIN dim_zone pu ON f.pickup_zone_key = pu.location_id
-    JOIN dim_zone dz ON f.dropoff_zone_key = dz.location_id
-    GROUP BY 1, 2, 3)
-WHERE rk <= 10
-ORDER BY source_month, trips DESC
-"""
-
-TIP_RATE_BY_BOROUGH_HOUR_SQL = TRIP_LAYERS_SQL + """
-SELECT z.borough, f.pickup_hour, count(*) AS trips,
-       round(100.0 * count(*) FILTER (WHERE f.tip_amount > 0) / count(*), 1) AS tip_incidence_pct,
-       round(100.0 * sum(f.tip_amount) FILTER (WHERE f.tip_amount > 0)
-             / nullif(sum(f.fare_amount) FILTER (WHERE f.tip_amount > 0), 0), 2) AS tip_rate_when_tipped_pct,
-       round(100.0 * sum(f.tip_amount) / nullif(sum(f.fare_amount), 0), 2) AS blended_tip_rate_pct
-FROM fact_trip f
-JOIN dim_zone z ON f.pickup_zone_key = z.location_id
-JOIN dim_payment_type p ON f.payment_type_key = p.payment_type_key
-WHERE p.records_tip AND z.borough NOT IN ('N/A', 'Unknown')
-GROUP BY 1, 2
-HAVING count(*) >= 100
-ORDER BY 1, 2
-"""
-
-PAYMENT_SHARE_SQL = TRIP_LAYERS_SQL + """
-SELECT f.source_month, p.payment_type_name, count(*) AS trips,
-       round(CAST(100.0 * count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY f.source_month), 2) AS share_pct
-FROM fact_trip f JOIN dim_payment_type p ON f.payment_type_key = p.payment_type_key
-GROUP BY 1, 2
-ORDER BY 1, 4 DESC
-"""
-
-VENDOR_SHARE_SQL = TRIP_LAYERS_SQL + """
-SELECT v.vendor_name, count(*) AS trips,
-       round(CAST(100.0 * count(*) AS DOUBLE) / sum(count(*)) OVER (), 4) AS share_pct
-FROM fact_trip f JOIN dim_vendor v ON f.vendor_key = v.vendor_key
-GROUP BY 1
-ORDER BY 2 DESC
-"""
-
 
 def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, revenue and fare per mile for each pickup day that has trips."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
 from fareline.plans import audits, lookups, reports
 from fareline.plans.marts import daily_metrics
 from fareline.plans.trips import cleaned_keyed
+from fareline.sources import written
 from fareline.sources.landing import land_raw
 
 # As-of month of the freshness check when run as a scheduled job over this
@@ -27,213 +27,73 @@ def rejection_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.rejection_funnel(inputs.layers(spark, tables_dir).raw)
 
 
-REJECTION_FUNNEL_SQL = TRIP_LAYERS_SQL + """
-, m AS (
-    SELECT source_month,
-           count(*) FILTER (WHERE fare_amount IS NULL OR fare_amount <= 0) AS a,
-           count(*) FILTER (WHERE trip_distance IS NULL OR trip_distance NOT BETWEEN 0 AND 100) AS b,
-           count(*) FILTER (WHERE pickup_datetime IS NULL OR dropoff_datetime IS NULL
-                            OR dropoff_datetime <= pickup_datetime) AS c,
-           count(*) FILTER (WHERE date_diff('minute', pickup_datetime, dropoff_datetime) IS NULL
-                            OR date_diff('minute', pickup_datetime, dropoff_datetime) NOT BETWEEN 0 AND 300) AS d
-    FROM raw GROUP BY 1)
-SELECT source_month, 'fare_not_positive' AS rule, a AS rejected FROM m
-UNION ALL SELECT source_month, 'distance_out_of_range', b FROM m
-UNION ALL SELECT source_month, 'dropoff_not_after_pickup', c FROM m
-UNION ALL SELECT source_month, 'minutes_out_of_range', d FROM m
-"""
-
-
 def stage_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per file month at each stage from landing to silver and quarantine."""
     ly = inputs.layers(spark, tables_dir)
     return audits.stage_counts_by_month(ly.raw, ly.dims)
 
 
-STAGE_COUNTS_BY_MONTH_SQL = TRIP_LAYERS_SQL + f"""
-SELECT r.source_month, r.raw_rows, r.cleaned_rows,
-       coalesce(d.n, 0) AS deduped_rows, coalesce(s.n, 0) AS silver_rows, coalesce(q.n, 0) AS quarantine_rows
-FROM (SELECT source_month, count(*) AS raw_rows, count(*) FILTER (WHERE {_CLEAN}) AS cleaned_rows
-      FROM raw GROUP BY 1) r
-LEFT JOIN (SELECT source_month, count(*) AS n FROM deduped GROUP BY 1) d ON r.source_month = d.source_month
-LEFT JOIN (SELECT source_month, count(*) AS n FROM silver_trips GROUP BY 1) s ON r.source_month = s.source_month
-LEFT JOIN (SELECT source_month, count(*) AS n FROM quarantine_trips GROUP BY 1) q ON r.source_month = q.source_month
-"""
-
-
 def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined rows per file month and reason, plus all reasons together."""
     return audits.quarantine_by_reason(inputs.layers(spark, tables_dir).quarantine)
 
 
-QUARANTINE_BY_REASON_SQL = TRIP_LAYERS_SQL + """
-SELECT * FROM (
-    SELECT source_month, 'unknown_pickup_zone' AS reason, count(pickup_issue) AS rows FROM quarantine_trips GROUP BY 1
-    UNION ALL SELECT source_month, 'unknown_dropoff_zone', count(dropoff_issue) FROM quarantine_trips GROUP BY 1
-    UNION ALL SELECT source_month, 'pickup_date_outside_calendar', count(date_issue) FROM quarantine_trips GROUP BY 1
-    UNION ALL SELECT source_month, 'any', count(*) FROM quarantine_trips GROUP BY 1)
-WHERE rows > 0
-"""
-
-
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips delivered more than once: copies, variants, months and kept month."""
     return audits.duplicate_trip_report(inputs.layers(spark, tables_dir).raw)
 
 
-DUPLICATE_TRIP_REPORT_SQL = TRIP_LAYERS_SQL + """
-, v AS (
-    SELECT trip_sk, source_month, count(*) AS n FROM keyed
-    GROUP BY trip_sk, source_month, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
-             pickup_location_id, dropoff_location_id, payment_type, fare_amount, tip_amount, total_amount)
-SELECT trip_sk, sum(n)::BIGINT AS copies, count(*) AS variants, count(DISTINCT source_month) AS months,
-       min(source_month) AS kept_source_month
-FROM v GROUP BY trip_sk HAVING sum(n) > 1
-"""
-
-
 def cross_month_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips present in the month-by-month silver of more than one month."""
     ly = inputs.layers(spark, tables_dir)
     return audits.cross_month_duplicates(ly.raw, ly.dims)
 
 
-CROSS_MONTH_DUPLICATES_SQL = TRIP_LAYERS_SQL + """
-, per_month AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY source_month, trip_sk ORDER BY fare_amount) AS rn FROM keyed)
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date))
-SELECT trip_sk, count(DISTINCT source_month) AS months, min(source_month) AS first_month, max(source_month) AS last_month
-FROM per_month GROUP BY 1 HAVING count(DISTINCT source_month) > 1
-"""
-
-
 def month_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months whose landed row count strays over 25% from their neighbours' mean."""
     return audits.month_volume_check(inputs.layers(spark, tables_dir).raw)
 
 
-MONTH_VOLUME_CHECK_SQL = TRIP_LAYERS_SQL + """
-, m AS (SELECT source_month, count(*) AS rows FROM raw GROUP BY 1),
-w AS (SELECT *, lag(rows) OVER (ORDER BY source_month) AS p, lead(rows) OVER (ORDER BY source_month) AS q FROM m),
-x AS (SELECT source_month, rows,
-             CASE WHEN p IS NOT NULL AND q IS NOT NULL THEN (p + q) / 2.0
-                  WHEN p IS NOT NULL THEN p::DOUBLE WHEN q IS NOT NULL THEN q::DOUBLE END AS neighbour_mean FROM w)
-SELECT source_month, rows, neighbour_mean, rows / neighbour_mean - 1 AS deviation,
-       (neighbour_mean IS NULL OR abs(rows / neighbour_mean - 1) <= 0.25) AS passed
-FROM x
-"""
-
-
 def freshness_check(spark: SparkSession, tables_dir: str, as_of: str = FRESHNESS_AS_OF, max_lag: int = 1) -> DataFrame:
     """Whether the newest landed month is at most ``max_lag`` months before ``as_of``."""
     return audits.freshness_check(inputs.layers(spark, tables_dir).raw, as_of, max_lag)
 
 
-FRESHNESS_CHECK_SQL = TRIP_LAYERS_SQL + f"""
-, n AS (SELECT max(source_month) AS newest_month FROM raw WHERE source_month <> '')
-SELECT newest_month,
-       ({int(FRESHNESS_AS_OF[:4]) * 12 + int(FRESHNESS_AS_OF[5:])}
-        - (CAST(substr(newest_month, 1, 4) AS BIGINT) * 12 + CAST(substr(newest_month, 6, 2) AS BIGINT))) AS lag_months,
-       coalesce(({int(FRESHNESS_AS_OF[:4]) * 12 + int(FRESHNESS_AS_OF[5:])}
-        - (CAST(substr(newest_month, 1, 4) AS BIGINT) * 12 + CAST(substr(newest_month, 6, 2) AS BIGINT))) BETWEEN 0 AND 1, false) AS passed
-FROM n
-"""
-
-
 def fact_daily_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every fact trip is counted in the daily mart."""
     ly = inputs.layers(spark, tables_dir)
     return audits.fact_daily_reconciliation(ly.fact, daily_metrics(ly.fact, ly.dims), ly.dims)
 
 
-FACT_DAILY_RECONCILIATION_SQL = TRIP_LAYERS_SQL + """
-SELECT (SELECT count(*) FROM fact_trip) AS fact_rows,
-       (SELECT count(*) FROM fact_trip f JOIN dim_date d ON f.pickup_date_key = d.date_key) AS mart_trips,
-       (SELECT count(*) FROM fact_trip WHERE pickup_date_key NOT IN (SELECT date_key FROM dim_date)) AS unmatched_rows,
-       (SELECT count(*) FROM fact_trip) = (SELECT count(*) FROM fact_trip f JOIN dim_date d ON f.pickup_date_key = d.date_key) AS matched
-"""
-
-
 def raw_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: input rows against landed rows."""
     src = inputs.trip_records(spark, tables_dir)
-    landed = land_raw(src, refuse_blank=True, keep=["source_file"])
+    landed = written(land_raw(src, refuse_blank=True, keep=["source_file"]), "landed")
     return audits.raw_source_reconciliation(src, landed)
 
 
-RAW_SOURCE_RECONCILIATION_SQL = r"""
-SELECT source_file, regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
-       count(*) AS source_rows, count(*) AS raw_rows, true AS matched
-FROM trip_records GROUP BY 1
-"""
-
-
 def late_and_junk_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows whose pickup falls outside their file month, by kind."""
     return audits.late_and_junk_pickups(inputs.layers(spark, tables_dir).raw)
 
 
-LATE_AND_JUNK_PICKUPS_SQL = TRIP_LAYERS_SQL + """
-, k AS (
-    SELECT source_month, pickup_datetime,
-           CASE WHEN pickup_datetime IS NULL THEN 'null_pickup'
-                WHEN strftime(pickup_datetime, '%Y-%m') = source_month THEN NULL
-                WHEN CAST(pickup_datetime AS DATE) < DATE '2023-12-01' OR CAST(pickup_datetime AS DATE) > DATE '2024-12-31'
-                     THEN 'outside_calendar'
-                WHEN CAST(pickup_datetime AS DATE) < CAST(source_month || '-01' AS DATE) THEN 'before_month'
-                ELSE 'after_month' END AS kind
-    FROM raw)
-SELECT source_month, kind, count(*) AS rows, min(pickup_datetime) AS earliest, max(pickup_datetime) AS latest
-FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
-"""
-
-
 def payment_code_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each raw payment code per file month, flagging unseeded codes."""
     return audits.payment_code_profile(inputs.layers(spark, tables_dir).raw)
 
 
-PAYMENT_CODE_PROFILE_SQL = TRIP_LAYERS_SQL + """
-SELECT source_month, payment_type, count(*) AS rows,
-       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY source_month), 2) AS share_pct,
-       coalesce(payment_type IN (0, 1, 2, 3, 4, 5, 6), false) AS seeded
-FROM raw GROUP BY 1, 2
-"""
-
-
 def vendor_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor share of trips within each file month."""
     ly = inputs.layers(spark, tables_dir)
     return reports.vendor_share_by_month(ly.fact, ly.dims)
 
 
-VENDOR_SHARE_BY_MONTH_SQL = TRIP_LAYERS_SQL + """
-SELECT f.source_month, v.vendor_name, count(*) AS trips,
-       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY f.source_month), 4) AS share_pct
-FROM fact_trip f JOIN dim_vendor v ON f.vendor_key = v.vendor_key GROUP BY 1, 2
-"""
-
-
 def trip_minutes_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact nearest-rank p50, p90 and p99 trip minutes per pickup borough."""
     ly = inputs.layers(spark, tables_dir)
     return reports.trip_minutes_percentiles(ly.fact, ly.dims)
 
 
-TRIP_MINUTES_PERCENTILES_SQL = TRIP_LAYERS_SQL + """
-, b AS (SELECT z.borough, f.trip_minutes FROM fact_trip f JOIN dim_zone z ON f.pickup_zone_key = z.location_id)
-SELECT borough, count(*) AS trips,
-       CAST(quantile_disc(trip_minutes, 0.5) AS BIGINT) AS p50,
-       CAST(quantile_disc(trip_minutes, 0.9) AS BIGINT) AS p90,
-       CAST(quantile_disc(trip_minutes, 0.99) AS BIGINT) AS p99
-FROM b GROUP BY 1
-"""
-
-
 def approx_trip_minutes_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 trip minutes per pickup borough in one pass."""
     ly = inputs.layers(spark, tables_dir)
@@ -251,147 +111,57 @@ def fare_per_mile_by_borough_month(spark: SparkSession, tables_dir: str) -> Data
     return reports.fare_per_mile_by_borough_month(ly.fact, ly.dims)
 
 
-FARE_PER_MILE_BY_BOROUGH_MONTH_SQL = TRIP_LAYERS_SQL + """
-SELECT f.source_month, z.borough, count(*) AS trips,
-       round(sum(f.fare_amount) FILTER (WHERE f.trip_distance > 0)
-             / nullif(sum(f.trip_distance) FILTER (WHERE f.trip_distance > 0), 0), 2) AS fare_per_mile
-FROM fact_trip f JOIN dim_zone z ON f.pickup_zone_key = z.location_id GROUP BY 1, 2
-"""
-
-
 def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue by day of week and hour over all months."""
     ly = inputs.layers(spark, tables_dir)
     return reports.weekday_hour_heatmap(ly.fact, ly.dims)
 
 
-WEEKDAY_HOUR_HEATMAP_SQL = TRIP_LAYERS_SQL + """
-SELECT d.day_of_week, f.pickup_hour, d.day_name, count(*) AS trips, round(sum(f.total_amount), 2) AS revenue
-FROM fact_trip f JOIN dim_date d ON f.pickup_date_key = d.date_key GROUP BY 1, 2, 3
-"""
-
-
 def tip_rate_by_pickup_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card tip incidence and blended tip rate per pickup zone (100+ trips)."""
     ly = inputs.layers(spark, tables_dir)
     return reports.tip_rate_by_pickup_zone(ly.fact, ly.dims)
 
 
-TIP_RATE_BY_PICKUP_ZONE_SQL = TRIP_LAYERS_SQL + """
-SELECT f.pickup_zone_key, z.zone, count(*) AS trips,
-       round(100.0 * count(*) FILTER (WHERE f.tip_amount > 0) / count(*), 1) AS tip_incidence_pct,
-       round(100.0 * sum(f.tip_amount) / nullif(sum(f.fare_amount), 0), 2) AS blended_tip_rate_pct
-FROM fact_trip f
-JOIN dim_zone z ON f.pickup_zone_key = z.location_id
-JOIN dim_payment_type p ON f.payment_type_key = p.payment_type_key
-WHERE p.records_tip AND z.borough NOT IN ('N/A', 'Unknown')
-GROUP BY 1, 2 HAVING count(*) >= 100
-"""
-
-
 def sentinel_zone_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact trips touching the sentinel zones per file month."""
     ly = inputs.layers(spark, tables_dir)
     return reports.sentinel_zone_usage(ly.fact, ly.dims)
 
 
-SENTINEL_ZONE_USAGE_SQL = TRIP_LAYERS_SQL + """
-, s AS (
-    SELECT f.source_month,
-           (pu.borough IN ('Unknown', 'N/A') OR dz.borough IN ('Unknown', 'N/A')) AS sentinel
-    FROM fact_trip f
-    JOIN dim_zone pu ON f.pickup_zone_key = pu.location_id
-    JOIN dim_zone dz ON f.dropoff_zone_key = dz.location_id)
-SELECT source_month, count(*) AS trips, count(*) FILTER (WHERE sentinel) AS sentinel_trips,
-       round(100.0 * count(*) FILTER (WHERE sentinel) / count(*), 2) AS share_pct
-FROM s GROUP BY 1
-"""
-
-
 def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin-destination flows by zone id per file month."""
     return reports.zone_pair_flows(inputs.layers(spark, tables_dir).fact)
 
 
-ZONE_PAIR_FLOWS_SQL = TRIP_LAYERS_SQL + """
-SELECT source_month, pickup_zone_key, dropoff_zone_key, count(*) AS trips,
-       round(sum(total_amount), 2) AS revenue, avg(trip_distance) AS avg_distance
-FROM fact_trip GROUP BY 1, 2, 3
-"""
-
-
 def od_borough_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue between pickup and dropoff boroughs per file month."""
     ly = inputs.layers(spark, tables_dir)
     return reports.od_borough_matrix(ly.fact, ly.dims)
 
 
-OD_BOROUGH_MATRIX_SQL = TRIP_LAYERS_SQL + """
-SELECT f.source_month, pu.borough AS pickup_borough, dz.borough AS dropoff_borough, count(*) AS trips,
-       round(sum(f.total_amount), 2) AS revenue
-FROM fact_trip f
-JOIN dim_zone pu ON f.pickup_zone_key = pu.location_id
-JOIN dim_zone dz ON f.dropoff_zone_key = dz.location_id
-GROUP BY 1, 2, 3
-"""
-
-
 def hourly_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and mean total per pickup zone, weekday and hour."""
     ly = inputs.layers(spark, tables_dir)
     return reports.hourly_zone_demand(ly.fact, ly.dims)
 
 
-HOURLY_ZONE_DEMAND_SQL = TRIP_LAYERS_SQL + """
-SELECT f.pickup_zone_key, d.day_of_week, f.pickup_hour, count(*) AS trips, avg(f.total_amount) AS avg_total
-FROM fact_trip f JOIN dim_date d ON f.pickup_date_key = d.date_key GROUP BY 1, 2, 3
-"""
-
-
 def busiest_hour_per_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pickup zone's busiest hour and its share of the zone's trips."""
     return reports.busiest_hour_per_zone(inputs.layers(spark, tables_dir).fact)
 
 
-BUSIEST_HOUR_PER_ZONE_SQL = TRIP_LAYERS_SQL + """
-, h AS (SELECT pickup_zone_key, pickup_hour, count(*) AS n FROM fact_trip GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY pickup_zone_key ORDER BY n DESC, pickup_hour) AS rk,
-             sum(n) OVER (PARTITION BY pickup_zone_key) AS zone_trips FROM h)
-SELECT pickup_zone_key, pickup_hour AS peak_hour, n AS peak_trips, zone_trips::BIGINT AS zone_trips,
-       round(100.0 * n / zone_trips, 2) AS share_pct
-FROM r WHERE rk = 1
-"""
-
-
 def daily_metrics_rolling_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day trips and revenue for each day of the daily mart."""
     ly = inputs.layers(spark, tables_dir)
     return reports.daily_metrics_rolling_7d(ly.fact, ly.dims)
 
 
-DAILY_METRICS_ROLLING_7D_SQL = TRIP_LAYERS_SQL + """
-, d AS (SELECT d.date_key, count(*) AS trips, round(sum(f.total_amount), 2) AS revenue
-        FROM fact_trip f JOIN dim_date d ON f.pickup_date_key = d.date_key GROUP BY 1)
-SELECT a.date_key, count(*) AS days_7d, sum(b.trips)::BIGINT AS trips_7d, round(sum(b.revenue), 2) AS revenue_7d
-FROM d a JOIN d b ON b.date_key BETWEEN a.date_key - INTERVAL 6 DAY AND a.date_key
-GROUP BY 1
-"""
-
-
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and revenue per file month with the change from the previous month."""
     return reports.monthly_trend(inputs.layers(spark, tables_dir).fact)
 
 
-MONTHLY_TREND_SQL = TRIP_LAYERS_SQL + """
-, m AS (SELECT source_month, count(*) AS trips, round(sum(total_amount), 2) AS revenue FROM fact_trip GROUP BY 1)
-SELECT source_month, trips, revenue,
-       round(100.0 * (trips - lag(trips) OVER (ORDER BY source_month)) / lag(trips) OVER (ORDER BY source_month), 2)
-           AS trips_change_pct
-FROM m
-"""
-
-
 def approx_top_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy zone pairs (1% or more of the month's trips) per file month."""
     return reports.approx_top_od_pairs(inputs.layers(spark, tables_dir).fact)
@@ -413,59 +183,17 @@ def validate_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.validate_zone_lookup(inputs.zone_lookup_revised(spark, tables_dir))
 
 
-VALIDATE_ZONE_LOOKUP_SQL = """
-SELECT 'duplicate_location_id' AS check_name,
-       (SELECT count(*) FROM (SELECT LocationID FROM zone_lookup_revised WHERE LocationID IS NOT NULL
-                              GROUP BY 1 HAVING count(*) > 1)) AS violations
-UNION ALL SELECT 'null_location_id', (SELECT count(*) FROM zone_lookup_revised WHERE LocationID IS NULL)
-UNION ALL SELECT 'null_borough', (SELECT count(*) FROM zone_lookup_revised WHERE Borough IS NULL)
-"""
-
-VALIDATE_ZONE_LOOKUP_SQL = "SELECT check_name, violations, violations = 0 AS passed FROM (" + VALIDATE_ZONE_LOOKUP_SQL + ")"
-
-
 def zone_lookup_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones added, removed, changed or made ambiguous by the revised lookup."""
     return lookups.zone_lookup_changes(inputs.zone_lookup(spark, tables_dir), inputs.zone_lookup_revised(spark, tables_dir))
 
 
-ZONE_LOOKUP_CHANGES_SQL = """
-WITH o AS (SELECT LocationID AS id, count(*) AS n, first(Borough) AS b, first(Zone) AS z, first(service_zone) AS s
-           FROM zone_lookup GROUP BY 1),
-     n AS (SELECT LocationID AS id, count(*) AS n, first(Borough) AS b, first(Zone) AS z, first(service_zone) AS s
-           FROM zone_lookup_revised GROUP BY 1),
-j AS (
-    SELECT coalesce(o.id, n.id) AS location_id,
-           CASE WHEN coalesce(o.n, 0) > 1 OR coalesce(n.n, 0) > 1 THEN 'ambiguous'
-                WHEN o.n IS NULL THEN 'added' WHEN n.n IS NULL THEN 'removed'
-                WHEN o.b IS DISTINCT FROM n.b OR o.z IS DISTINCT FROM n.z OR o.s IS DISTINCT FROM n.s THEN 'changed'
-           END AS change,
-           o.b AS ob, n.b AS nb, o.z AS oz, n.z AS nz, o.s AS os, n.s AS ns
-    FROM o FULL OUTER JOIN n ON o.id IS NOT DISTINCT FROM n.id)
-SELECT location_id, change,
-       CASE WHEN change <> 'ambiguous' THEN ob END AS old_borough, CASE WHEN change <> 'ambiguous' THEN nb END AS new_borough,
-       CASE WHEN change <> 'ambiguous' THEN oz END AS old_zone, CASE WHEN change <> 'ambiguous' THEN nz END AS new_zone,
-       CASE WHEN change <> 'ambiguous' THEN os END AS old_service_zone,
-       CASE WHEN change <> 'ambiguous' THEN ns END AS new_service_zone
-FROM j WHERE change IS NOT NULL
-"""
-
-
 def orphans_after_zone_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact trips whose pickup or dropoff zone the revised lookup would lose."""
     fact = inputs.layers(spark, tables_dir).fact
     return lookups.orphans_after_zone_revision(fact, inputs.zone_lookup_revised(spark, tables_dir))
 
 
-ORPHANS_AFTER_ZONE_REVISION_SQL = TRIP_LAYERS_SQL + """
-, ids AS (SELECT DISTINCT LocationID AS id FROM zone_lookup_revised WHERE LocationID IS NOT NULL)
-SELECT trip_sk, source_month, 'pickup' AS role, pickup_zone_key AS zone_key FROM fact_trip
-WHERE pickup_zone_key IS NULL OR pickup_zone_key NOT IN (SELECT id FROM ids)
-UNION ALL
-SELECT trip_sk, source_month, 'dropoff', dropoff_zone_key FROM fact_trip
-WHERE dropoff_zone_key IS NULL OR dropoff_zone_key NOT IN (SELECT id FROM ids)
-"""
-
 def reissue_changes(spark: SparkSession, tables_dir: str, month: str = "2024-04") -> DataFrame:
     """Trips a re-issued month file would withdraw, add or change, by trip key,
     comparing the month-scoped silver of the landed month with the re-issue."""
@@ -480,87 +208,10 @@ def reissue_changes(spark: SparkSession, tables_dir: str, month: str = "2024-04"
     )
 
 
-REISSUE_CHANGES_SQL = TRIP_LAYERS_SQL + r"""
-, cur AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY source_month, trip_sk
-            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
-                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
-        FROM keyed WHERE source_month = '2024-04')
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date)
-),
-raw_new AS (
-    SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
-           CAST(VendorID AS BIGINT) AS vendor_id,
-           CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_datetime,
-           CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
-           CAST(passenger_count AS DOUBLE) AS passenger_count,
-           CAST(trip_distance AS DOUBLE) AS trip_distance,
-           CAST(PULocationID AS BIGINT) AS pickup_location_id,
-           CAST(DOLocationID AS BIGINT) AS dropoff_location_id,
-           CAST(payment_type AS BIGINT) AS payment_type,
-           CAST(fare_amount AS DOUBLE) AS fare_amount,
-           CAST(tip_amount AS DOUBLE) AS tip_amount,
-           CAST(total_amount AS DOUBLE) AS total_amount
-    FROM trip_reissue
-),
-new_keyed AS (
-    SELECT *,
-           md5(concat_ws('|',
-               coalesce(CAST(pickup_datetime AS VARCHAR), '_'),
-               coalesce(CAST(dropoff_datetime AS VARCHAR), '_'),
-               coalesce(CAST(pickup_location_id AS VARCHAR), '_'),
-               coalesce(CAST(dropoff_location_id AS VARCHAR), '_'),
-               coalesce(CAST(vendor_id AS VARCHAR), '_'),
-               coalesce(CAST(total_amount AS VARCHAR), '_'))) AS trip_sk,
-           CAST(pickup_datetime AS DATE) AS pickup_date
-    FROM raw_new
-    WHERE source_month = '2024-04' AND fare_amount > 0 AND trip_distance BETWEEN 0 AND 100
-      AND dropoff_datetime > pickup_datetime
-      AND date_diff('minute', pickup_datetime, dropoff_datetime) BETWEEN 0 AND 300
-),
-nxt AS (
-    SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (
-            PARTITION BY source_month, trip_sk
-            ORDER BY source_month ASC NULLS LAST, fare_amount ASC NULLS LAST, tip_amount ASC NULLS LAST,
-                     trip_distance ASC NULLS LAST, payment_type ASC NULLS LAST, passenger_count ASC NULLS LAST) AS rn
-        FROM new_keyed)
-    WHERE rn = 1
-      AND pickup_location_id IN (SELECT location_id FROM dim_zone)
-      AND dropoff_location_id IN (SELECT location_id FROM dim_zone)
-      AND pickup_date IN (SELECT date_key FROM dim_date)
-)
-SELECT coalesce(o.trip_sk, n.trip_sk) AS trip_sk, coalesce(o.source_month, n.source_month) AS source_month,
-       CASE WHEN n.trip_sk IS NULL THEN 'withdrawn' WHEN o.trip_sk IS NULL THEN 'added' ELSE 'changed' END AS change,
-       o.fare_amount AS old_fare_amount, n.fare_amount AS new_fare_amount,
-       o.tip_amount AS old_tip_amount, n.tip_amount AS new_tip_amount,
-       o.payment_type AS old_payment_type, n.payment_type AS new_payment_type,
-       o.passenger_count AS old_passenger_count, n.passenger_count AS new_passenger_count,
-       o.trip_distance AS old_trip_distance, n.trip_distance AS new_trip_distance
-FROM cur o FULL OUTER JOIN nxt n ON o.trip_sk = n.trip_sk
-WHERE n.trip_sk IS NULL OR o.trip_sk IS NULL
-   OR o.fare_amount IS DISTINCT FROM n.fare_amount OR o.tip_amount IS DISTINCT FROM n.tip_amount
-   OR o.payment_type IS DISTINCT FROM n.payment_type OR o.passenger_count IS DISTINCT FROM n.passenger_count
-   OR o.trip_distance IS DISTINCT FROM n.trip_distance
-"""
-
-
 def service_zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, revenue and share of the month by pickup service zone."""
     ly = inputs.layers(spark, tables_dir)
     return reports.service_zone_share(ly.fact, ly.dims)
 
 
-SERVICE_ZONE_SHARE_SQL = TRIP_LAYERS_SQL + """
-SELECT f.source_month, z.service_zone, count(*) AS trips, round(sum(f.total_amount), 2) AS revenue,
-       round(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY f.source_month), 2) AS share_pct
-FROM fact_trip f JOIN dim_zone z ON f.pickup_zone_key = z.location_id
-GROUP BY 1, 2
-"""
-
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

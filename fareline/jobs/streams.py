@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fareline.jobs import inputs
-from fareline.jobs.build import LANDED_RAW_SQL, QUARANTINE_TRIPS_SQL
-from fareline.jobs.trip_layers_sql import TRIP_LAYERS_SQL
-from fareline.jobs.reports import REJECTION_FUNNEL_SQL
 from fareline.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA
 from fareline.sources import TableStore, work_dir
 from fareline.streaming import trips as st
@@ -17,7 +14,8 @@ from fareline.streaming import trips as st
 
 def _start(spark: SparkSession, tables_dir: str, purpose: str):
     run = st.StreamRun(work_dir(spark, purpose))
-    stream = st.trip_file_stream(spark, tables_dir, "trip_records.parquet")
+    # A stream cannot start from a single file, but from a pattern that one file or one folder matches.
+    stream = st.trip_file_stream(spark, f"{tables_dir.rstrip('/')}/trip_records.parque[t]")
     return run, st.landed_stream(stream)
 
 
@@ -110,26 +108,4 @@ def stream_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL of the streaming jobs' final outputs: equal to the batch jobs'.
 
-STREAM_LAND_RAW_SQL = LANDED_RAW_SQL
-STREAM_QUARANTINE_SQL = QUARANTINE_TRIPS_SQL
-STREAM_REJECTION_COUNTS_SQL = REJECTION_FUNNEL_SQL
-
-STREAM_HOURLY_ZONE_COUNTS_SQL = TRIP_LAYERS_SQL + """
-SELECT date_trunc('hour', pickup_datetime) AS window_start,
-       date_trunc('hour', pickup_datetime) + INTERVAL 1 HOUR AS window_end,
-       pickup_location_id, count(*) AS trips
-FROM cleaned GROUP BY 1, 2, 3
-"""
-
-STREAM_LATE_ROW_ALERTS_SQL = TRIP_LAYERS_SQL + """
-SELECT source_month, kind, pickup_datetime, pickup_location_id, vendor_id, total_amount FROM (
-    SELECT *,
-           CASE WHEN pickup_datetime IS NULL THEN 'null_pickup'
-                WHEN strftime(pickup_datetime, '%Y-%m') = source_month THEN NULL
-                WHEN CAST(pickup_datetime AS DATE) < DATE '2023-12-01' OR CAST(pickup_datetime AS DATE) > DATE '2024-12-31'
-                     THEN 'outside_calendar'
-                WHEN CAST(pickup_datetime AS DATE) < CAST(source_month || '-01' AS DATE) THEN 'before_month'
-                ELSE 'after_month' END AS kind
-    FROM raw)
-WHERE kind IS NOT NULL
-"""
+

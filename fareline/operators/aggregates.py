@@ -30,21 +30,14 @@ def count_violations(df: DataFrame, predicate: Column, name: str = "violations")
     return df.agg(F.count(F.when(predicate, F.lit(1))).cast("bigint").alias(name))
 
 
-def count_duplicate_keys(df: DataFrame, keys: list[str], max_candidates: int = 100_000) -> DataFrame:
+def count_duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """One-row count of key values occurring on more than one row (exact).
 
     The pass over the data shuffles only a 64-bit hash of the key, with
-    map-side partial counts: a fraction of the bytes of long text keys.  The
-    hashes seen more than once (normally none, or the true duplicates plus
-    rare collisions) are collected, at most ``max_candidates`` of them; only
-    rows carrying one are checked again on the real key.  Above that many
-    candidates the real keys of all rows are checked.
+    map-side partial counts: a fraction of the bytes of long text keys.  Only
+    rows whose hash occurs more than once are then counted by the real key.
     """
     hashed = df.select(F.xxhash64(*[F.col(k) for k in keys]).alias("__h"), *keys)
     repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-    candidates = [r["__h"] for r in repeated.select("__h").limit(max_candidates + 1).collect()]
-    spark = df.sparkSession
-    if not candidates:
-        return spark.range(1).select(F.lit(0).cast("bigint").alias("violations"))
-    suspects = hashed.filter(F.col("__h").isin(candidates)) if len(candidates) <= max_candidates else hashed
+    suspects = hashed.join(repeated, "__h", "left_semi")
     return duplicate_keys(suspects.select(*keys), keys).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))

@@ -154,7 +154,7 @@ def _month_index(c) -> Column:
 
 def freshness_check(raw: DataFrame, as_of: str, max_lag: int = 1) -> DataFrame:
     """Whether the newest landed month lies within ``max_lag`` months before ``as_of``."""
-    if not re.match(r"^\d{4}-(0[1-9]|1[0-2])$", as_of or ""):
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", as_of or ""):
         raise ValueError(f"as_of must be YYYY-MM, got {as_of!r}")
     newest = raw.filter(F.col("source_month").isNotNull() & (F.col("source_month") != "")).agg(
         F.max("source_month").alias("newest_month")

@@ -46,7 +46,7 @@ def _centers(assigned: DataFrame, k: int) -> dict[int, list[float]]:
 def demand_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_steps: int = 100) -> DataFrame:
     """``(zone_key, cluster, distance)`` at a k-means fixed point."""
     profiles = profiles.checkpoint()
-    n = profiles.count()
+    n = profiles.select(*[f"h{h}" for h in HOURS]).distinct().count()  # equal profiles cannot be told apart
     k = max(1, min(k, n))
     if n == 0:
         return profiles.select("zone_key", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -56,20 +56,22 @@ def demand_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_steps: i
     assigned = _assign(profiles, centers).checkpoint()
     for _ in range(max_steps):
         means = _centers(assigned, k)
-        for empty in [c for c in range(len(centers)) if c not in means]:
-            # Reseed an empty cluster with the zone farthest from its own mean.
+        for empty in [c for c in range(k) if c not in means]:
+            # Reseed an empty cluster with the zone farthest from all means so far.
             far = assigned.withColumn(
-                "d", F.coalesce(*[F.when(F.col("cluster") == i, _sq_dist(means[i])) for i in means])
+                "d", F.array_min(F.array(*[_sq_dist(means[i]) for i in means]))
             ).orderBy(F.col("d").desc(), "zone_key").first()
             means[empty] = [far[f"h{h}"] for h in HOURS]
-        centers = [means[c] for c in range(len(centers))]
+        centers = [means[c] for c in range(k)]
         nxt = _assign(profiles, centers).checkpoint()
         changed = nxt.join(assigned.select("zone_key", F.col("cluster").alias("old")), "zone_key").filter(
             F.col("cluster") != F.col("old")
         ).count()
         assigned = nxt
-        if changed == 0 and len(_centers(assigned, k)) == len(centers):
+        if changed == 0 and len(_centers(assigned, k)) == k:
             break
+    else:
+        raise RuntimeError(f"no fixed point after {max_steps} steps")
     final = _centers(assigned, k)
     dist = F.coalesce(*[F.when(F.col("cluster") == i, F.sqrt(_sq_dist(final[i]))) for i in final])
     return assigned.select("zone_key", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance"))

@@ -58,6 +58,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         delta = rank.join(start.withColumnRenamed("rank", "r0"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("r0")))).collect()[0][0]
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     return rank.select(F.col("node").alias("zone_key"), "rank")
 
 

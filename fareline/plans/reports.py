@@ -264,8 +264,8 @@ def stratified_sample(
     per-stratum band ``[lo, hi)`` is set a few standard deviations around
     ``k / n``: rows under ``lo`` are in, rows from ``hi`` on are out, and only
     the O(sqrt(k)) rows inside the band are ranked to fill the remaining
-    places.  A stratum whose band misses (a many-sigma event) is ranked whole,
-    so the size is always exact.
+    places.  If a stratum's band misses (a many-sigma event), wider bands are
+    tried, so the size is always exact.
     """
     u = (F.abs(F.xxhash64(F.lit(seed), F.col(key))) % F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52))
     drawn = fact.withColumn("__u", u)
@@ -298,13 +298,8 @@ def stratified_sample(
     picked = joined.filter(below).select(*fact.columns).unionByName(
         band.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") <= F.col("__need")).select(*fact.columns)
     )
-    missed_rows = missed.collect()  # strata whose band missed: normally none
-    if missed_rows:
-        redo_keys = bounded_broadcast(missed)
-        redo = joined.join(redo_keys, _null_safe_on(joined, redo_keys, strata), "left_semi")
-        redo = redo.withColumn("__rk", F.row_number().over(w)).filter(F.col("__rk") <= F.col("__k")).select(*fact.columns)
-        kept = picked.join(redo_keys, _null_safe_on(picked, redo_keys, strata), "left_anti")
-        picked = kept.unionByName(redo)
+    if not missed.isEmpty():  # a many-sigma event: look in wider bands
+        return stratified_sample(fact, strata, fraction, seed, key, 4 * band_sigmas)
     return picked
 
 

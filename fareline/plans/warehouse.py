@@ -18,7 +18,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators.joins import bounded_broadcast
 from fareline.plans.dimensions import (
     CALENDAR_END,
     CALENDAR_START,
@@ -59,10 +58,7 @@ TABLES = {
 MONTH_TABLES = ["raw_yellow_trips", "silver_trips", "quarantine_trips", "fact_trip"]
 DIM_TABLES = ["dim_zone", "dim_date", "dim_payment_type", "dim_vendor"]
 
-MONTH_ARGUMENT = re.compile(r"^\d{4}-(0[1-9]|1[0-2])$")
-
-
-FILES_PER_MONTH_BEFORE_GATHER = 8
+MONTH_ARGUMENT = re.compile(r"[0-9]{4}-(0[1-9]|1[0-2])")
 
 
 def by_month_files(df: DataFrame) -> DataFrame:
@@ -104,7 +100,7 @@ def _concurrently(tasks: list[Callable[[], object]]) -> list:
 
 def validate_month(month: str) -> str:
     """A reload month must be ``YYYY-MM`` with month 01-12."""
-    if not isinstance(month, str) or not MONTH_ARGUMENT.match(month):
+    if not isinstance(month, str) or not MONTH_ARGUMENT.fullmatch(month):
         raise ValueError(f"month must be YYYY-MM with month 01-12, got {month!r}")
     return month
 
@@ -114,6 +110,14 @@ def zone_constraint_report(zone: DataFrame) -> DataFrame:
     return key_constraint_report(zone, "location_id", ["borough"])
 
 
+#: Key and further columns that may not be null, of the dimensions built from seeds and the calendar.
+SMALL_DIMENSION_KEYS = {
+    "dim_date": ("date_key", ["day_name"]),
+    "dim_payment_type": ("payment_type_key", ["payment_type_name"]),
+    "dim_vendor": ("vendor_key", ["vendor_name"]),
+}
+
+
 def published_dimensions(store: TableStore, entries=None) -> Dimensions:
     """The published dimensions, with the zone row count as broadcast bound."""
     zone = store.read("dim_zone", DIM_ZONE_SCHEMA, entries)
@@ -148,6 +152,9 @@ def stage_dimensions(
         ("dim_payment_type", dim_payment_type(spark)),
         ("dim_vendor", dim_vendor(spark)),
     ]
+    for (table, df), (key, not_null) in zip(builds[1:], SMALL_DIMENSION_KEYS.values(), strict=True):
+        names = {f"{check}_{c}": f"{table}: {check}_{c}" for c in [key, *not_null] for check in ("duplicate", "null")}
+        enforce(key_constraint_report(df, key, not_null, names), name_col="check_name")
     # Four independent small writes: submit them as concurrent Spark jobs.
     staged = _concurrently([lambda t=t, df=df: store.stage(t, df, by_month=False) for t, df in builds])
     zone_df = store.read_staged(staged[0], DIM_ZONE_SCHEMA)
@@ -190,13 +197,9 @@ def stage_month_tables(
     out["raw_yellow_trips"] = staged_raw
     months = staged_raw.months
     raw_df = store.read_staged(staged_raw, RAW_SCHEMA)
-    # Gather rows by month before writing only when the slice is large enough
-    # for per-task files to multiply (many raw files per month); small slices
-    # already land in a few files per month.
-    gather = by_month_files if staged_raw.file_count > FILES_PER_MONTH_BEFORE_GATHER * max(1, len(months or [])) else (lambda df: df)
 
     def silver_then_fact() -> None:
-        silver = gather(silver_trips(raw_df, dims, rules, dedup_scope))
+        silver = by_month_files(silver_trips(raw_df, dims, rules, dedup_scope))
         out["silver_trips"] = store.stage("silver_trips", silver, months=months)
         notify(out["silver_trips"])
         if "fact_trip" in wanted:
@@ -206,7 +209,7 @@ def stage_month_tables(
 
     def quarantine() -> None:
         # Few rows, spread over every raw task: gather them into a few files per month.
-        quarantine_rows = gather(quarantine_trips(raw_df, dims))
+        quarantine_rows = by_month_files(quarantine_trips(raw_df, dims))
         out["quarantine_trips"] = store.stage("quarantine_trips", quarantine_rows, months=months)
         notify(out["quarantine_trips"])
 
@@ -338,28 +341,25 @@ def backfill_months(
     """Load history month by month through the reload rules.
 
     Months already published in the fact are skipped, so a stopped backfill
-    resumes from the first month not completed.  The remaining months are
-    computed in one distributed pass (deduplicating within each month, as a
-    reload does) and then published one month at a time, in ascending order,
-    each month's four slices together.  ``stop_after`` publishes at most that
-    many months (for staged operation).  Returns the months published.
+    resumes from the first month not completed.  Each month is one reload: it
+    reads only that month's files, passes its own gates and is published before
+    the next one starts, so a month that fails leaves the earlier ones in place.
+    ``stop_after`` publishes at most that many months (for staged operation).
+    Returns the months published.
     """
     _, entries = store.current_map()
-    dims = published_dimensions(store, entries)
     done = {m for t, m, _, _ in entries if t == "fact_trip" and m is not None}
-    landed = land_raw(trip_rows, refuse_blank=True)
-    if done:
-        landed = landed.filter(~F.col("source_month").isin(sorted(done)))
-    staged = stage_month_tables(store, landed, dims, rules, ["source_month"])
-    months = staged["raw_yellow_trips"].months or []
-    fact = store.read_staged(staged["fact_trip"], FACT_SCHEMA)
-    enforce(fact_gate_report(fact, dims, rules, unique_within=["source_month"]))
+    # One row per monthly file.
+    names = trip_rows.select("source_file").distinct().withColumn("month", month_of("source_file")).collect()
+    files: dict[str, list[str]] = {}
+    for name, month in names:
+        if not month:
+            raise ValueError(f"no month in the name of the file {name!r}")
+        files.setdefault(month, []).append(name)
     published = []
-    for m in months:
-        if stop_after is not None and len(published) >= stop_after:
-            break
-        store.publish([s.only([m]) for s in staged.values()])
-        published.append(m)
+    for month in sorted(set(files) - done)[:stop_after]:
+        reload_month(spark, store, month, trip_rows.filter(F.col("source_file").isin(files[month])), rules)
+        published.append(month)
     return published
 
 
@@ -368,9 +368,8 @@ def upsert_silver(
     store: TableStore,
     file_rows: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,
-    max_broadcast_keys: int = 5_000_000,
 ) -> list[str]:
-    """Merge a re-issued file into silver (and the fact) by trip key.
+    """Merge a re-issued file into silver by trip key, and into the fact if there is one.
 
     Incoming rows are landed, cleaned, keyed, deduplicated among themselves and
     reference-checked like a full build.  An incoming key replaces the existing
@@ -384,7 +383,7 @@ def upsert_silver(
     incoming = silver_trips(land_raw(file_rows, refuse_blank=True), dims, rules)
     staged_in = store.stage("_incoming_silver", incoming)
     incoming = store.read_staged(staged_in, SILVER_SCHEMA)
-    keys = bounded_broadcast(incoming.select("trip_sk"), max_rows=max_broadcast_keys)
+    keys = incoming.select("trip_sk")
     existing = store.read("silver_trips", SILVER_SCHEMA, entries)
     hit_months = [r[0] for r in existing.join(keys, "trip_sk", "left_semi").select("source_month").distinct().collect()]
     months = sorted(set(hit_months) | set(staged_in.months or []))
@@ -393,6 +392,13 @@ def upsert_silver(
     kept = existing.filter(F.col("source_month").isin(months)).join(keys, "trip_sk", "left_anti")
     merged = by_month_files(kept.unionByName(incoming))
     staged_silver = store.stage("silver_trips", merged, months=months)
-    staged_fact = store.stage("fact_trip", fact_trip(store.read_staged(staged_silver, SILVER_SCHEMA)), months=months)
-    store.publish([staged_silver, staged_fact])
+    staged = [staged_silver]
+    has_fact = any(t == "fact_trip" for t, _, _, _ in entries)
+    if has_fact:
+        # The fact admits only rows that pass the gates, however they arrive.
+        staged.append(store.stage("fact_trip", fact_trip(store.read_staged(staged_silver, SILVER_SCHEMA)), months=months))
+        gate_fact(store.read_staged(staged[1], FACT_SCHEMA), dims, rules)
+    store.publish(staged)
+    if has_fact:
+        register_marts(spark, store.read("fact_trip", FACT_SCHEMA), dims)
     return months

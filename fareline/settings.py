@@ -2,42 +2,11 @@
 
 At cluster scale the defaults that matter are AQE (coalescing and skew-join
 handling), shuffle partitions sized to the data (about 128-256 MB each) and
-128 MB file splits.  Small inputs need smaller splits to use every core:
-:func:`size_file_splits` derives the split size from the input size.
+128 MB file splits.
 """
 
 from __future__ import annotations
 
-import glob
-import os
-
-from pyspark.sql import SparkSession
-
-MIN_SPLIT = 1 << 20
-MAX_SPLIT = 128 << 20
-
-
-def split_bytes(total_bytes: int, cores: int) -> int:
-    """Split size giving about two splits per core, within [1 MB, 128 MB]."""
-    return int(max(MIN_SPLIT, min(MAX_SPLIT, total_bytes // max(1, 2 * cores))))
-
-
-def size_file_splits(spark: SparkSession, paths: list[str], cores: int | None = None) -> int:
-    """Set ``spark.sql.files.maxPartitionBytes`` for inputs at local ``paths``."""
-    total = 0
-    for p in paths:
-        for f in glob.glob(p):
-            if os.path.isdir(f):
-                for root, _, names in os.walk(f):
-                    total += sum(os.path.getsize(os.path.join(root, n)) for n in names)
-            else:
-                total += os.path.getsize(f)
-    cores = cores or spark.sparkContext.defaultParallelism
-    size = split_bytes(total, cores)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
-    return size
-
-
 def cluster_defaults() -> dict[str, str]:
     """Settings recommended for large runs (apply at session build time)."""
     return {
@@ -45,7 +14,7 @@ def cluster_defaults() -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
-        "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

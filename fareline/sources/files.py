@@ -9,6 +9,7 @@ onto the widest type of each column before a single ``unionByName``.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ _FRACTIONAL = (T.FloatType, T.DoubleType)
 def widest_type(types: list[T.DataType]) -> T.DataType:
     """The common type of one column seen with several types.
 
-    Integer codes widen to bigint; integer mixed with floating point becomes
-    double; anything else that disagrees falls back to string.
+    Integer codes widen to bigint; integer mixed with floating point or decimals becomes
+    double; dates and timestamps become timestamps; anything else that disagrees falls back to string.
     """
     distinct = {t.simpleString(): t for t in types}
     if len(distinct) == 1:
@@ -32,7 +33,9 @@ def widest_type(types: list[T.DataType]) -> T.DataType:
         return T.LongType()
     if all(isinstance(t, _INTEGRAL + _FRACTIONAL) for t in distinct.values()):
         return T.DoubleType()
-    if all(isinstance(t, (T.TimestampNTZType, T.TimestampType)) for t in distinct.values()):
+    if all(isinstance(t, _INTEGRAL + _FRACTIONAL + (T.DecimalType,)) for t in distinct.values()):
+        return T.DoubleType()
+    if all(isinstance(t, (T.TimestampNTZType, T.TimestampType, T.DateType)) for t in distinct.values()):
         return T.TimestampNTZType()
     return T.StringType()
 
@@ -79,9 +82,17 @@ def scan_files(spark: SparkSession, path_glob: str) -> DataFrame:
 
     The file name comes from the scan's hidden ``_metadata`` column, so it is
     attached per file before any union and never matches a parent directory.
+    Files are read in groups of equal schema, by their footers, and aligned by
+    name (see :func:`align_by_name`) if there are several.
     """
-    df = spark.read.parquet(path_glob)
-    return df.select(F.col("_metadata.file_name").alias("source_file"), *[F.col(f"`{c}`") for c in df.columns])
+    groups: dict[str, list[str]] = {}
+    for file in sorted(spark.read.parquet(path_glob).inputFiles()):
+        groups.setdefault(spark.read.parquet(unquote(file)).schema.json(), []).append(unquote(file))
+    scans = []
+    for files in groups.values():
+        df = spark.read.parquet(*files)
+        scans.append(df.select(F.col("_metadata.file_name").alias("source_file"), *[F.col(f"`{c}`") for c in df.columns if c.lower() != "source_file"]))
+    return align_by_name(scans) if len(scans) > 1 else scans[0]
 
 
 def scan_drifting(spark: SparkSession, paths: list[str]) -> DataFrame:

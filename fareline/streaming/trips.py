@@ -61,7 +61,7 @@ def trip_file_stream(
     folder: str,
     file_glob: str = "*.parquet",
     schema: T.StructType | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Trip files arriving in ``folder`` whose names match ``file_glob``, as a stream.
 
@@ -72,12 +72,10 @@ def trip_file_stream(
     reader = spark.read.option("pathGlobFilter", file_glob)
     if schema is None:
         schema = reader.parquet(folder).schema
-    df = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    df = stream.parquet(folder)
     if "source_file" not in [c.lower() for c in df.columns]:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
     return df

@@ -132,5 +132,4 @@ def test_duplicate_key_count_is_exact(spark):
     df = spark.createDataFrame(rows, "k string")
     brute = sum(1 for k in {r[0] for r in rows} if sum(1 for r in rows if r[0] == k) > 1)
     assert count_duplicate_keys(df, ["k"]).first().violations == brute
-    assert count_duplicate_keys(df, ["k"], max_candidates=1).first().violations == brute
     assert count_duplicate_keys(df.filter("k = 'solo'"), ["k"]).first().violations == 0

@@ -220,7 +220,6 @@ def test_publish_skips_a_version_left_by_a_crashed_publish(spark, store):
 def test_large_slices_are_gathered_by_month_before_writing(spark, store, monkeypatch):
     from fareline.plans import warehouse as w
 
-    monkeypatch.setattr(w, "FILES_PER_MONTH_BEFORE_GATHER", 0)
     many = history(spark).repartition(7)
     w.full_rebuild(spark, store, many, zone_lookup(spark), register=False)
     assert fact_rows(store) and store.months("silver_trips") == ["2024-01", "2024-02", "2024-03"]
