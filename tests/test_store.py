@@ -217,7 +217,7 @@ def test_publish_skips_a_version_left_by_a_crashed_publish(spark, store):
     assert store.current_map()[0] == version + 2
 
 
-def test_large_slices_are_gathered_by_month_before_writing(spark, store, monkeypatch):
+def test_many_input_tasks_leave_few_files_per_month(spark, store):
     from fareline.plans import warehouse as w
 
     many = history(spark).repartition(7)
