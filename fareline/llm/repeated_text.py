@@ -6,9 +6,11 @@ leaves the sort as soon as its group holds a single document:
 
 1. The first digit of a window is the least, by hash, of the short strings in it. Neighbouring
    windows mostly share it, so one row stands for a run of about fifteen windows. Most digits
-   occur in one document only, and their windows are done.
-2. The remaining runs are grouped by that digit, together with their bytes. The other digits
-   of the windows order them within the group; equal ones are exactly the repeated windows.
+   occur in one run only, and their windows are done. So are runs that equal a whole run of an
+   earlier document: all their windows are repeated.
+2. What remains are different runs with the same digit, such as those at the ends of a shared
+   passage. They are grouped by that digit, together with their bytes. The other digits of the
+   windows order them within the group; equal ones are exactly the repeated windows.
 """
 
 from __future__ import annotations
@@ -39,73 +41,101 @@ def _least_in(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with the same first digit: digit, text, first and last start."""
+    """Runs of neighbouring windows with the same first digit: the digit, a hash of the run's
+    bytes, its text, and where its bytes start and end."""
     digit_bytes = min(DIGIT_BYTES, length)
-    digits = SubstringHash(data).windows(digit_bytes)
+    hashes = SubstringHash(data)
+    digits = hashes.windows(digit_bytes)
     width = length - digit_bytes + 1
     counts = np.maximum(np.diff(bounds) - length + 1, 0)
     text = np.repeat(np.arange(len(counts)), counts)
     start = np.arange(len(text)) + np.repeat(bounds[:-1] - np.cumsum(counts) + counts, counts)
     if not len(start):
-        return np.zeros(0, np.uint64), start, start, start
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), start, start, start
     # The hash in the upper half and the place in the lower: the minimum tells where it lies.
     placed = digits & np.uint64(0xFFFFFFFF00000000) | np.arange(len(digits), dtype=np.uint64)
     at = (_least_in(placed, width) & np.uint64(0xFFFFFFFF)).astype(np.int64)[start]
-    first = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])))
-    last = np.append(first[1:], len(at)) - 1
-    return digits[at[first]], text[first], start[first], start[last]
+    new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])))
+    first, end = start[new], start[np.append(new[1:], len(at)) - 1] + length
+    return digits[at[new]], hashes.of(first, end), text[new], first, end
 
 
-def _digits(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, data, bounds in text_blocks(batch.column("text")):
-            digit, text, _, _ = _runs(data, bounds, length)
-            order = np.lexsort((digit, text))
-            digit, text = digit[order], text[order]
-            new = np.append(True, (digit[1:] != digit[:-1]) | (text[1:] != text[:-1]))[: len(digit)]
-            owners = pa.array(text[new] + row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(owners), batch.column("row_id").take(owners), pa.array(digit[new].view(np.int64))],
-                ["doc_id", "row_id", "digit"],
-            )
-
-
-_RUN = "digit long, doc_id long, row_id long, start long, bytes binary"
+def _least_of_equal(new: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For rows in order of doc_id within groups that begin where `new` is true, the group's first doc_id."""
+    return doc_ids[new][np.cumsum(new) - 1]
 
 
-def _shared_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Runs whose digit the text shares with another document, with the bytes of their windows.
+def _all_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of each text, without their bytes.
 
-    Where a batch holds the same run several times, the bytes go on only with the smallest
-    doc_id. The others are settled, which an absent byte string tells, so a passage that very
-    many documents share does not gather them all in one group.
+    Where a block of texts holds the same run several times, all but the smallest doc_id are
+    known to repeat it. They get a digit of their own, so a passage that very many documents
+    share does not gather them all in one group.
     """
     for batch in batches:
-        shared = batch.column("digits")
         for row, data, bounds in text_blocks(batch.column("text")):
-            digit, text, first, last = _runs(data, bounds, length)
-            wanted = shared.slice(row, len(bounds) - 1)
-            owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            keys = mix(wanted.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64)
-            keep = np.isin(mix(digit) + text.astype(np.uint64), keys)
-            digit, text, first, end = digit[keep], text[keep], first[keep], last[keep] + length
+            digit, run, text, _, _ = _runs(data, bounds, length)
             doc_ids = batch.column("doc_id").take(pa.array(text + row)).to_numpy()
-            whole = SubstringHash(data).of(first, end)
-            order = np.lexsort((doc_ids, whole))
-            new = np.append(True, whole[order][1:] != whole[order][:-1])[: len(order)]
-            least = np.zeros(len(order), np.int64)
-            least[order] = doc_ids[order][new][np.cumsum(new) - 1]
-            settled = doc_ids > least
+            order = np.lexsort((doc_ids, run))
+            digit, run, doc_ids = digit[order], run[order], doc_ids[order]
+            new = np.append(True, run[1:] != run[:-1])[: len(run)]
+            repeated = doc_ids > _least_of_equal(new, doc_ids)
+            digit = np.where(repeated, mix(run + doc_ids.view(np.uint64)), digit)
+            distinct = new | np.append(True, doc_ids[1:] != doc_ids[:-1])[: len(run)]
+            columns = digit.view(np.int64), run.view(np.int64), doc_ids, repeated
+            yield pa.RecordBatch.from_arrays([pa.array(x[distinct]) for x in columns], ["digit", "run", "doc_id", "repeated"])
+
+
+def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From runs ordered by digit, run and doc_id, those that a smaller doc_id has too, and the
+    first of each of several different runs with one digit, whose windows must be compared."""
+    held = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        known = batch.column("repeated").to_numpy(zero_copy_only=False)
+        rows = [batch.column(c).to_numpy() for c in ("digit", "run", "doc_id")]
+        # The last first run of the batch before may equal what comes now, or share its digit.
+        digit, run, doc_ids = (np.append(h, x[~known]) for h, x in zip(held, rows, strict=True))
+        new = np.append(True, (digit[1:] != digit[:-1]) | (run[1:] != run[:-1]))[: len(run)]
+        repeated = doc_ids > _least_of_equal(new, doc_ids)
+        first = np.flatnonzero(new)
+        same = digit[first][1:] == digit[first][:-1]
+        told = repeated.copy()
+        told[first] = (np.append(False, same) | np.append(same, False))[: len(first)]
+        held = [x[first[-1:]] for x in (digit, run, doc_ids)]
+        columns = np.append(rows[2][known], doc_ids[told]), np.append(rows[1][known], run[told]), np.append(known[known], repeated[told])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "run", "repeated"])
+
+
+def _spans_and_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Spans of repeated runs, without bytes and each with a digit of its own, and the runs
+    whose windows must be compared, with their bytes."""
+    for batch in batches:
+        for row, data, bounds in text_blocks(batch.column("text")):
+            digit, run, text, first, end = _runs(data, bounds, length)
+            keys = mix(run) + text.astype(np.uint64)
+
+            def listed(column: str) -> np.ndarray:
+                lists = batch.column(column).slice(row, len(bounds) - 1)
+                owner = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
+                return np.flatnonzero(np.isin(keys, mix(lists.flatten().to_numpy().view(np.uint64)) + owner))
+
+            def rows(at: np.ndarray, ends: np.ndarray, digits: np.ndarray, strings: list) -> pa.RecordBatch:
+                owners = pa.array(text[at] + row)
+                return pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(digits.view(np.int64)), batch.column("doc_id").take(owners), batch.column("row_id").take(owners),
+                        pa.array(first[at] - bounds[text[at]]), pa.array(ends - bounds[text[at]]), pa.array(strings, pa.binary()),
+                    ],
+                    ["digit", "doc_id", "row_id", "start", "end", "bytes"],
+                )
+
+            at = listed("repeated")
+            new = np.append(True, (text[at][1:] != text[at][:-1]) | (first[at][1:] > end[at][:-1]))[: len(at)]
+            last = np.append(np.flatnonzero(new)[1:], len(at))[: new.sum()] - 1
+            yield rows(at[new], end[at][last], mix(keys[at[new]]), [None] * len(last))
+            at = listed("unsure")
             raw = data.tobytes()
-            strings = [None if done else raw[a:b] for a, b, done in zip(first.tolist(), end.tolist(), settled.tolist(), strict=True)]
-            spread = mix(first.astype(np.uint64) + whole + doc_ids.view(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.where(settled, spread, digit).view(np.int64)), pa.array(doc_ids), batch.column("row_id").take(pa.array(text + row)),
-                    pa.array(first - bounds[text]), pa.array(strings, pa.binary()), pa.array(end - bounds[text]),
-                ],
-                ["digit", "doc_id", "row_id", "start", "bytes", "end"],
-            )
+            yield rows(at, end[at], digit[at], [raw[a:b] for a, b in zip(first[at].tolist(), end[at].tolist(), strict=True)])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -181,12 +211,15 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("row_id", F.xxhash64("doc_id", "text"))
     long_texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
-    digits = long_texts.mapInArrow(partial(_digits, length=length), "doc_id long, row_id long, digit long")
-    spread = digits.groupBy("digit").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    shared = digits.join(spread.select("digit"), "digit").groupBy("row_id").agg(F.collect_set("digit").alias("digits"))
-    shared = written(shared, "shared-digits")
-    runs = long_texts.join(shared, "row_id").select("doc_id", "row_id", "text", "digits").mapInArrow(partial(_shared_runs, length=length), f"{_RUN}, end long")
-    grouped = runs.repartition("digit").sortWithinPartitions("digit", "doc_id")
+    runs = long_texts.mapInArrow(partial(_all_runs, length=length), "digit long, run long, doc_id long, repeated boolean")
+    judged = runs.repartition("digit").sortWithinPartitions("digit", "run", "doc_id").mapInArrow(_judge_runs, "doc_id long, run long, repeated boolean")
+    lists = {"repeated": F.col("repeated"), "unsure": ~F.col("repeated")}
+    told = judged.groupBy("doc_id").agg(*(F.collect_set(F.when(which, F.col("run"))).alias(name) for name, which in lists.items()))
+    marked = long_texts.join(written(told, "judged-runs"), "doc_id").select("doc_id", "row_id", "text", *lists)
+    strings = marked.mapInArrow(
+        partial(_spans_and_strings, length=length), "digit long, doc_id long, row_id long, start long, end long, bytes binary"
+    )
+    grouped = strings.repartition("digit").sortWithinPartitions("digit", "doc_id")
     repeats = grouped.mapInArrow(partial(_repeats, length=length), "row_id long, start long, end long")
     spans = written(repeats.groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeats")
     return texts.join(spans, "row_id", "left").select("doc_id", "text", "spans").mapInArrow(
