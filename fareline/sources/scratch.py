@@ -44,6 +44,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(folder)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(path)
-    # Spark drops the finished job's shuffle files only when the driver collects its garbage.
+    # Spark drops a finished job's shuffle files when the driver collects its garbage, and its
+    # scheduler holds on to the last job until it has run another.
+    spark.range(1).write.format("noop").mode("overwrite").save()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(folder)
