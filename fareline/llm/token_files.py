@@ -25,26 +25,55 @@ from fareline.llm.blocks import text_blocks
 from fareline.llm.chunk_ids import library_coder
 from fareline.sources import written
 
-#: For each control byte, the lengths of the four numbers it describes.
-_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
+#: For each control byte, the lengths of the four numbers it describes, as the bytes of one number.
+_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8).view("<u4").ravel()
+#: For each length, which of a number's four bytes are stored.
+_STORED = (np.arange(4) < np.arange(5)[:, None]).view("<u4").ravel()
+#: Numbers handled together. A longer document is handled alone.
+BLOCK_NUMBERS = 1 << 18
 
 
-def encode_numbers(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
-    raw = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Byte strings that lie end to end."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _bytes(strings: pa.Array) -> np.ndarray:
+    """The bytes of all strings, end to end."""
+    strings = strings.cast(pa.large_binary())
+    _, bounds, data = strings.buffers()
+    bounds = np.frombuffer(bounds, np.int64, len(strings) + 1, strings.offset * 8)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
+
+
+def _bounds(counts: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(counts))
+
+
+def _places(counts: np.ndarray) -> np.ndarray:
+    """Where each number's length stands if every list begins with a new control byte."""
+    skipped = 4 * _bounds(-(-counts // 4)) - _bounds(counts)
+    return np.arange(counts.sum()) + np.repeat(skipped[:-1], counts)
+
+
+def encode_numbers(numbers: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Control bytes and data bytes of lists of unsigned 32-bit numbers, which lie end to end."""
     length = 1 + (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
-    codes = np.zeros(-(-len(numbers) // 4) * 4, np.uint8)
-    codes[: len(numbers)] = length - 1
-    control = np.bitwise_or.reduce(codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
-    return control, raw[np.arange(4) < length[:, None]]
+    control_bounds = _bounds(-(-counts // 4))
+    codes = np.zeros(4 * control_bounds[-1], np.uint8)
+    codes[_places(counts)] = length - 1
+    four = codes.view("<u4")
+    control = (four | four >> 6 | four >> 12 | four >> 18).astype(np.uint8)
+    data = numbers.astype("<u4").view(np.uint8)[_STORED[length].view(bool)]
+    return _binary(control, control_bounds), _binary(data, _bounds(length.astype(np.int64))[_bounds(counts)])
 
 
-def decode_numbers(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
-    """The `count` numbers that `encode_numbers` stored."""
-    length = _LENGTHS[control].reshape(-1)[:count]
-    raw = np.zeros((count, 4), np.uint8)
-    raw[np.arange(4) < length[:, None]] = data
-    return raw.reshape(-1).view("<u4")
+def decode_numbers(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The numbers that `encode_numbers` stored, end to end."""
+    length = _LENGTHS[_bytes(control)].view(np.uint8)[_places(counts)]
+    raw = np.zeros(4 * len(length), np.uint8)
+    raw[_STORED[length].view(bool)] = _bytes(data)
+    return raw.view("<u4")
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, fold: bool) -> Iterator[pa.RecordBatch]:
@@ -52,29 +81,29 @@ def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, fo
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             ids, at = coder.encode(data, bounds)
-            control, packed = zip(*(encode_numbers(ids[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)), strict=True)
-            yield _rows(batch.column("doc_id").slice(first, len(at) - 1), np.diff(at), control, packed)
-
-
-def _rows(doc_ids: pa.Array, counts: np.ndarray, control: tuple, packed: tuple) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [doc_ids, pa.array(counts), *(pa.array([x.tobytes() for x in column], pa.binary()) for column in (control, packed))],
-        ["doc_id", "n_tokens", "control", "data"],
-    )
+            counts = np.diff(at)
+            columns = [batch.column("doc_id").slice(first, len(counts)), pa.array(counts), *encode_numbers(ids, counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "control", "data"])
 
 
-def _numbers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    for control, data, count in zip(batch.column("control"), batch.column("data"), batch.column("n_tokens").to_pylist(), strict=True):
-        yield decode_numbers(np.frombuffer(control.as_buffer(), np.uint8), np.frombuffer(data.as_buffer(), np.uint8), count)
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, with their counts and all their numbers end to end."""
+    for batch in batches:
+        bounds = _bounds(batch.column("n_tokens").to_numpy())
+        row = 0
+        while row < len(batch):
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BLOCK_NUMBERS, "right")) - 1)
+            rows, counts = batch.slice(row, end - row), np.diff(bounds[row : end + 1])
+            yield rows, counts, decode_numbers(rows.column("control"), rows.column("data"), counts)
+            row = end
 
 
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in _numbers(batch):
-            seen = np.bincount(ids, minlength=len(uses))
-            seen[: len(uses)] += uses
-            uses = seen
+    for _, _, ids in _numbers(batches):
+        seen = np.bincount(ids, minlength=len(uses))
+        seen[: len(uses)] += uses
+        uses = seen
     ids = np.flatnonzero(uses)
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(uses[ids])], ["id", "uses"])
 
@@ -82,14 +111,12 @@ def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _renumber(batches: Iterator[pa.RecordBatch], rank_of: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of one file, with ranks for ids and a running count of the ids before each."""
     before = 0
-    for batch in batches:
-        control, packed = zip(*(encode_numbers(rank_of[ids]) for ids in _numbers(batch)), strict=True) if len(batch) else ((), ())
-        counts = batch.column("n_tokens").to_numpy()
-        rows = _rows(batch.column("doc_id"), counts, control, packed)
-        starts = before + np.cumsum(counts) - counts
-        before += int(counts.sum())
-        file = np.full(len(batch), TaskContext.get().partitionId(), np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(file), pa.array(starts), *rows.columns], ["file", "start_in_file", *rows.schema.names])
+    for rows, counts, ids in _numbers(batches):
+        bounds = before + _bounds(counts)
+        before = bounds[-1]
+        file = np.full(len(rows), TaskContext.get().partitionId(), np.int32)
+        columns = [pa.array(file), pa.array(bounds[:-1]), rows.column("doc_id"), pa.array(counts), *encode_numbers(rank_of[ids], counts)]
+        yield pa.RecordBatch.from_arrays(columns, ["file", "start_in_file", "doc_id", "n_tokens", "control", "data"])
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, end_id: int, path: str, fold: bool = False) -> None:
@@ -124,10 +151,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     id_of = np.array(spark.read.parquet(f"{path}/ranks").first().ids, "<u4")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array([id_of[ranks].tobytes() for ranks in _numbers(batch)], pa.binary())
+        for rows, counts, ranks in _numbers(batches):
+            ids = _binary(id_of[ranks].view(np.uint8), 4 * _bounds(counts))
             kept = ["file", "start_in_file", "doc_id", "n_tokens"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), ids], [*kept, "ids"])
+            yield pa.RecordBatch.from_arrays([*map(rows.column, kept), ids], [*kept, "ids"])
 
     decoded = stored.mapInArrow(decode, "file int, start_in_file long, doc_id long, n_tokens long, ids binary")
     files = stored.groupBy("file").agg(F.sum("n_tokens").alias("total"))

@@ -106,9 +106,15 @@ def test_packing(texts, documents, empty):
 
 
 def test_numbers_survive_their_encoding():
-    for numbers in ([], [0], [255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], list(range(0, 70000, 13))):
-        numbers = np.array(numbers, np.uint32)
-        assert (decode_numbers(*encode_numbers(numbers), len(numbers)) == numbers).all()
+    lists = [], [0], [255, 256, 65535, 65536, 2**24, 2**32 - 1, 7], [], list(range(0, 70000, 13))
+    for some in (*([x] for x in lists), lists, lists[::-1], []):
+        counts = np.array([len(x) for x in some], np.int64)
+        numbers = np.array([n for x in some for n in x], np.uint32)
+        control, data = encode_numbers(numbers, counts)
+        assert len(control) == len(data) == len(some)
+        assert decode_numbers(control, data, counts).tolist() == numbers.tolist()
+        for i, x in enumerate(some):
+            assert decode_numbers(control[i : i + 1], data[i : i + 1], counts[i : i + 1]).tolist() == x
 
 
 def test_token_files(spark, texts, documents, empty, tmp_path):
