@@ -177,6 +177,8 @@ def test_personal_data(spark, documents, empty):
         ("+1 (555) 010-0000x +12", ["phone:0:17"]),
         ("account GB82 WEST 1234 5698 7654 32, phone 555-010-0000; 555-010-0001", ["iban:8:35", "local_phone:43:55", "local_phone:57:69"]),
         ("x" * 50_000 + "1" * 50_000 + "." * 9, []), (None, []), ("", []),
+        ("IBAN DE89370400440532013000 BIC COBADEFFXXX, DE89 3704 0044 0532 0130 00 12 euros", ["iban:5:27", "iban:45:72"]),
+        ("NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 DE88370400440532013000", ["iban:0:18", "iban:19:46"]),
     ]
     docs = spark.createDataFrame([(i, x) for i, (x, _) in enumerate(rows)], "doc_id long, text string")
     got = {r.doc_id: [f"{s.kind}:{s.start}:{s.end}" for s in r.spans] for r in find_personal_data(docs).collect()}
