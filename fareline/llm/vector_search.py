@@ -6,7 +6,8 @@ lists, and no list is much longer than another. Each vector joins the list of it
 centroid, and those of others nearly as near, so that neighbours across a border meet. A graph over the centroids, small enough for every task,
 leads to the nearest ones. A query reads the lists whose centroid is within a certain ratio of
 its nearest centroid's distance; queries from the sample, compared with all of it, tell which
-ratio finds nearly all neighbours.
+ratio finds nearly all neighbours. A query whose lists hold fewer neighbours than asked for, as
+in a small group far from all else, is compared with every vector.
 """
 
 from __future__ import annotations
@@ -187,6 +188,15 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the k nearest among the vectors that share a block and
+    a list with the query. Both sides have block, list, vec_id and vector."""
+    near = queries.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(_search(k), "query_id long, vec_id long, score double")
+    best = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest of `vectors` found for each of `queries`.
 
@@ -217,8 +227,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     placed = postings.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
     probes = asked.mapInArrow(_placed(graph.near_lists), fields).withColumn("list", F.explode("lists"))
     probes = probes.join(sizes, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    sides = (side.select(block, "list", "vec_id", "vector").groupBy("block") for side in (probes, placed))
-    near = next(sides).cogroup(next(sides)).applyInArrow(_search(k), "query_id long, vec_id long, score double")
-    best = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    found = written(_nearest(*(side.select(block, "list", "vec_id", "vector") for side in (probes, placed)), k), "neighbours")
+
+    full = found.groupBy("query_id").count().where(F.col("count") >= k)
+    short = written(asked.join(full, asked.vec_id == full.query_id, "left_anti"), "short-queries")
+    if not (left := short.count()):
+        return found
+    # Each part of these queries meets each part of the vectors in a task of its own.
+    query_parts, vector_parts = (-(-n // BLOCK_VECTORS) for n in (left, total))
+    q, v = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (query_parts, vector_parts))
+    every_q, every_v = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (query_parts, vector_parts))
+    pairs = short.select("*", q.alias("q"), every_v.alias("v")), stored.select("*", v.alias("v"), every_q.alias("q"))
+    pair = F.col("q") * vector_parts + F.col("v")
+    compared = _nearest(*(side.select(pair.alias("block"), F.lit(0).alias("list"), "vec_id", "vector") for side in pairs), k)
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(compared)

@@ -209,6 +209,19 @@ def test_nearest_vectors(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_far_vectors_have_all_neighbours(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3000, 8))
+    vectors[:12] = np.repeat(rng.standard_normal((4, 8)) * 1000, 3, axis=0) + rng.standard_normal((12, 8)) / 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table.where("vec_id < 12")).collect()
+    for query in range(12):
+        away = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        away[query] = np.inf
+        own = sorted((r.rank, r.vec_id) for r in got if r.query_id == query)
+        assert own == list(enumerate(np.argsort(away)[:10].tolist(), 1))
+
+
 def test_languages(spark, documents, empty):
     vowels = {"xx": "aeiou", "yy": "äëïöü"}
     rows = []
