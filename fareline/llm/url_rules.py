@@ -40,13 +40,41 @@ def address(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/$", ""), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with / after its steps . and .. are taken."""
+
+    def step(parts: Column, x: Column) -> Column:
+        parent = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
+        return F.when(x == ".", parts).when(x == "..", parent).otherwise(F.concat(parts, F.array(x)))
+
+    ended = F.regexp_replace(path, r"(/\.\.?)$", "$1/")
+    parts = F.split(F.substring(ended, 2, F.length(ended)), "/", -1)
+    return F.concat(F.lit("/"), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"))
+
+
+def completed(target: Column, url: Column) -> Column:
+    """The full address of a link target on the page `url`; null if it names no other page."""
+    place = F.substring_index(F.substring_index(target, "#", 1), "?", 1)
+    query = F.substring(target, F.length(place) + 1, F.length(target))
+    folder = F.concat(F.lit("/"), F.regexp_replace(path_of(url), "^/|[^/]*$", ""))
+    path = F.when(place == "", path_of(url)).when(F.startswith(place, F.lit("/")), _without_dots(place)).otherwise(_without_dots(F.concat(folder, place)))
+    scheme = F.substring_index(url, "://", 1)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | target.rlike("^(?:#|[A-Za-z][A-Za-z0-9+.-]*:)") | (host_of(url) == ""), None)
+        .when(F.startswith(target, F.lit("//")), F.concat(scheme, F.lit(":"), target))
+        .otherwise(F.concat(scheme, F.lit("://"), host_of(url), path, query))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
-    """(url, target) from the canonical links and refresh redirects in the pages' html."""
+    """(url, target) from the canonical links and refresh redirects in the pages' html, with
+    relative targets completed from the page's own url."""
     tag = r"(?i)<{}\b(?=[^>]*\b{}\s*=\s*[\"']?{}\b)[^>]*\b{}[\"']?([^\"'\s>]+)"
     canonical = F.regexp_extract("html", tag.format("link", "rel", "canonical", r"href\s*=\s*"), 1)
     redirect = F.regexp_extract("html", tag.format("meta", "http-equiv", "refresh", r"url\s*="), 1)
-    targets = F.filter(F.array(canonical, redirect), lambda x: F.contains(x, F.lit("://")))
-    return pages.select("url", F.explode(targets).alias("target"))
+    found = pages.select("url", F.explode(F.filter(F.array(canonical, redirect), lambda x: x != "")).alias("target"))
+    return found.select("url", completed(F.col("target"), F.col("url")).alias("target")).where("target is not null")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -169,6 +169,22 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0), rules, alias_links(pages.limit(0))).count() == 0
 
 
+def test_relative_aliases(spark):
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    page = "https://A.com/x/y/z?q=1#f"
+    wanted = {
+        "/en/1": "https://a.com/en/1", "//b.org/p": "https://b.org/p", "new?a=://": "https://a.com/x/y/new?a=://", "../up/./1": "https://a.com/x/up/1",
+        "../../../..": "https://a.com/", "?p=2": "https://a.com/x/y/z?p=2", "#top": None, "mailto:me": None, "http://c.net/k": "http://c.net/k",
+    }
+    for html in canonical, refresh:
+        pages = spark.createDataFrame([(page, html.format(x)) for x in wanted], "url string, html string")
+        assert sorted(r.target for r in alias_links(pages).collect()) == sorted(x for x in wanted.values() if x)
+    rows = [(1, "http://a.com/bad", None), (2, "http://a.com/copy/1", canonical.format("/bad")), (3, "http://a.com", refresh.format("copy/1")), (4, "none", canonical.format("/bad"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame([("a.com", "/bad", "block")], "host string, path string, verdict string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, rules, alias_links(pages)).collect()} == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_personal_data(spark, documents, empty):
     # All addresses and numbers are made up for the test.
     rows = [
