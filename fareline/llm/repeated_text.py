@@ -11,6 +11,9 @@ leaves the sort as soon as its group holds a single document:
 2. What remains are different runs with the same digit, such as those at the ends of a shared
    passage. They are grouped by that digit, together with their bytes. The other digits of the
    windows order them within the group; equal ones are exactly the repeated windows.
+3. A digit with very many different runs, such as a common line in ever new surroundings, would
+   make a group too large for one task. Its windows are spread by their own hash instead, and
+   only the smallest doc_id that a block of texts has for a window is sent.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +33,8 @@ from fareline.sources import written
 
 #: Bytes of a window's first digit. A longer one is rarer but changes more often.
 DIGIT_BYTES = 20
+#: Different runs with one digit that are compared as a group.
+GROUP_RUNS = 10_000
 
 
 def _least_in(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,8 +95,10 @@ def _all_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
 def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From runs ordered by digit, run and doc_id, those that a smaller doc_id has too, and the
-    first of each of several different runs with one digit, whose windows must be compared."""
-    held = [np.zeros(0, np.int64)] * 3
+    first of each of several different runs with one digit, whose windows must be compared.
+
+    Rows without a doc_id name, in place of a run, the digits with more than GROUP_RUNS runs."""
+    held, held_runs = [np.zeros(0, np.int64)] * 3, 0
     for batch in batches:
         known = batch.column("repeated").to_numpy(zero_copy_only=False)
         rows = [batch.column(c).to_numpy() for c in ("digit", "run", "doc_id")]
@@ -101,14 +110,24 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = digit[first][1:] == digit[first][:-1]
         told = repeated.copy()
         told[first] = (np.append(False, same) | np.append(same, False))[: len(first)]
+        groups = np.flatnonzero(np.append(True, ~same))[: len(first)]
+        runs = np.diff(np.append(groups, len(first)))
+        # The run held from the batch before is among those counted there.
+        runs[:1] += max(held_runs - 1, 0)
+        held_runs = int(runs[-1]) if len(runs) else 0
+        large = digit[first[groups]][runs > GROUP_RUNS]
         held = [x[first[-1:]] for x in (digit, run, doc_ids)]
-        columns = np.append(rows[2][known], doc_ids[told]), np.append(rows[1][known], run[told]), np.append(known[known], repeated[told])
+        none = np.zeros(len(large), np.int64)
+        owners = np.concatenate([rows[2][known], doc_ids[told], none])
+        named = np.arange(len(owners)) >= len(owners) - len(large)
+        columns = pa.array(owners, mask=named), np.concatenate([rows[1][known], run[told], large]), np.concatenate([known[known], repeated[told], none > 0])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["doc_id", "run", "repeated"])
 
 
-def _spans_and_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _spans_and_strings(batches: Iterator[pa.RecordBatch], length: int, large: Broadcast[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated runs, without bytes and each with a digit of its own, and the runs
-    whose windows must be compared, with their bytes."""
+    whose windows must be compared, with their bytes. Of runs with a digit in `large` come the
+    single windows, with their hash as digit and no byte."""
     for batch in batches:
         for row, data, bounds in text_blocks(batch.column("text")):
             digit, run, text, first, end = _runs(data, bounds, length)
@@ -119,28 +138,49 @@ def _spans_and_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
                 owner = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(lists.offsets.to_numpy()))
                 return np.flatnonzero(np.isin(keys, mix(lists.flatten().to_numpy().view(np.uint64)) + owner))
 
-            def rows(at: np.ndarray, ends: np.ndarray, digits: np.ndarray, strings: list) -> pa.RecordBatch:
-                owners = pa.array(text[at] + row)
+            def rows(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray, digits: np.ndarray, strings: list) -> pa.RecordBatch:
+                owners = pa.array(texts + row)
                 return pa.RecordBatch.from_arrays(
                     [
                         pa.array(digits.view(np.int64)), batch.column("doc_id").take(owners), batch.column("row_id").take(owners),
-                        pa.array(first[at] - bounds[text[at]]), pa.array(ends - bounds[text[at]]), pa.array(strings, pa.binary()),
+                        pa.array(starts - bounds[texts]), pa.array(ends - bounds[texts]), pa.array(strings, pa.binary()),
                     ],
                     ["digit", "doc_id", "row_id", "start", "end", "bytes"],
                 )
 
+            def spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+                """What repeated strings, in order, cover together."""
+                new = np.append(True, (texts[1:] != texts[:-1]) | (starts[1:] > ends[:-1]))[: len(texts)]
+                last = np.append(np.flatnonzero(new)[1:], len(texts))[: new.sum()] - 1
+                own = mix(mix(starts[new].astype(np.uint64)) + batch.column("row_id").take(pa.array(texts[new] + row)).to_numpy().view(np.uint64))
+                return rows(texts[new], starts[new], ends[last], own, [None] * len(last))
+
             at = listed("repeated")
-            new = np.append(True, (text[at][1:] != text[at][:-1]) | (first[at][1:] > end[at][:-1]))[: len(at)]
-            last = np.append(np.flatnonzero(new)[1:], len(at))[: new.sum()] - 1
-            yield rows(at[new], end[at][last], mix(keys[at[new]]), [None] * len(last))
+            yield spans(text[at], first[at], end[at])
             at = listed("unsure")
+            spread = np.isin(digit[at].view(np.int64), large.value)
+            at, wide = at[~spread], at[spread]
             raw = data.tobytes()
-            yield rows(at, end[at], digit[at], [raw[a:b] for a, b in zip(first[at].tolist(), end[at].tolist(), strict=True)])
+            yield rows(text[at], first[at], end[at], digit[at], [raw[a:b] for a, b in zip(first[at].tolist(), end[at].tolist(), strict=True)])
+            if len(wide):
+                counts = end[wide] - first[wide] - length + 1
+                texts = np.repeat(text[wide], counts)
+                starts = np.arange(len(texts)) + np.repeat(first[wide] - np.cumsum(counts) + counts, counts)
+                window = SubstringHash(data).of(starts, starts + length)
+                doc_ids = batch.column("doc_id").take(pa.array(texts + row)).to_numpy()
+                order = np.lexsort((doc_ids, window))
+                new = np.append(True, window[order][1:] != window[order][:-1])
+                repeated = np.zeros(len(order), bool)
+                repeated[order] = doc_ids[order] > _least_of_equal(new, doc_ids[order])
+                yield spans(texts[repeated], starts[repeated], starts[repeated] + length)
+                texts, starts, window = (x[~repeated] for x in (texts, starts, window))
+                yield rows(texts, starts, starts + length, window, [b""] * len(texts))
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """From runs ordered by digit and doc_id, the parts that a smaller doc_id has too."""
     open_digit, known, known_ids = None, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    last_window = [np.zeros(0, np.int64)] * 2
     for batch in batches:
         if not len(batch):
             continue
@@ -148,6 +188,15 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         done = batch.filter(pa.array(settled))
         yield pa.RecordBatch.from_arrays([done.column(c) for c in ("row_id", "start", "end")], ["row_id", "start", "end"])
         batch = batch.filter(pa.array(~settled))
+        single = pc.equal(pc.binary_length(batch.column("bytes")), 0)
+        windows, batch = batch.filter(single), batch.filter(pc.invert(single))
+        if len(windows):
+            # The last window of the batch before, with its smallest doc_id, comes first.
+            digit, doc_ids = (np.append(h, windows.column(c).to_numpy()) for h, c in zip(last_window, ("digit", "doc_id"), strict=True))
+            least = _least_of_equal(np.append(True, digit[1:] != digit[:-1]), doc_ids)
+            done = windows.filter(pa.array((doc_ids > least)[-len(windows) :]))
+            last_window = [digit[-1:], least[-1:]]
+            yield pa.RecordBatch.from_arrays([done.column(c) for c in ("row_id", "start", "end")], ["row_id", "start", "end"])
         if not len(batch):
             continue
         digit, doc_ids, start = (batch.column(c).to_numpy() for c in ("digit", "doc_id", "start"))
@@ -215,9 +264,12 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     judged = runs.repartition("digit").sortWithinPartitions("digit", "run", "doc_id").mapInArrow(_judge_runs, "doc_id long, run long, repeated boolean")
     lists = {"repeated": F.col("repeated"), "unsure": ~F.col("repeated")}
     told = judged.groupBy("doc_id").agg(*(F.collect_set(F.when(which, F.col("run"))).alias(name) for name, which in lists.items()))
-    marked = long_texts.join(written(told, "judged-runs"), "doc_id").select("doc_id", "row_id", "text", *lists)
+    told = written(told, "judged-runs")
+    large = np.array([digit for row in told.where("doc_id is null").collect() for digit in row.unsure], np.int64)
+    large = documents.sparkSession.sparkContext.broadcast(large)
+    marked = long_texts.join(told, "doc_id").select("doc_id", "row_id", "text", *lists)
     strings = marked.mapInArrow(
-        partial(_spans_and_strings, length=length), "digit long, doc_id long, row_id long, start long, end long, bytes binary"
+        partial(_spans_and_strings, length=length, large=large), "digit long, doc_id long, row_id long, start long, end long, bytes binary"
     )
     grouped = strings.repartition("digit").sortWithinPartitions("digit", "doc_id")
     repeats = grouped.mapInArrow(partial(_repeats, length=length), "row_id long, start long, end long")

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from fareline.llm import repeated_text
 from fareline.llm.chunk_ids import library_encoder, tokenizer_path
 from fareline.llm.components import connected_components
 from fareline.llm.decontamination import find_benchmark_items
@@ -272,3 +274,31 @@ def test_repeated_text(texts, documents, empty):
     got = [(str(r.doc_id), r.n_bytes, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeats(documents, length).collect()]
     assert sorted(got) == sorted(want)
     assert remove_repeats(empty, length).count() == 0
+
+
+def test_common_line_is_spread(spark, monkeypatch):
+    compare, most = repeated_text._repeats, repeated_text.GROUP_RUNS
+
+    def watched(batches, length):
+        def counted():
+            sizes = Counter()
+            for batch in batches:
+                sizes.update(d for d, x in zip(batch["digit"].to_pylist(), batch["bytes"].to_pylist(), strict=True) if x)
+                assert max(sizes.values(), default=0) <= most
+                yield batch
+
+        return compare(counted(), length)
+
+    monkeypatch.setattr(repeated_text, "_repeats", watched)
+    line, some = "a line that very many of the texts have", random.Random(6)
+    rows = [(i, "".join(some.choices("abcdefgh", k=30)) + line + "".join(some.choices("xyz", k=12 if i % 2 else 30))) for i in range(most + 2000)]
+    first, want = {}, {}
+    for i, text in rows:
+        gone = set()
+        for s in range(len(text) - 49):
+            if first.setdefault(text[s : s + 50], i) < i:
+                gone.update(range(s, s + 50))
+        want[i] = len(gone)
+    assert 100 < sum(n > 0 for n in want.values())
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == want
