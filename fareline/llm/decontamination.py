@@ -3,7 +3,8 @@
 Latent semantic retrieval proposes the places. Passages are weighted word counts, and a
 randomised singular value decomposition, summed over the whole corpus in one distributed
 pass, gives the directions in which they differ most. Items and passages are compared there
-by cosine, so a passage may lack some of an item's words and still be found. At each place
+by cosine, so a passage may lack some of an item's words and still be found. Each item meets
+passages of about its own length, in which its words are not lost among others. At each place
 the longest common subsequence of words then decides, for looser matches together with the
 item's answer.
 """
@@ -22,8 +23,8 @@ from fareline.llm.blocks import SubstringHash, text_blocks, words
 #: Words are counted under so many hashed features, and compared in so many directions.
 FEATURES, DIRECTIONS = 1 << 12, 128
 #: The directions come from passages of so many words, whose counts fill a matrix of so many
-#: rows at a time. Places are searched at every sixteenth word, in passages of two and four steps.
-FIT_WORDS, ROWS, STEP_WORDS = 64, 512, 16
+#: rows at a time.
+FIT_WORDS, ROWS = 64, 512
 #: Least cosine of a place that is looked at closely.
 LEAST_COSINE = 0.4
 #: Least share of an item's words, in order, for a match, and for one that also has the answer.
@@ -113,14 +114,30 @@ def fit_directions(documents: DataFrame) -> np.ndarray:
     return (directions / np.maximum(size, 1e-6 * size[0] + 1e-30) * rarity[:, None]).astype(np.float32)
 
 
-def _placed(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """The latent place of each step: the sum of its words' weights."""
+def _passages(hashes: np.ndarray, before: np.ndarray, directions: np.ndarray, sizes: list[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of `sizes`, ascending powers of two: where passages of so many words start, a
+    quarter of their length apart, their text, and their latent place, the sum of the words' weights."""
     padded = np.vstack([directions, np.zeros((1, DIRECTIONS), np.float32)])
     feature = np.append(_feature(hashes), FEATURES)
+    step = max(1, sizes[0] // 4)
+    starts, text = _steps(before, step)
     total = np.zeros((len(starts), DIRECTIONS), np.float32)
-    for i in range(STEP_WORDS):
-        total += padded[feature[np.where(starts + i < ends, starts + i, len(hashes))]]
-    return total
+    for i in range(step):
+        total += padded[feature[np.where(starts + i < before[text + 1], starts + i, len(hashes))]]
+    for size in sizes:
+        while step < size // 4:
+            # Two neighbouring steps of a text make one of twice the length.
+            place = np.arange(len(text)) - np.searchsorted(text, text)
+            first = np.flatnonzero(place % 2 == 0)
+            paired = np.append(text[1:] == text[:-1], False)[first]
+            longer = total[first]
+            longer[paired] += total[first[paired] + 1]
+            starts, text, total, step = starts[first], text[first], longer, 2 * step
+        passage = total.copy()
+        for i in range(1, size // step):
+            after = np.flatnonzero(text[i:] == text[:-i])
+            passage[after] += total[after + i]
+        yield starts, text, passage
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -148,30 +165,29 @@ def _search(batches: Iterator[pa.RecordBatch], directions: np.ndarray, items: li
         for i, word in enumerate(item.tolist()):
             masks[-1][word] = masks[-1].get(word, 0) | 1 << i
     sought = _unit(np.array([directions[_feature(w)].sum(0) for w in item_words]))
+    # The power of two nearest to each item's length.
+    item_sizes = np.array([1 << round(np.log2(len(w))) for w in item_words])
+    sizes = sorted(set(item_sizes.tolist()))
     for batch in batches:
         found: dict[tuple[int, int], tuple[float, float]] = {}
         for row, hashes, before in _word_hashes(batch.column("text")):
             if not len(hashes):
                 continue
-            starts, text = _steps(before, STEP_WORDS)
-            two = _placed(hashes, starts, before[text + 1], directions)
-            after = np.flatnonzero(text[1:] == text[:-1])
-            two[after] += two[after + 1]
-            four = two.copy()
-            after = np.flatnonzero(text[2:] == text[:-2])
-            four[after] += two[after + 2]
-            cosine = np.maximum(_unit(two) @ sought.T, _unit(four) @ sought.T)
-            for step, item in zip(*(x.tolist() for x in np.nonzero(cosine >= LEAST_COSINE)), strict=True):
-                key, length = (row + int(text[step]), item), len(item_words[item])
-                if found.get(key, (0,))[0] == 1:
-                    continue
-                first, last = before[text[step]], before[text[step] + 1]
-                # The item may begin before the passage or end after it.
-                near = hashes[max(first, starts[step] - length) : min(last, starts[step] + 4 * STEP_WORDS + length)]
-                share = _best_share(masks[item], length, near)
-                answered = len(answers[item]) > 0 and np.isin(answers[item], near).all()
-                if share >= (LEAST_COMMON_WITH_ANSWER if answered else LEAST_COMMON):
-                    found[key] = max(found.get(key, (0.0, 0.0)), (share, float(cosine[step, item])))
+            for size, (starts, text, passages) in zip(sizes, _passages(hashes, before, directions, sizes), strict=True):
+                alike = np.flatnonzero(item_sizes == size)
+                cosine = _unit(passages) @ sought[alike].T
+                for step, column in zip(*(x.tolist() for x in np.nonzero(cosine >= LEAST_COSINE)), strict=True):
+                    item = int(alike[column])
+                    key, length = (row + int(text[step]), item), len(item_words[item])
+                    if found.get(key, (0,))[0] == 1:
+                        continue
+                    first, last = before[text[step]], before[text[step] + 1]
+                    # The item may begin before the passage or end after it.
+                    near = hashes[max(first, starts[step] - length) : min(last, starts[step] + size + length)]
+                    share = _best_share(masks[item], length, near)
+                    answered = len(answers[item]) > 0 and np.isin(answers[item], near).all()
+                    if share >= (LEAST_COMMON_WITH_ANSWER if answered else LEAST_COMMON):
+                        found[key] = max(found.get(key, (0.0, 0.0)), (share, float(cosine[step, column])))
         rows = pa.array([r for r, _ in found], pa.int64())
         yield pa.RecordBatch.from_arrays(
             [batch.column("row_id").take(rows), pa.array([i for _, i in found], pa.int32()), *(pa.array([x[k] for x in found.values()], pa.float64()) for k in (0, 1))],

@@ -89,6 +89,17 @@ def test_benchmark_items(spark, documents, empty):
     assert find_benchmark_items(documents, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    some = random.Random(8)
+    items = [" ".join(some.sample(WORDS, n)) for n in (5, 8, 16) for _ in range(30)]
+    # Of the items with 16 words, every fourth word is missing.
+    copies = [" ".join(w for i, w in enumerate(x.split(" ")) if k < 60 or i % 4) for k, x in enumerate(items)]
+    rows = [(k, " ".join(some.choices(WORDS, k=70 + k)) + " " + x + " " + " ".join(some.choices(WORDS, k=90))) for k, x in enumerate(copies)]
+    found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    missed = set(range(90)) - {r.doc_id for r in found.collect() if r.doc_id == r.item_id}
+    assert not missed
+
+
 def test_packing(texts, documents, empty):
     path = tokenizer_path("byte_bpe_50k.json")
     want = sorted([*ids, 0] for ids in library_encoder(path)([x or "" for _, x in texts]))
