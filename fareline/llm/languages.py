@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A language is learnt from the start of at most so many texts, up to so many bytes of them.
-SAMPLE_TEXTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES = 400, 300, 100_000
+#: A language is learnt from at most so many texts, so many characters of each, and up to so
+#: many bytes in all. The characters come from so many places, since texts may open alike.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS, DICTIONARY_BYTES, PLACES = 400, 300, 100_000, 5
 #: A text is compressed in pieces, so that the dictionary and not the text's own beginning
 #: stays the main source of matches.
 PIECE_BYTES = 4_000
@@ -28,6 +29,13 @@ def _letters(text: Column) -> Column:
     return F.regexp_replace(F.lower(text.cast("string")), r"[^\p{L}]+", " ")
 
 
+def _spread_sample(text: Column) -> Column:
+    """SAMPLE_CHARACTERS of a text, from the middle of each of PLACES equal parts; a shorter text as it is."""
+    size = SAMPLE_CHARACTERS // PLACES
+    pieces = [F.substring(text, F.floor(F.length(text) * (2 * i + 1) / (2 * PLACES) - size / 2).cast("int") + 1, F.lit(size)) for i in range(PLACES)]
+    return F.when(F.length(text) <= SAMPLE_CHARACTERS, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per value of lang, from a bounded sample of `labelled` (doc_id, text, lang).
 
@@ -38,7 +46,7 @@ def learn_languages(labelled: DataFrame) -> dict[str, bytes]:
     rows = labelled.where("lang is not null and length(text) > 0")
     chosen = rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_TEXTS)
     sample = rows.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi").select(
-        "lang", _letters(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"), F.xxhash64("doc_id").alias("at")
+        "lang", _letters(_spread_sample(F.col("text").cast("string"))).alias("text"), F.xxhash64("doc_id").alias("at")
     )
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect()):

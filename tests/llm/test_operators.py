@@ -267,6 +267,18 @@ def test_languages(spark, documents, empty):
     assert identify_languages(empty, learn_languages(table.limit(0))).count() == 0
 
 
+def test_languages_behind_a_common_header(spark):
+    some, header, rows = random.Random(9), prose(100), []
+    for lang, letters in {"xx": "aeiou", "yy": "äëïöü"}.items():
+        words = ["".join(some.choice("bcdfgklm") + some.choice(letters) for _ in range(some.randint(1, 3))) for _ in range(120)]
+        rows += [(len(rows) + i, header * (i < 60) + " " + " ".join(some.choices(words, k=400 if i < 60 else 60)), lang) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages = learn_languages(table.where(f"text like '{header[:20]}%'"))
+    plain = {i: lang for i, text, lang in rows if not text.startswith(header)}
+    found = [r for r in identify_languages(table, languages).collect() if r.doc_id in plain]
+    assert len(found) == 40 and all(r.accepted and r.lang_pred == plain[r.doc_id] for r in found)
+
+
 def test_repeated_text(texts, documents, empty):
     length, first = 50, {}
     raw = [(i, (x or "").encode()) for i, x in texts]
