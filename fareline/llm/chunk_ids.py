@@ -41,10 +41,10 @@ class ChunkIds:
     those of the whole text for every tokenizer that does not join text across white space.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], end_id: int, fold: bool = False):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], end_id: int, fold: bool = False, cut: Callable = chunks):
         """`fold` says that the encoder ignores white space and the case of letters, so that
-        pieces that differ in these alone are one."""
-        self._encode, self._fold = encode, fold
+        pieces that differ in these alone are one. `cut` finds the pieces of a block."""
+        self._encode, self._fold, self._cut = encode, fold, cut
         self._end = np.array([end_id], np.uint32)
         self._forget()
 
@@ -55,7 +55,7 @@ class ChunkIds:
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts, each followed by the end id, and the texts' bounds in them."""
-        starts, ends, before = chunks(data, bounds)
+        starts, ends, before = self._cut(data, bounds)
         if self._fold:
             data = LOWER[data]
             for _ in range(2):  # A longer run of white space keeps its rest.

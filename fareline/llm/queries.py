@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.llm.centroids import cluster_vectors
 from fareline.llm.chunk_ids import tokenizer_path
 from fareline.llm.decontamination import find_benchmark_items
 from fareline.llm.languages import identify_languages, learn_languages
@@ -12,6 +13,7 @@ from fareline.llm.near_duplicates import near_duplicates
 from fareline.llm.packing import pack_documents
 from fareline.llm.personal_data import BASE_KINDS, find_personal_data
 from fareline.llm.repeated_text import remove_repeats
+from fareline.llm.sentence_pieces import encode_pieces
 from fareline.llm.token_counts import count_tokens
 from fareline.llm.token_files import read_token_files, write_token_files
 from fareline.llm.url_rules import alias_links, judge_urls
@@ -104,3 +106,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     tables = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))
     return find_benchmark_items(*tables)
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sentence pieces each document has, with checksums of the ids and of what they decode to."""
+    encoded = encode_pieces(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_path("piece_bpe_32k.model"), decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector, with the spread of that cluster and of all."""
+    members, centroids = cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), k=16, rounds=3)
+    # There are as many centroids as clusters: a handful.
+    total = centroids.agg(F.sum("inertia")).first()[0]
+    found = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(found), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
