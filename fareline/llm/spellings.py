@@ -2,10 +2,10 @@
 
 Two words are near if one inserted, deleted or replaced letter turns one into the other. Such
 an edit touches at most one of two pairs of letters that do not overlap. So each word picks two
-disjoint pivots among its three rarest pairs. The edit spares the first pivot and all before it,
-or the second and all after it. Of two near words, the one whose rarest pairs are the rarer finds
-a spared pivot among the rarest pairs of the other, at the same distance from that end. The
-untouched part and the length, one letter more or less at most, form the key on which words meet.
+disjoint pivots among its three rarest pairs. Of two near words, the one whose rarest pairs are
+the rarer finds a spared pivot among the rarest pairs of the other, at the same distance from
+one end. The pivots also part a word in three, and the edit lies in one part only. So words meet
+on a key of their length, the text up to a spared pivot, and what else the edit must have spared.
 """
 
 from __future__ import annotations
@@ -61,26 +61,55 @@ def pivots(pairs: list[tuple[int, str, int]]) -> tuple[int, int]:
     return two[1:]
 
 
-def _key(side: str, part: str, length: int) -> int:
-    return xxhash.xxh3_64_intdigest(f"{side}{length}:{part}") - (1 << 63)
+def _key(length: int, before: str, after: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{length}:{before}-{after}") - (1 << 63)
+
+
+def _power(n: int) -> int:
+    """The largest power of two up to n; 0 for 0."""
+    return 1 << n.bit_length() >> 1
+
+
+def asked_keys(word: str, first: int, second: int) -> set[int]:
+    """Keys under which a near word can be found, by the part of the word that the edit lies in."""
+    same = (
+        ("", word[second - _power(second - first - 2) :]),  # up to the end of the first pivot
+        (word[: first + 2], word[len(word) - _power(len(word) - second - 2) :]),  # up to the end of the second
+        (word[: second + 2], ""),  # behind both
+    )
+    return {_key(length, *parts) for parts in same for length in range(len(word) - 1, len(word) + 2)}
+
+
+def given_keys(word: str, places: list[int]) -> set[int]:
+    """Keys of a word under which near words may ask for it, by the places of its rarest pairs.
+
+    The asking word has its pivots elsewhere, so it rounds the lengths that depend on them down
+    to a power of two, and this word gives keys for all of these.
+    """
+    keys = set()
+    for at in places:
+        sizes = [0, *(1 << i for i in range(len(word).bit_length()))]
+        keys |= {_key(len(word), "", word[at - size :]) for size in sizes if size <= at}
+        keys |= {_key(len(word), word[: at + 2], word[len(word) - size :]) for size in sizes if size <= len(word) - at - 2}
+    return keys
 
 
 def _keys(batches: Iterator[pa.RecordBatch], counts: dict[str, int]) -> Iterator[pa.RecordBatch]:
-    """For each word, the keys of its pivots under all lengths of a near word, and those of its
-    rarest pairs under its own length."""
+    """The keys that each word asks for and gives, with the rank of its third rarest pair."""
+    rank = {pair: i for i, pair in enumerate(sorted(counts, key=lambda pair: (counts[pair], pair)))}
     for batch in batches:
-        row, key, pivot = [], [], []
+        row, key, asks, third = [], [], [], []
         for i, word in enumerate(batch.column("word").to_pylist()):
             pairs = rarest_pairs(word, counts)
-            first, second = pivots(pairs[:3])
-            lengths = range(len(word) - 1, len(word) + 2)
-            asked = {_key(*side, n) for side in (("<", word[: first + 2]), (">", word[second:])) for n in lengths}
-            given = {_key(*side, len(word)) for _, _, at in pairs for side in (("<", word[: at + 2]), (">", word[at:]))}
-            row += [i] * (len(asked) + len(given))
+            asked, given = asked_keys(word, *pivots(pairs[:3])), given_keys(word, [at for _, _, at in pairs])
+            n = len(asked) + len(given)
+            row += [i] * n
             key += [*asked, *given]
-            pivot += [True] * len(asked) + [False] * len(given)
+            asks += [True] * len(asked) + [False] * len(given)
+            third += [rank[pairs[2][1]]] * n
         words = batch.select(["word", "n"]).take(pa.array(row, pa.int64()))
-        yield pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(pivot, pa.bool_()), *words.columns], ["key", "pivot", "word", "n"])
+        columns = [pa.array(key, pa.int64()), pa.array(asks, pa.bool_()), pa.array(third, pa.int32()), *words.columns]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "asks", "third", "word", "n"])
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +125,11 @@ def near_words(words: DataFrame) -> DataFrame:
     separates, in both orders. Words need four letters at least."""
     # One row for each two letters that follow each other: 90 * 90 at most.
     pairs = words.select("word").mapInArrow(_pair_counts, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    keys = words.mapInArrow(partial(_keys, counts=dict(map(tuple, pairs.collect()))), "key long, pivot boolean, word string, n long")
+    keys = words.mapInArrow(partial(_keys, counts=dict(map(tuple, pairs.collect()))), "key long, asks boolean, third int, word string, n long")
     keys = written(keys, "word-keys")
-    asked = keys.where("pivot").select("key", "word", "n")
-    given = keys.where("not pivot").select(F.col("key").alias("other_key"), F.col("word").alias("other"), F.col("n").alias("other_n"))
-    near = asked.join(given, (F.col("key") == F.col("other_key")) & (F.levenshtein("word", "other", 1) == 1))
+    asked = keys.where("asks").select("key", "third", "word", "n")
+    given = keys.where("not asks").toDF(*(f"other_{c}" for c in keys.columns)).withColumnRenamed("other_word", "other")
+    near = asked.join(given, (F.col("key") == F.col("other_key")) & (F.col("third") <= F.col("other_third")) & (F.levenshtein("word", "other", 1) == 1))
     near = near.select("word", "n", "other", "other_n")
     return near.union(near.select("other", "other_n", "word", "n")).distinct()
 
