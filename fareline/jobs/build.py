@@ -7,10 +7,13 @@ session's checkpoint folder and returns what it published.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
+from fareline.plans import history, revisions
 from fareline.plans import warehouse as wh
 from fareline.plans.marts import MART_VIEWS
 from fareline.plans.quality import fact_gate_report
@@ -191,6 +194,59 @@ def backfill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("fact_trip", FACT_SCHEMA)
 
 
+def publish_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the four dimensions, publish them together if every declared
+    constraint holds, and report all constraints."""
+    return wh.publish_dimensions(spark, _store(spark, "publish_dimensions"), inputs.zone_lookup(spark, tables_dir))
+
+
+def _built(spark: SparkSession, tables_dir: str, purpose: str, only: set[str] | None = None) -> TableStore:
+    """A store with the dimensions and the trip tables (or ``only`` some) as built, not gated."""
+    store = _store(spark, purpose)
+    staged, dims = wh.stage_dimensions(spark, store, inputs.zone_lookup(spark, tables_dir))
+    trips = land_raw(inputs.trip_records(spark, tables_dir), refuse_blank=True)
+    store.publish(staged + list(wh.stage_month_tables(store, trips, dims, only=only).values()))
+    return store
+
+
+def publish_zone_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the corrected zone lookup as the zone dimension and list the
+    silver trips whose pickup or dropoff zone it no longer has."""
+    store = _built(spark, tables_dir, "publish_zone_revision", only={"silver_trips"})
+    return revisions.publish_zone_revision(spark, store, inputs.zone_lookup_corrected(spark, tables_dir))
+
+
+def release_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the corrected zone lookup, then move the quarantined trips that it
+    resolves into silver and the fact; returns what became of every quarantined row."""
+    store = _built(spark, tables_dir, "release_quarantine")
+    revisions.publish_zone_revision(spark, store, inputs.zone_lookup_corrected(spark, tables_dir), register=False)
+    return revisions.release_quarantine(spark, store)
+
+
+def gate_report_history(spark: SparkSession, tables_dir: str, month: str = RELOAD_MONTH) -> DataFrame:
+    """Load the history month by month, then the re-issued month, and report the
+    gates after every publish and since when each has been failing."""
+    store = _store(spark, "gate_report_history")
+    wh.build_dimensions_only(spark, store, inputs.zone_lookup(spark, tables_dir))
+    trips = inputs.trip_records(spark, tables_dir)
+    for loaded, files in wh.month_files(trips).items():
+        history.load_month_recorded(spark, store, loaded, trips.filter(F.col("source_file").isin(files)))
+    history.load_month_recorded(spark, store, month, inputs.trip_reissue(spark, tables_dir))
+    return history.gate_history(store)
+
+
+def restore_marts(spark: SparkSession, tables_dir: str, month: str = RELOAD_MONTH) -> DataFrame:
+    """Rebuild, reload a month, then open the published tables in a new session
+    and report what the restored mart views return there."""
+    store = _rebuilt(spark, tables_dir, "restore_marts")
+    wh.reload_month(spark, store, month, inputs.trip_reissue(spark, tables_dir), register=False)
+    session = spark.newSession()
+    views = wh.register_published_marts(session, TableStore(session, store.root))
+    counts = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("trips")]
+    return reduce(DataFrame.unionByName, [session.table(v).agg(*counts).select(F.lit(v).alias("view_name"), "rows", "trips") for v in views])
+
+
 __all__ = [
     "backfill_months",
     "build_fact_trip",
@@ -199,11 +255,16 @@ __all__ = [
     "build_zone_dimension",
     "dedup_trips",
     "full_rebuild",
+    "gate_report_history",
     "land_raw_trips",
+    "publish_dimensions",
+    "publish_zone_revision",
     "register_marts",
+    "release_quarantine",
     "reload_month",
     "reload_restart_after_failure",
     "reload_vs_rebuild_diff",
+    "restore_marts",
     "run_quality_gates",
     "scan_drifting_files",
     "upsert_silver_by_trip_key",

@@ -38,6 +38,10 @@ def zone_lookup_revised(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "zone_lookup_revised")
 
 
+def zone_lookup_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "zone_lookup_corrected")
+
+
 @dataclass
 class Layers:
     """Lazy plans of every trip layer over one set of landed tables."""

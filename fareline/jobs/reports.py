@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.plans import audits, lookups, reports
+from fareline.plans import audits, lookups, reports, restatement
 from fareline.plans.marts import daily_metrics
-from fareline.plans.trips import cleaned_keyed
+from fareline.plans.trips import cleaned_keyed, fact_trip, for_month, silver_trips
+from fareline.plans.warehouse import month_only
 from fareline.sources import written
 from fareline.sources.landing import land_raw
 
@@ -16,11 +17,6 @@ from fareline.sources.landing import land_raw
 # history (the month after the last landed month).
 FRESHNESS_AS_OF = "2024-07"
 
-_CLEAN = (
-    "fare_amount > 0 AND trip_distance BETWEEN 0 AND 100 AND dropoff_datetime > pickup_datetime "
-    "AND date_diff('minute', pickup_datetime, dropoff_datetime) BETWEEN 0 AND 300"
-)
-
 
 def rejection_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file month and cleaning rule, landed rows rejected by that rule."""
@@ -197,8 +193,6 @@ def orphans_after_zone_revision(spark: SparkSession, tables_dir: str) -> DataFra
 def reissue_changes(spark: SparkSession, tables_dir: str, month: str = "2024-04") -> DataFrame:
     """Trips a re-issued month file would withdraw, add or change, by trip key,
     comparing the month-scoped silver of the landed month with the re-issue."""
-    from fareline.plans.trips import for_month, silver_trips
-
     dims = inputs.dimensions(spark, tables_dir)
     current = for_month(land_raw(inputs.trip_records(spark, tables_dir), refuse_blank=True), month)
     reissued = for_month(land_raw(inputs.trip_reissue(spark, tables_dir), refuse_blank=True), month)
@@ -214,4 +208,23 @@ def service_zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.service_zone_share(ly.fact, ly.dims)
 
 
+def trip_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median speed per pickup zone and hour."""
+    return reports.trip_speed_profile(inputs.layers(spark, tables_dir).fact)
+
+
+def zone_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue of every zone on every calendar day, days without trips included."""
+    ly = inputs.layers(spark, tables_dir)
+    return reports.zone_daily_series(ly.fact, ly.dims)
+
+
+def daily_metrics_restatement(spark: SparkSession, tables_dir: str, month: str = "2024-04") -> DataFrame:
+    """The daily figures that reloading ``month`` from its re-issued file would change."""
+    ly = inputs.layers(spark, tables_dir)
+    reissued = silver_trips(month_only(inputs.trip_reissue(spark, tables_dir), month), ly.dims, dedup_scope=["source_month"])
+    published = written(restatement.daily_parts(ly.fact), "daily-parts")
+    return restatement.daily_restatement(published, restatement.daily_parts(fact_trip(reissued)), month)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,6 +157,25 @@ def key_constraint_report(df: DataFrame, key: str, not_null: list[str], names: d
     )
 
 
+def constraint_report(tables: dict[str, DataFrame], constraints: dict[str, tuple[str, list[str]]]) -> DataFrame:
+    """``(table_name, column_name, rule, rows, violations)`` of all declared constraints.
+
+    ``constraints`` gives each table's key and its further columns that may not
+    be null.  ``unique`` counts distinct key values on more than one row,
+    ``not_null`` rows with a NULL.  Each table is read once, grouped by its key.
+    """
+    reports = []
+    for table, (key, not_null) in constraints.items():
+        nulls = [F.count(F.when(F.col(c).isNull(), 1)).alias(f"null_{i}") for i, c in enumerate([key, *not_null])]
+        per_key = tables[table].groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"), *nulls)
+        repeated = F.count(F.when(F.col("key").isNotNull() & (F.col("n") > 1), 1)).alias("repeated")
+        counts = per_key.agg(repeated, *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_key.columns[1:]])
+        rules = [(key, "unique", "repeated")] + [(c, "not_null", f"null_{i}") for i, c in enumerate([key, *not_null])]
+        stack = ", ".join(f"'{table}', '{column}', '{rule}', n, {count}" for column, rule, count in rules)
+        reports.append(counts.selectExpr(f"stack({len(rules)}, {stack}) as (table_name, column_name, rule, rows, violations)"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _one(gate: str, violations: DataFrame, passed=None) -> DataFrame:
     """A one-row report from a one-row ``violations`` count."""
     ok = (F.col("violations") == 0) if passed is None else passed
@@ -211,11 +230,3 @@ def enforce(report: DataFrame, name_col: str = "gate") -> list[tuple[str, int, b
         if not passed:
             raise GateFailure(gate, violations)
     return rows
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-
-
-def union_reports(reports: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), reports)

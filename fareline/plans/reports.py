@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions import percent, round_half_away, sum_where
 from fareline.operators import bounded_broadcast, enrich, enrich_roles, share_within, suppress_small
+from fareline.operators.medians import exact_medians
 from fareline.plans.dimensions import SENTINEL_BOROUGHS, Dimensions
 from fareline.plans.marts import _tip_sums, daily_metrics, tip_eligible
 
@@ -311,3 +312,32 @@ def service_zone_share(fact: DataFrame, dims: Dimensions) -> DataFrame:
     g = named.groupBy("source_month", "service_zone").agg(F.sum("n").cast("bigint").alias("trips"), F.sum("rev").alias("rev"))
     g = g.select("source_month", "service_zone", "trips", round_half_away("rev", 2).alias("revenue"))
     return share_within(g, "trips", ["source_month"], "share_pct", 2)
+
+
+def trip_speed_profile(fact: DataFrame) -> DataFrame:
+    """Per pickup zone and hour: trips, trips with a speed, and their exact median speed in miles per hour.
+
+    Trips that covered no distance or took no minute have no speed.
+    """
+    moving = (F.col("trip_distance") > 0) & (F.col("trip_minutes") > 0)
+    speeds = fact.select("pickup_zone_key", "pickup_hour", F.when(moving, 60 * F.col("trip_distance") / F.col("trip_minutes")).alias("mph"))
+    medians = exact_medians(speeds, ["pickup_zone_key", "pickup_hour"], "mph", "median_mph")
+    return medians.withColumnsRenamed({"rows": "trips", "valued": "speed_trips"})
+
+
+def zone_daily_series(fact: DataFrame, dims: Dimensions) -> DataFrame:
+    """One row per zone and calendar day, with or without trips: the calendar's columns, trips and revenue (2 dp).
+
+    The days are written out per zone from the calendar's first and last, so
+    the grid has as many rows as zones times days, whatever the trips.
+    """
+    first, last = dims.date.agg(F.min("date_key"), F.max("date_key")).first()
+    days = dims.zone.select("location_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date_key"))
+    grid = days.join(bounded_broadcast(dims.date, known_rows=dims.date_rows), "date_key")
+    per_day = fact.groupBy(F.col("pickup_zone_key").alias("location_id"), F.col("pickup_date_key").alias("date_key")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    revenue = round_half_away(F.coalesce("revenue", F.lit(0.0)), 2).alias("revenue")
+    return grid.join(per_day, ["location_id", "date_key"], "left").select(
+        F.col("location_id").cast("int").alias("location_id"), *dims.date.columns, F.coalesce("trips", F.lit(0)).alias("trips"), revenue
+    )

@@ -22,7 +22,6 @@ from fareline.plans.dimensions import (
     CALENDAR_END,
     CALENDAR_START,
     Dimensions,
-    calendar_days,
     date_spine,
     dim_date,
     dim_payment_type,
@@ -30,9 +29,10 @@ from fareline.plans.dimensions import (
     dim_zone,
 )
 from fareline.plans.marts import register_marts
-from fareline.plans.quality import GateFailure, enforce, fact_gate_report, key_constraint_report
+from fareline.plans.quality import GateFailure, constraint_report, enforce, fact_gate_report
 from fareline.plans.trips import DEFAULT_RULES, CleaningRules, fact_trip, quarantine_trips, silver_trips
 from fareline.schemas import (
+    CONSTRAINT_REPORT_SCHEMA,
     DIM_DATE_SCHEMA,
     DIM_PAYMENT_TYPE_SCHEMA,
     DIM_VENDOR_SCHEMA,
@@ -43,6 +43,7 @@ from fareline.schemas import (
     SILVER_SCHEMA,
 )
 from fareline.sources.landing import land_raw, month_of
+from fareline.sources.literal import literal_frame
 from fareline.sources.tables import Staged, TableStore
 
 TABLES = {
@@ -105,15 +106,11 @@ def validate_month(month: str) -> str:
     return month
 
 
-def zone_constraint_report(zone: DataFrame) -> DataFrame:
-    """Primary key and NOT NULL borough of the zone dimension."""
-    return key_constraint_report(zone, "location_id", ["borough"])
-
-
-#: Key and further columns that may not be null, of the dimensions built from seeds and the calendar.
-SMALL_DIMENSION_KEYS = {
-    "dim_date": ("date_key", ["day_name"]),
-    "dim_payment_type": ("payment_type_key", ["payment_type_name"]),
+#: Key and further columns that may not be null, of each dimension.
+DIMENSION_CONSTRAINTS = {
+    "dim_zone": ("location_id", ["borough"]),
+    "dim_date": ("date_key", []),
+    "dim_payment_type": ("payment_type_key", ["payment_type_name", "is_metered", "records_tip"]),
     "dim_vendor": ("vendor_key", ["vendor_name"]),
 }
 
@@ -135,6 +132,37 @@ def published_dimensions(store: TableStore, entries=None) -> Dimensions:
     )
 
 
+def _stage_checked(
+    spark: SparkSession, store: TableStore, lookup: DataFrame, start: date, end: date
+) -> tuple[list[tuple], list[Staged]]:
+    """The constraint report of the four dimensions, and the dimensions staged if all hold."""
+    builds = {
+        "dim_zone": dim_zone(lookup).coalesce(1),
+        "dim_date": dim_date(date_spine(spark, start, end)),
+        "dim_payment_type": dim_payment_type(spark),
+        "dim_vendor": dim_vendor(spark),
+    }
+    report = [tuple(r) for r in constraint_report(builds, DIMENSION_CONSTRAINTS).collect()]
+    if any(violations for *_, violations in report):
+        return report, []
+    # Four independent small writes: submit them as concurrent Spark jobs.
+    return report, _concurrently([lambda t=t, df=df: store.stage(t, df, by_month=False) for t, df in builds.items()])
+
+
+def publish_dimensions(
+    spark: SparkSession, store: TableStore, lookup: DataFrame, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
+    """Build the four dimensions and replace the published ones if every declared constraint holds.
+
+    Returns the report (see :func:`~fareline.plans.quality.constraint_report`)
+    either way; with any violation, none of the four is replaced.
+    """
+    report, staged = _stage_checked(spark, store, lookup, start, end)
+    if staged:
+        store.publish(staged)
+    return literal_frame(spark, report, CONSTRAINT_REPORT_SCHEMA)
+
+
 def stage_dimensions(
     spark: SparkSession,
     store: TableStore,
@@ -142,29 +170,20 @@ def stage_dimensions(
     start: date = CALENDAR_START,
     end: date = CALENDAR_END,
 ) -> tuple[list[Staged], Dimensions]:
-    """Validate and stage the four dimensions; a broken zone lookup raises
-    :class:`GateFailure` naming the constraint and stages nothing."""
-    zone = dim_zone(lookup)
-    enforce(zone_constraint_report(zone), name_col="check_name")
-    builds = [
-        ("dim_zone", zone.coalesce(1)),
-        ("dim_date", dim_date(date_spine(spark, start, end))),
-        ("dim_payment_type", dim_payment_type(spark)),
-        ("dim_vendor", dim_vendor(spark)),
-    ]
-    for (table, df), (key, not_null) in zip(builds[1:], SMALL_DIMENSION_KEYS.values(), strict=True):
-        names = {f"{check}_{c}": f"{table}: {check}_{c}" for c in [key, *not_null] for check in ("duplicate", "null")}
-        enforce(key_constraint_report(df, key, not_null, names), name_col="check_name")
-    # Four independent small writes: submit them as concurrent Spark jobs.
-    staged = _concurrently([lambda t=t, df=df: store.stage(t, df, by_month=False) for t, df in builds])
-    zone_df = store.read_staged(staged[0], DIM_ZONE_SCHEMA)
+    """Validate and stage the four dimensions; a broken constraint raises
+    :class:`GateFailure` naming it and stages nothing."""
+    report, staged = _stage_checked(spark, store, lookup, start, end)
+    for table, column, rule, _, violations in report:
+        if violations:
+            raise GateFailure(f"{table}: {'duplicate' if rule == 'unique' else 'null'}_{column}", violations)
+    rows = {table: n for table, _, _, n, _ in report}
     dims = Dimensions(
-        zone=zone_df,
+        zone=store.read_staged(staged[0], DIM_ZONE_SCHEMA),
         date=store.read_staged(staged[1], DIM_DATE_SCHEMA),
         payment_type=store.read_staged(staged[2], DIM_PAYMENT_TYPE_SCHEMA),
         vendor=store.read_staged(staged[3], DIM_VENDOR_SCHEMA),
-        zone_rows=zone_df.count(),
-        date_rows=calendar_days(start, end),
+        zone_rows=rows["dim_zone"],
+        date_rows=rows["dim_date"],
         zone_unique=True,
     )
     return staged, dims
@@ -281,7 +300,7 @@ def table_counts(spark: SparkSession, store: TableStore) -> DataFrame:
     return out
 
 
-def _month_only(rows: DataFrame, month: str) -> DataFrame:
+def month_only(rows: DataFrame, month: str) -> DataFrame:
     """Land rows of one month's file; a row whose file names another month fails the write."""
     landed = land_raw(rows, refuse_blank=True)
     # Every row must belong to the month; the check rides on the written column.
@@ -317,7 +336,7 @@ def reload_month(
     if not any(t == "dim_zone" for t, _, _, _ in entries):
         raise RuntimeError("reload_month needs published dimensions; run a full rebuild first")
     dims = published_dimensions(store, entries)
-    staged = stage_month_tables(store, _month_only(file_rows, month), dims, rules, ["source_month"], months=[month], on_stage=on_stage)
+    staged = stage_month_tables(store, month_only(file_rows, month), dims, rules, ["source_month"], months=[month], on_stage=on_stage)
     gates = gate_fact(store.read_staged(staged["fact_trip"], FACT_SCHEMA), dims, rules)
     version = store.publish(list(staged.values()))
     if register:
@@ -331,6 +350,18 @@ def build_dimensions_only(spark: SparkSession, store: TableStore, lookup: DataFr
     return store.publish(staged)
 
 
+def month_files(trip_rows: DataFrame) -> dict[str, list[str]]:
+    """The names of each month's files, by month in ascending order."""
+    # One row per monthly file.
+    names = trip_rows.select("source_file").distinct().withColumn("month", month_of("source_file")).collect()
+    files: dict[str, list[str]] = {}
+    for name, month in sorted(names, key=lambda row: row["month"] or ""):
+        if not month:
+            raise ValueError(f"no month in the name of the file {name!r}")
+        files.setdefault(month, []).append(name)
+    return files
+
+
 def backfill_months(
     spark: SparkSession,
     store: TableStore,
@@ -349,15 +380,9 @@ def backfill_months(
     """
     _, entries = store.current_map()
     done = {m for t, m, _, _ in entries if t == "fact_trip" and m is not None}
-    # One row per monthly file.
-    names = trip_rows.select("source_file").distinct().withColumn("month", month_of("source_file")).collect()
-    files: dict[str, list[str]] = {}
-    for name, month in names:
-        if not month:
-            raise ValueError(f"no month in the name of the file {name!r}")
-        files.setdefault(month, []).append(name)
+    files = month_files(trip_rows)
     published = []
-    for month in sorted(set(files) - done)[:stop_after]:
+    for month in [m for m in files if m not in done][:stop_after]:
         reload_month(spark, store, month, trip_rows.filter(F.col("source_file").isin(files[month])), rules)
         published.append(month)
     return published

@@ -101,6 +101,14 @@ DIM_VENDOR_COLUMNS = [
     ("vendor_name", T.StringType()),
 ]
 
+CONSTRAINT_REPORT_COLUMNS = [
+    ("table_name", T.StringType()),
+    ("column_name", T.StringType()),
+    ("rule", T.StringType()),
+    ("rows", T.LongType()),
+    ("violations", T.LongType()),
+]
+
 
 def struct(columns, nullable=True) -> T.StructType:
     """A ``StructType`` from ``(name, type)`` pairs."""
@@ -119,3 +127,4 @@ DIM_ZONE_SCHEMA = struct(DIM_ZONE_COLUMNS)
 DIM_DATE_SCHEMA = struct(DIM_DATE_COLUMNS)
 DIM_PAYMENT_TYPE_SCHEMA = struct(DIM_PAYMENT_TYPE_COLUMNS)
 DIM_VENDOR_SCHEMA = struct(DIM_VENDOR_COLUMNS)
+CONSTRAINT_REPORT_SCHEMA = struct(CONSTRAINT_REPORT_COLUMNS)

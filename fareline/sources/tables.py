@@ -6,7 +6,7 @@ overwrites: every write lands under a fresh ``load_id`` partition
 (``<table>/source_month=<m>/load_id=<id>/`` for month-partitioned tables,
 ``<table>/load_id=<id>/`` for the others), and a small append-only log,
 ``_published``, records after each successful build the complete map
-``(table, month) -> load_id``.  Readers resolve the newest map and read only
+``(table, month) -> load_ids`` (several once rows were added to a month).  Readers resolve the newest map and read only
 the listed partitions (partition pruning), so
 
 * an abandoned or failed load is never visible,
@@ -106,7 +106,7 @@ class TableStore:
 
     def months(self, table: str) -> list[str]:
         _, entries = self.current_map()
-        return sorted(m for t, m, _, _ in entries if t == table and m is not None)
+        return sorted({m for t, m, _, _ in entries if t == table and m is not None})
 
     def has(self, table: str) -> bool:
         _, entries = self.current_map()
@@ -146,25 +146,30 @@ class TableStore:
                     found.add(_unescape(part[len("source_month=") :]))
         return sorted(found), len(files)
 
-    def publish(self, staged: list[Staged], replace_tables: set[str] | None = None) -> int:
+    def after(self, entries, staged: list[Staged], replace_tables: set[str] | None = None, add_to: set[str] | None = None):
+        """The entries that publishing ``staged`` would leave; see :meth:`publish`."""
+        left = [e for e in entries if e[0] not in (replace_tables or ())]
+        for s in staged:
+            slots = [None] if s.months is None else s.months
+            if s.table in (add_to or ()):
+                slots = [m for m in slots if m in s.with_files]
+            else:
+                left = [e for e in left if e[0] != s.table or (s.months is not None and e[1] not in slots)]
+            left += [(s.table, m, s.load_id, m in s.with_files) for m in slots]
+        return sorted(left, key=lambda e: (e[0], e[1] or "", e[2]))
+
+    def publish(self, staged: list[Staged], replace_tables: set[str] | None = None, add_to: set[str] | None = None) -> int:
         """Make staged slices visible together; returns the new version.
 
         A staged month-partitioned slice replaces exactly its months; tables in
         ``replace_tables`` are replaced as a whole (months absent from the new
-        load disappear).  Everything else keeps its current entries.
+        load disappear).  In tables in ``add_to`` the staged rows join those
+        already there, which are not written again.  Everything else keeps its
+        current entries.
         """
         version, entries = self.current_map()
-        replace_tables = set(replace_tables or ())
-        keyed = {(t, m): (lid, has) for t, m, lid, has in entries if t not in replace_tables}
-        for s in staged:
-            if s.months is None:
-                keyed = {k: v for k, v in keyed.items() if k[0] != s.table}
-                keyed[(s.table, None)] = (s.load_id, None in s.with_files)
-            else:
-                for m in s.months:
-                    keyed[(s.table, m)] = (s.load_id, m in s.with_files)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(t, m, lid, has, now) for (t, m), (lid, has) in sorted(keyed.items(), key=lambda kv: (kv[0][0], kv[0][1] or ""))]
+        rows = [(*entry, now) for entry in self.after(entries, staged, replace_tables, add_to)]
         # A new folder per version; a number whose folder exists (taken by a
         # crashed publish that left no committed file) is skipped, never reused.
         log_rows = literal_frame(self.spark, rows, LOG_SCHEMA).coalesce(1)
