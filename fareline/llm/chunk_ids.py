@@ -43,7 +43,8 @@ class ChunkIds:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], end_id: int, fold: bool = False, cut: Callable = chunks):
         """`fold` says that the encoder ignores white space and the case of letters, so that
-        pieces that differ in these alone are one. `cut` finds the pieces of a block."""
+        pieces that differ in these alone are one; but not those with the characters `<|`, which
+        begin the special marks of a vocabulary. `cut` finds the pieces of a block."""
         self._encode, self._fold, self._cut = encode, fold, cut
         self._end = np.array([end_id], np.uint32)
         self._forget()
@@ -57,7 +58,10 @@ class ChunkIds:
         """The ids of a block's texts, each followed by the end id, and the texts' bounds in them."""
         starts, ends, before = self._cut(data, bounds)
         if self._fold:
-            data = LOWER[data]
+            special = np.flatnonzero((data[:-1] == 60) & (data[1:] == 124))
+            kept = np.zeros(len(starts), bool)
+            kept[np.searchsorted(starts, special, "right") - 1] = True
+            data = np.where(np.repeat(kept, ends - starts), data, LOWER[data]) if len(special) else LOWER[data]
             for _ in range(2):  # A longer run of white space keeps its rest.
                 starts = starts + (is_space(data[starts]) & (starts + 1 < ends))
         slots = np.insert(self._find(SubstringHash(data).of(starts, ends), starts, ends, data), before[1:], 0)

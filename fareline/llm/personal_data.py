@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters before a span in which a context word counts, and the least score to keep a span.
 CONTEXT, LEAST_SCORE = 40, 0.5
+#: Items folded, and characters of text kept, together.
+BLOCK = 256
 
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+_SPAN = "struct<start:int,end:int>"
+_SCORED = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
 def _digits(value: Column) -> Column:
@@ -87,31 +91,58 @@ MORE_KINDS = (
 )
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(items: Column, made: str, step: Callable[[Column, Column], Column]) -> Column:
+    """What `step` makes of all items, in order, as an array of the type `made`.
+
+    `step` gets the state (at, made) and an item and returns the next state. Adding to an
+    array copies it, so each block of items has an array of its own.
+    """
+
+    def block(state: Column, items: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{made}>").alias("made"))
+        return F.aggregate(items, start, step, lambda inner: F.struct(inner["at"].alias("at"), F.concat(state["made"], F.array(inner["made"])).alias("made")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{made}>>").alias("made"))
+    blocks = _let(items, lambda x: F.transform(F.sequence(F.lit(0), F.size(x), F.lit(BLOCK)), lambda i: F.slice(x, i + 1, BLOCK)))
+    return F.flatten(F.aggregate(blocks, start, block, lambda state: state["made"]))
+
+
+def _blocks(text: Column) -> Column:
+    """The text cut into pieces of BLOCK characters, the last one shorter."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from start to end. Counting them from the front of a long text, for each
+    of its many spans, would take too long."""
+    first = F.floor(start / BLOCK).cast("int")
+    some = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(some, ""), start % BLOCK + 1, end - start)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of a kind, in order: the texts between matches tell where they lie."""
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    between = F.split(text, kind.pattern, -1)
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["between"])
         end = start + F.length(x["value"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))
-        return F.struct(
-            F.coalesce(end, start).alias("at"),
-            F.when(x["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], span)).alias("spans"),
-        )
+        span = F.array(F.struct(start.alias("start"), end.alias("end")))
+        confirmed = x["value"].isNotNull() & kind.check(x["value"])
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(confirmed, F.concat(state["made"], span)).otherwise(state["made"]).alias("made"))
 
-    pieces = F.zip_with(found, between, lambda value, rest: F.struct(value.alias("value"), rest.alias("between")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    spans = F.aggregate(pieces, start, step, lambda state: state["spans"])
-    spans = F.when(F.contains(text, F.lit(kind.hint)), spans).otherwise(F.array().cast(_SPANS))
-    return F.filter(spans, lambda span: kind.check(span["value"]))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    pieces = F.zip_with(found, F.split(text, kind.pattern, -1), lambda value, rest: F.struct(value.alias("value"), rest.alias("between")))
+    return F.when(F.contains(text, F.lit(kind.hint)), _running(pieces, _SPAN, step)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
-def _scored(text: Column, spans: Column, kind: Kind) -> Column:
+def _scored(blocks: Column, spans: Column, kind: Kind) -> Column:
     def score(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        before = F.lower(F.substring(text, first + 1, span["start"] - first))
+        before = F.lower(_part(blocks, F.greatest(span["start"] - CONTEXT, F.lit(0)), span["start"]))
         return F.struct(
             F.lit(kind.name).alias("kind"),
             span["start"].alias("start"),
@@ -122,6 +153,23 @@ def _scored(text: Column, spans: Column, kind: Kind) -> Column:
     return F.filter(F.transform(spans, score), lambda span: span["score"] >= LEAST_SCORE)
 
 
+def _meets(span: Column, spans: Column) -> Column:
+    """True if the span overlaps one of `spans`, which are in order and do not overlap each other.
+
+    Halves the range until only the last one that starts before the span's end is left.
+    """
+
+    def halve(state: Column, _: Column) -> Column:
+        middle = F.floor((state["low"] + state["high"]) / 2).cast("int")
+        before = spans[middle]["start"] < span["end"]
+        some = state["low"] < state["high"]
+        return F.struct(F.when(some & before, middle + 1).otherwise(state["low"]).alias("low"), F.when(some & ~before, middle).otherwise(state["high"]).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.length(F.bin(F.size(spans).cast("long"))))
+    start = F.struct(F.lit(0).alias("low"), F.size(spans).alias("high"))
+    return F.aggregate(steps, start, halve, lambda state: (state["low"] > 0) & (F.get(spans, state["low"] - 1)["end"] > span["start"]))
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """`documents` (with a column text) plus `spans`: an array of (kind, start, end, score).
 
@@ -132,10 +180,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = {f"_spans_{kind.name}": _spans(text, kind) for kind in BASE_KINDS + MORE_KINDS}
-    scored = F.concat(*(_scored(text, F.col(f"_spans_{kind.name}"), kind) for kind in BASE_KINDS))
-    more = F.concat(*(_scored(text, F.col(f"_spans_{kind.name}"), kind) for kind in MORE_KINDS))
-    free = F.filter(more, lambda x: ~F.exists("spans", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return documents.withColumns(found).withColumn("spans", scored).withColumn("spans", F.concat("spans", free)).drop(*found)
+    columns = {kind: F.col(f"_spans_{kind.name}") for kind in BASE_KINDS + MORE_KINDS}
+    some = reduce(Column.__or__, (F.size(x) > 0 for x in columns.values()))
+    scored = {kind: _scored(F.col("_blocks"), spans, kind) for kind, spans in columns.items()}
+
+    def is_free(span: Column) -> Column:
+        return ~reduce(Column.__or__, (_meets(span, columns[kind]) for kind in BASE_KINDS))
+
+    spans = F.concat(*(scored[kind] for kind in BASE_KINDS), *(F.filter(scored[kind], is_free) for kind in MORE_KINDS))
+    return documents.withColumns(found).withColumn("_blocks", F.when(some, _blocks(text))).withColumn("spans", F.when(some, spans).otherwise(F.array().cast(_SCORED))).drop(*found, "_blocks")
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
@@ -145,17 +198,22 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     null; all other columns stay as they are.
     """
     found = find_personal_data(documents.withColumn("_kept", F.struct(*(F.col(f"`{c}`") for c in documents.columns))))
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state: Column, span: Column) -> Column:
-        inside = span["start"] < state["at"]
-        gap = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(inside, state["parts"]).otherwise(F.concat(state["parts"], F.array(gap, F.concat(F.lit("<"), span["kind"], F.lit(">"))))).alias("parts"),
-        )
+    # An empty span without a kind at the end brings the rest of the text.
+    length = F.length("text")
+    ends = F.array(F.struct(length.alias("start"), length.alias("end"), F.lit("").alias("kind")))
+
+    def masked(blocks: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            name = F.when(span["kind"] != "", F.concat(F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+            parts = F.array(_part(blocks, state["at"], span["start"]), name)
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"),
+                F.when(span["start"] < state["at"], state["made"]).otherwise(F.concat(state["made"], parts)).alias("made"),
+            )
+
+        return F.array_join(_running(F.concat(ordered, ends), "string", step), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(ordered, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, _let(_blocks(F.col("text")), masked)).otherwise(F.col("text"))
     return found.withColumn("_text", text).select(*(F.col("_text").alias("text") if c == "text" else F.col("_kept")[c].alias(c) for c in documents.columns))

@@ -23,20 +23,28 @@ from fareline.llm.chunk_ids import ChunkIds, load_tokenizer
 
 
 class PieceCounter:
-    """Number of greedy longest-match pieces of a word, in time linear in its length."""
+    """Number of greedy longest-match pieces of a word, in time linear in its length.
 
-    def __init__(self, vocabulary: Iterable[str]):
+    Entries that end in `word_end` match at a word's end only, and with such a mark the others
+    match before it only.
+    """
+
+    def __init__(self, vocabulary: Iterable[str], word_end: str = ""):
+        vocabulary = set(vocabulary)
+        self._last = {piece.removesuffix(word_end) for piece in vocabulary if piece.endswith(word_end)}
+        self._inner = {piece for piece in vocabulary if not (word_end and piece.endswith(word_end))}
         self._next: list[dict[str, int]] = [{}]
-        entry = [False]
-        for piece in vocabulary:
+        entry, self._depth, self._ends = [False], [0], {"": 0}
+        for piece in self._last | self._inner:
             state = 0
             for letter in piece:
                 if letter not in self._next[state]:
                     self._next[state][letter] = len(self._next)
                     self._next.append({})
                     entry.append(False)
+                    self._depth.append(self._depth[state] + 1)
                 state = self._next[state][letter]
-            entry[state] = state > 0
+            entry[state] = state > 0 and piece in self._inner
         # Where to go on when a state has no next letter, and how many pieces that completes.
         self._fail, self._popped = [-1] * len(entry), [0] * len(entry)
         queue = deque([0])
@@ -64,19 +72,26 @@ class PieceCounter:
                 if state < 0:
                     return 1
             state = self._next[state][letter]
-        while state:
-            pieces += self._popped[state]
-            state = self._fail[state]
-            if state < 0:
-                return 1
-        return pieces
+        rest = self._end_pieces(word[len(word) - self._depth[state] :])
+        return pieces + rest if rest is not None else 1
+
+    def _end_pieces(self, rest: str) -> int | None:
+        """Pieces of what is left at a word's end, each text worked out once; None if it has none."""
+        if rest not in self._ends:
+            count = 1 if rest in self._last else None
+            if count is None:
+                size = next((n for n in range(len(rest) - 1, 0, -1) if rest[:n] in self._inner), None)
+                after = self._end_pieces(rest[size:]) if size else None
+                count = None if after is None else after + 1
+            self._ends[rest] = count
+        return self._ends[rest]
 
 
 @cache
 def _size_coder(tokenizer: str, word_end: str) -> ChunkIds:
     """Gives the number of pieces of each word in place of ids."""
     with open(tokenizer, encoding="utf-8") as file:
-        counter = PieceCounter(piece.removesuffix(word_end) for piece in json.load(file)["model"]["vocab"])
+        counter = PieceCounter(json.load(file)["model"]["vocab"], word_end)
     library = load_tokenizer(tokenizer)
     normal = library.normalizer.normalize_str if library.normalizer else str
     split = library.pre_tokenizer.pre_tokenize_str
