@@ -17,6 +17,9 @@ from fareline.llm.packing import pack_documents
 from fareline.llm.personal_data import mask_personal_data
 from fareline.sources import written
 
+#: Benchmark items with fewer words remove no document.
+LEAST_ITEM_WORDS = 8
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents whose language is clear. Rows without a doc_id cannot be followed and go."""
@@ -25,14 +28,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest doc_id."""
+    """One document of each near-duplicate group: the one with the smallest doc_id. Rows that
+    repeat both doc_id and text become one."""
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    """The documents that contain no benchmark item.
+
+    An item of a few words, such as a bare answer, stands in too many clean texts to count.
+    """
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    items = items.where(F.regexp_count("text", F.lit(r"\S+")) >= LEAST_ITEM_WORDS)
+    leaks = find_benchmark_items(docs, items)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

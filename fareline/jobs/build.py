@@ -19,7 +19,7 @@ from fareline.plans.marts import MART_VIEWS
 from fareline.plans.quality import fact_gate_report
 from fareline.plans.trips import dedup_trips, fact_trip, silver_trips
 from fareline.schemas import DIM_ZONE_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
-from fareline.sources import TableStore, align_by_name, land_raw, work_dir
+from fareline.sources import TableStore, align_by_name, land_raw, work_dir, written
 
 RELOAD_MONTH = "2024-04"
 
@@ -87,7 +87,7 @@ def run_quality_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
     which stops at the first failed gate before anything is published.
     """
     ly = inputs.layers(spark, tables_dir)
-    return fact_gate_report(ly.fact, ly.dims)
+    return fact_gate_report(written(ly.fact, "fact"), ly.dims)
 
 
 def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

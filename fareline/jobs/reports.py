@@ -170,7 +170,7 @@ def approx_distinct_trips_by_month(spark: SparkSession, tables_dir: str) -> Data
 
 def stratified_trip_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible sample of fact trips, exact size per (month, payment code)."""
-    fact = inputs.layers(spark, tables_dir).fact
+    fact = written(inputs.layers(spark, tables_dir).fact, "fact")
     return reports.stratified_sample(fact, ["source_month", "payment_type_key"], fraction, seed)
 
 

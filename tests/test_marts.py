@@ -38,11 +38,9 @@ def test_top_od_pairs_cuts_ties_by_name(spark):
     rows = [_at(10, i, pickup_location_id=1 + i % 5, dropoff_location_id=1 + i // 5) for i in range(11)]
     fact, dims = _fact(spark, rows)
     out = marts.top_od_pairs(fact, dims).collect()
-    assert len(out) == 10
-    assert all(r.trips == 1 for r in out)
-    names = [(r.pickup_zone, r.dropoff_zone) for r in out]
-    assert ("Zone 1", "Zone 3") not in names or len(set(names)) == 10
-    assert sorted(names) == names
+    # Eleven pairs have one trip each; the last one by name, Zone 5 to Zone 2, is cut.
+    pairs = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 1), (3, 2), (4, 1), (4, 2), (5, 1)]
+    assert [(r.pickup_zone, r.dropoff_zone, r.trips) for r in out] == [(f"Zone {a}", f"Zone {b}", 1) for a, b in pairs]
 
 
 def test_top_od_pairs_merges_shared_names(spark):
