@@ -4,6 +4,8 @@ Commands
   rebuild   --trips GLOB --zones PATH --warehouse DIR      full rebuild, gated, published
   reload    --month YYYY-MM --file PATH --warehouse DIR    replace one month from its new file
   backfill  --trips GLOB --zones PATH --warehouse DIR      month-by-month load from empty tables
+  revise    --zones PATH --warehouse DIR                   publish a new zone lookup, count the trips that lose a zone
+  release   --warehouse DIR                                move quarantined trips that now resolve into silver and the fact
   counts    --warehouse DIR                                row count of every published table
   mart      --name NAME --warehouse DIR [--limit N]        show a mart over the published tables
 
@@ -32,7 +34,7 @@ def _session(cores: str) -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="fareline")
-    p.add_argument("command", choices=["rebuild", "reload", "backfill", "counts", "mart"])
+    p.add_argument("command", choices=["rebuild", "reload", "backfill", "revise", "release", "counts", "mart"])
     p.add_argument("--trips")
     p.add_argument("--zones")
     p.add_argument("--file")
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
 
     spark = _session(a.master)
+    from fareline.plans import revisions
     from fareline.plans import warehouse as wh
     from fareline.plans.marts import MART_VIEWS
     from fareline.plans.quality import GateFailure
@@ -63,6 +66,11 @@ def main(argv: list[str] | None = None) -> int:
             if not store.has("dim_zone"):
                 wh.build_dimensions_only(spark, store, scan_lookup(spark, a.zones))
             print("published months:", ", ".join(wh.backfill_months(spark, store, scan_files(spark, a.trips))))
+        elif a.command == "revise":
+            moved = revisions.publish_zone_revision(spark, store, scan_lookup(spark, a.zones), register=False)
+            print(f"trips without a zone: {moved.count()}")
+        elif a.command == "release":
+            revisions.release_quarantine(spark, store, register=False).groupBy("outcome").count().show()
         elif a.command == "counts":
             wh.table_counts(spark, store).show(truncate=False)
         elif a.command == "mart":

@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.__main__ import main
 from fareline.plans import warehouse as wh
 from fareline.plans.quality import GateFailure
-from fareline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
-from fareline.sources import TableStore, align_by_name
+from fareline.schemas import DIM_ZONE_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from fareline.sources import TableStore, align_by_name, scan_month
 from tests.conftest import zone_lookup
 
 FILE_SCHEMA = (
@@ -228,3 +229,30 @@ def test_many_input_tasks_leave_few_files_per_month(spark, store):
     root = store.path("silver_trips").replace("file:", "")
     files = [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
     assert len(files) <= 6
+
+
+def test_command_line_with_files_and_a_csv_lookup(spark, tmp_path, capsys):
+    landing, zones, warehouse = tmp_path / "landing", tmp_path / "zones.csv", str(tmp_path / "lake")
+    landing.mkdir()
+    zones.write_text("LocationID,Borough,Zone,service_zone\n1,Alpha,One,Yellow Zone\n2,Alpha,Two,Yellow Zone\n265,N/A,,\n")
+
+    def land(month, *rows):
+        table = files(spark, list(rows)).drop("source_file").toPandas()
+        table.to_parquet(landing / f"yellow_tripdata_{month}.parquet", coerce_timestamps="us")
+
+    def run(*command):
+        assert main([*command, "--warehouse", warehouse]) == 0
+        return capsys.readouterr().out
+
+    land("2024-01", trip("2024-01", 5, 0), trip("2024-01", 5, 1, pu=265), trip("2024-01", 5, 2, pu=3))
+    land("2024-02", trip("2024-02", 5, 0))
+    run("rebuild", "--trips", f"{landing}/*.parquet", "--zones", str(zones))
+    store = TableStore(spark, warehouse)
+    assert {r.borough for r in store.read("dim_zone", DIM_ZONE_SCHEMA).collect()} == {"Alpha", "N/A"}
+    assert len(fact_rows(store)) == 3
+    land("2024-02", trip("2024-02", 6, 0), trip("2024-02", 6, 1))
+    run("reload", "--month", "2024-02", "--file", f"{landing}/yellow_tripdata_2024-02.parquet")
+    assert scan_month(spark, str(landing), "2024-02").count() == 2 and len(fact_rows(store)) == 4
+    zones.write_text("LocationID,Borough,Zone,service_zone\n1,Alpha,One,\n2,Alpha,Two,\n3,Alpha,Three,\n")
+    assert "trips without a zone: 1" in run("revise", "--zones", str(zones))
+    assert "released" in run("release") and len(fact_rows(store)) == 5
