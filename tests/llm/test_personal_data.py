@@ -56,8 +56,8 @@ def test_spans_and_masks_equal_plain_python(spark):
 
 
 def test_five_megabytes_of_numbers(spark):
-    text = " ".join(f"{i % 256}.1.2.3 {7000 + i} call 555-010-0000 or" for i in range(130_000))
+    text = " ".join(f"{i % 256}.1.2.3 {7000 + i} call 555-010-0000 or" for i in range(140_000))
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     found = find_personal_data(docs).select(F.length("text").alias("n"), F.size("spans").alias("spans"))
-    assert tuple(found.first()) == (len(text), 260_000) and len(text) > 5_000_000
-    assert mask_personal_data(docs).select(F.regexp_count("text", F.lit("<ip>")).alias("n")).first().n == 130_000
+    assert tuple(found.first()) == (len(text), 280_000) and len(text) > 5_000_000
+    assert mask_personal_data(docs).select(F.regexp_count("text", F.lit("<ip>")).alias("n")).first().n == 140_000
