@@ -8,11 +8,15 @@ links reach.
    hash functions over it, and of these only the lowest bits, packed into a few longs.
 2. Documents with equal sets become one node.
 3. Nodes that share a band of minima meet in a bucket. Each is compared with one node of the
-   bucket by counting equal bits, corrected for chance; the similar ones form loose families.
-   Buckets choose different nodes to compare with, so a family holds every pair that could
-   be linked, while rows grow only with the number of bucket members.
-4. Within a family the full sets decide. A large family is cut into blocks, and each pair of
-   blocks is a task of its own, which returns at most one link per document, never the pairs.
+   bucket, its hub, by counting equal bits, corrected for chance; the similar ones form loose
+   families. Nodes unlike their hub are then compared with all of the bucket that could still
+   be linked with them, so a family holds every pair that shares a bucket and could be linked.
+4. Within a family the full sets decide. A large family is divided into random blocks, twice,
+   so that its texts are sent twice however large it is. This joins most of what belongs
+   together; only documents left outside the family's largest group then meet all others.
+
+Groups too large for one task are compared as pairs of blocks, each a task of its own, which
+return at most one link per document, never the pairs.
 """
 
 from __future__ import annotations
@@ -33,14 +37,19 @@ from fareline.sources import written
 BANDS, BAND_ROWS = 44, 5
 #: Bits kept of each minimum.
 BITS = 2
-#: Least estimated similarity of a loose family's neighbours, far below any threshold in use.
-LOOSE = 0.45
+#: Least estimated similarity of a loose family's neighbours: six deviations below 0.8.
+LOOSE = 0.58
+#: By how much the estimates of two linked documents with a third can differ: 0.2 for what they
+#: do not share and five deviations.
+SPREAD = 0.36
 #: A task compares blocks of about so many documents or shingles.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LANES = 64 // BITS
 _LONGS = -(-BANDS * BAND_ROWS // _LANES)
+#: The lowest bit of every lane.
+_LANE_ENDS = int("".join("1".zfill(BITS) for _ in range(_LANES)), 2)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -82,6 +91,12 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def _set_id(shingles: np.ndarray) -> int:
+    """A hash of a whole set of shingles."""
+    total = np.bitwise_xor.reduce(shingles) ^ mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0]
+    return int(total.astype(np.int64))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     band_seed = mix(np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(32))
     place = np.arange(_LONGS * _LANES, dtype=np.uint64) % np.uint64(_LANES) * np.uint64(BITS)
@@ -94,8 +109,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 bands.append(None)
                 bits.append(None)
                 continue
-            total = np.bitwise_xor.reduce(shingles) ^ mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0]
-            set_ids.append(int(total.astype(np.int64)))
+            set_ids.append(_set_id(shingles))
             least = mix(_minima(shingles).astype(np.uint64) + np.uint64(1))
             key = band_seed.copy()
             for row in least.reshape(BANDS, BAND_ROWS).T:
@@ -113,18 +127,55 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 def _estimate(a: str, b: str) -> F.Column:
     """Similarity of two packed signatures: the share of equal lanes, less those equal by chance."""
-    lane_ends = int("".join("1".zfill(BITS) for _ in range(_LANES)), 2)
     differing = F.lit(0)
     for i in range(_LONGS):
         x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
         folded = x
         for shift in range(1, BITS):
             folded = folded.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differing = differing + F.bit_count(folded.bitwiseAND(F.lit(lane_ends)))
+        differing = differing + F.bit_count(folded.bitwiseAND(F.lit(_LANE_ENDS)))
     chance = 0.5**BITS
     return (1 - differing / F.lit(BANDS * BAND_ROWS) - chance) / (1 - chance)
 
 
+def _block_pairs(members: DataFrame, group: str) -> DataFrame:
+    """(group, i, j, set_id): blocks in which every open member of a group meets all members.
+
+    `members` has set_id, open, and the share of a block that the member fills. The blocks i
+    hold the open members, the blocks j all of them.
+    """
+    sizes = members.groupBy(group).agg(
+        F.ceil(F.sum(F.when(F.col("open"), F.col("share")))).alias("of_open"), F.ceil(F.sum("share")).alias("of_all")
+    )
+    block = F.xxhash64("set_id", F.lit("block"))
+    met = F.transform(F.sequence(F.lit(0), F.col("of_open") - 1), lambda i: F.struct(i.alias("i"), F.pmod(block, "of_all").alias("j")))
+    own = F.transform(F.sequence(F.lit(0), F.col("of_all") - 1), lambda j: F.struct(F.pmod(block, "of_open").alias("i"), j.alias("j")))
+    places = F.when(F.col("open"), F.array_union(met, own)).otherwise(met)
+    return members.join(sizes.where("of_open > 0"), group).select(group, "set_id", F.inline(places))
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """For each node of a block, the first one that it resembles, directly or through others."""
+    ids = table.column("set_id").to_numpy()
+    bits = table.column("bits").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), _LONGS)
+    most = (1 - LOOSE) * (1 - 0.5**BITS) * BANDS * BAND_ROWS
+    rows, columns = [], []
+    for first in range(0, len(ids), 256):
+        differing = np.zeros((len(bits[first : first + 256]), len(ids)), np.uint16)
+        for lane in bits.T:
+            x = lane[first : first + 256, None] ^ lane[None, :]
+            folded = x.copy()
+            for shift in range(1, BITS):
+                folded |= x >> np.uint64(shift)
+            differing += np.bitwise_count(folded & np.uint64(_LANE_ENDS))
+        row, column = np.nonzero(differing <= most)
+        rows.append(row + first)
+        columns.append(column)
+    root = _roots(len(ids), np.concatenate(rows), np.concatenate(columns))
+    moved = root != np.arange(len(ids))
+    return pa.table({"a": ids[moved], "b": ids[root[moved]]})
+
+
 def _families(nodes: DataFrame) -> DataFrame:
     """(set_id, family) of the nodes that resemble another one."""
     members = nodes.select("set_id", F.explode("bands").alias("band"))
@@ -133,18 +184,45 @@ def _families(nodes: DataFrame) -> DataFrame:
         members.groupBy("band")
         .agg(F.min(F.col("set_id").bitwiseXOR(F.col("band"))).alias("hub"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("band", F.col("hub").bitwiseXOR(F.col("band")).alias("hub"))
+        .select("band", F.col("hub").bitwiseXOR(F.col("band")).alias("hub"), "n")
+    )
+    # In a bucket of two, nobody is left to compare with.
+    met = (
+        members.join(hubs, "band")
+        .where("set_id <> hub")
+        .groupBy("set_id", "hub")
+        .agg(F.collect_list(F.when(F.col("n") > 2, F.col("band"))).alias("bands"))
     )
-    met = members.join(hubs, "band").where("set_id <> hub").select("set_id", "hub").distinct()
     bits = nodes.select("set_id", "bits")
-    similar = (
+    compared = written(
         met.join(bits, "set_id")
         .join(bits.toDF("hub", "hub_bits"), "hub")
-        .where(_estimate("bits", "hub_bits") >= LOOSE)
+        .select("set_id", "hub", "bands", _estimate("bits", "hub_bits").alias("similarity")),
+        "compared",
+    )
+    # Whoever is linked with a node unlike the hub is itself not very like the hub.
+    left = compared.where(F.col("similarity") < LOOSE + SPREAD).select(
+        F.explode("bands").alias("band"), "set_id", (F.col("similarity") < LOOSE).alias("open"), F.lit(1 / BLOCK_DOCS).alias("share")
     )
+    unlike = left.groupBy("band").agg(F.count("*").alias("n"), F.max("open").alias("any")).where("n > 1 and any").select("band")
+    places = _block_pairs(left.join(unlike, "band", "left_semi"), "band")
+    more = places.join(bits, "set_id").groupBy("band", "i", "j").applyInArrow(_alike, "a long, b long")
+    similar = compared.where(F.col("similarity") >= LOOSE).select("set_id", "hub").union(more)
     return connected_components(similar, "set_id", "hub").toDF("set_id", "family")
 
 
+def _roots(n: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The first node that each of `n` nodes reaches over links given in both directions."""
+    root = np.arange(n)
+    while True:
+        least = root.copy()
+        np.minimum.at(least, rows, root[columns])
+        least = np.minimum(least, least[least])
+        if (least == root).all():
+            return root
+        root = least
+
+
 def _linked(sets: list[np.ndarray], threshold: int) -> np.ndarray:
     """For each set, the first one it is linked with, directly or through others.
 
@@ -168,21 +246,18 @@ def _linked(sets: list[np.ndarray], threshold: int) -> np.ndarray:
             part[owner[first:end], column[first:end] - k * width] = 1
             common += part @ part.T
     links = 100 * common >= threshold * (sizes[:, None] + sizes[None, :] - common)
-    root = np.arange(n)
-    rows, columns = np.nonzero(links)
-    while True:
-        least = root.copy()
-        np.minimum.at(least, rows, root[columns])
-        least = np.minimum(least, least[least])
-        if (least == root).all():
-            return root
-        root = least
+    return _roots(n, *np.nonzero(links))
 
 
 def _confirm(size: int, threshold: int) -> Callable[[pa.Table], pa.Table]:
     def confirm(table: pa.Table) -> pa.Table:
         sets = list(shingle_sets(table.column("text").combine_chunks(), size))
         ids = table.column("set_id").to_numpy()
+        # Rows that share a doc_id can have other texts.
+        own = [k for k, shingles in enumerate(sets) if len(shingles) and _set_id(shingles) == ids[k]]
+        sets, ids = [sets[k] for k in own], ids[own]
+        if not own:
+            return pa.table({"a": ids, "b": ids})
         root = _linked(sets, threshold)
         moved = root != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
@@ -212,22 +287,39 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: int
     nodes = written(nodes, "sets")
     families = written(_families(nodes), "families")
 
-    sizes = families.join(nodes.select("set_id", "first_id", "n_shingles"), "set_id")
-    parts = sizes.groupBy("family").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts")
-    )
-    # Each document goes to the pairs of blocks that hold its own block.
-    placed = (
-        sizes.join(parts, "family")
-        .withColumn("own", F.pmod(F.xxhash64("set_id"), "parts").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("set_id", "first_id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    share = F.greatest(F.lit(1 / BLOCK_DOCS), F.col("n_shingles") / BLOCK_SHINGLES)
+    members = families.join(nodes, "set_id").select("set_id", "first_id", "family", share.alias("share"))
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("share")).alias("blocks"))
+
+    def links(places: DataFrame) -> DataFrame:
+        """Links between the members that `places` (set_id, family, i, j) puts together."""
+        wanted = places.join(nodes.select("set_id", "first_id"), "set_id").join(texts, F.col("first_id") == texts.doc_id)
+        return (
+            wanted.select("set_id", "family", "i", "j", "text")
+            .groupBy("family", "i", "j")
+            .applyInArrow(_confirm(shingle_words, threshold), "a long, b long")
+        )
+
+    divisions = F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    random = members.join(blocks, "family").select("set_id", "family", "blocks", F.explode(divisions).alias("i"))
+    first = written(links(random.withColumn("j", F.pmod(F.xxhash64("set_id", "i"), "blocks"))), "links")
+    groups = written(connected_components(first).toDF("set_id", "component"), "groups")
+
+    # Families of one block are done. In the others, whoever is outside the largest group meets all.
+    large = (
+        members.join(blocks.where("blocks > 1"), "family")
+        .join(groups, "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id"))
     )
-    wanted = placed.join(texts, placed.first_id == texts.doc_id).select("set_id", "family", "i", "j", "text")
-    links = wanted.groupBy("family", "i", "j").applyInArrow(
-        _confirm(shingle_words, threshold), "a long, b long"
+    largest = (
+        large.groupBy("family", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("family")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     )
-    groups = connected_components(links).toDF("set_id", "component")
+    outside = large.join(largest, "family").withColumn("open", F.col("component") != F.col("largest"))
+    rest = links(_block_pairs(outside, "family"))
+    groups = connected_components(groups.toDF("a", "b").union(rest)).toDF("set_id", "component")
 
     roots = nodes.select("set_id", "first_id").join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = roots.groupBy("component").agg(F.min("first_id").alias("component_id"))
