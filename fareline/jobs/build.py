@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.plans import history, revisions
+from fareline.plans import audits, history, revisions
 from fareline.plans import warehouse as wh
 from fareline.plans.marts import MART_VIEWS
 from fareline.plans.quality import fact_gate_report
-from fareline.plans.trips import dedup_trips, fact_trip, silver_trips
 from fareline.schemas import DIM_ZONE_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from fareline.sources import TableStore, align_by_name, land_raw, work_dir, written
 
@@ -149,29 +148,10 @@ def reload_restart_after_failure(spark: SparkSession, tables_dir: str, month: st
 
 def reload_vs_rebuild_diff(spark: SparkSession, tables_dir: str, month: str = RELOAD_MONTH) -> DataFrame:
     """Fact rows per ``(trip_sk, source_month)`` that differ between rebuilding
-    everything with the month's re-issued file and reloading that month.
-
-    Both states are computed with the same functions the writers use; the
-    comparison is one aggregation over both facts tagged by side.
-    """
+    everything with the month's re-issued file and reloading that month."""
     wh.validate_month(month)
-    records = inputs.trip_records(spark, tables_dir)
-    reissue = inputs.trip_reissue(spark, tables_dir)
-    raw_records = land_raw(records, refuse_blank=True)
-    raw_reissue = land_raw(reissue, refuse_blank=True).filter(F.col("source_month") == F.lit(month))
-    dims = inputs.dimensions(spark, tables_dir)
-    rebuild_raw = raw_records.filter(F.col("source_month") != F.lit(month)).unionByName(raw_reissue)
-    fact_a = fact_trip(silver_trips(rebuild_raw, dims))
-    fact_b = fact_trip(silver_trips(raw_records, dims)).filter(F.col("source_month") != F.lit(month)).unionByName(
-        fact_trip(silver_trips(raw_reissue, dims, dedup_scope=["source_month"]))
-    )
-    tagged = fact_a.select("trip_sk", "source_month", F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(
-        fact_b.select("trip_sk", "source_month", F.lit(0).alias("a"), F.lit(1).alias("b"))
-    )
-    counts = tagged.groupBy("trip_sk", "source_month").agg(
-        F.sum("a").cast("bigint").alias("rows_in_rebuild"), F.sum("b").cast("bigint").alias("rows_in_reload")
-    )
-    return counts.filter(F.col("rows_in_rebuild") != F.col("rows_in_reload"))
+    raw, reissued = (land_raw(files(spark, tables_dir), refuse_blank=True) for files in (inputs.trip_records, inputs.trip_reissue))
+    return audits.reload_vs_rebuild_diff(raw, reissued, inputs.dimensions(spark, tables_dir), month)
 
 
 def upsert_silver_by_trip_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +233,6 @@ __all__ = [
     "build_quarantine",
     "build_silver_trips",
     "build_zone_dimension",
-    "dedup_trips",
     "full_rebuild",
     "gate_report_history",
     "land_raw_trips",

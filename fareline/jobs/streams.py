@@ -104,8 +104,3 @@ def stream_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     )
     return store.read("rejection_counts", schema)
-
-
-# Reference SQL of the streaming jobs' final outputs: equal to the batch jobs'.
-
-

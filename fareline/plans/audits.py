@@ -14,17 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import percent
-from fareline.operators.joins import reference_flags
+from fareline.operators.joins import enforce_references, reference_flags
 from fareline.plans.dimensions import CALENDAR_END, CALENDAR_START, Dimensions
 from fareline.plans.trips import (
     REJECTION_RULES,
     DEFAULT_RULES,
     CleaningRules,
+    clean_trips,
     cleaned_keyed,
     dedup_trips,
+    for_month,
     passes_cleaning,
     rule_failures,
     silver_trips,
+    with_trip_key,
+    with_trip_time,
     zone_and_date_refs,
 )
 from fareline.schemas import RAW_COLUMNS, names
@@ -102,13 +106,16 @@ def duplicate_trip_report(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     """Trip keys found on more than one cleaned row: copies, distinct variants
     over the 12 raw columns (NULL equals NULL), months, and the survivor's month.
 
-    Two aggregations: first by key and full row (copies collapse map-side),
-    then by key.  The survivor rule orders by ``source_month`` first, so the
-    kept month is the least month of the key.
+    Two aggregations: first by key, month and a 64-bit hash of the row (copies
+    collapse map-side, and no full row is shuffled), then by key.  The survivor
+    rule orders by ``source_month`` first, so the kept month is the least month
+    of the key.
     """
     keyed = cleaned_keyed(raw, rules)
     raw_cols = names(RAW_COLUMNS)
-    variants = keyed.groupBy("trip_sk", *raw_cols).agg(F.count(F.lit(1)).alias("n"))
+    # The hash skips NULLs, so it also takes which columns are NULL.
+    row_hash = F.xxhash64(*raw_cols, *[F.col(c).isNull() for c in raw_cols])
+    variants = keyed.groupBy("trip_sk", "source_month", row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("n"))
     per_key = variants.groupBy("trip_sk").agg(
         F.sum("n").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("variants"),
@@ -129,6 +136,36 @@ def cross_month_duplicates(raw: DataFrame, dims: Dimensions, rules: CleaningRule
     return g.filter(F.col("months") > 1)
 
 
+def reload_vs_rebuild_diff(
+    raw: DataFrame, reissued: DataFrame, dims: Dimensions, month: str, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
+    """Fact rows per ``(trip_sk, source_month)`` that differ between rebuilding
+    everything with ``month``'s re-issued rows and reloading only that month.
+
+    A rebuild keeps a trip in the first month that has it.  A reload keeps what
+    the first build chose for the other months and adds the month's own trips.
+    So three small values per trip key tell both results, and neither fact is
+    built: one aggregation, partial before its shuffle.
+    """
+    tagged = raw.withColumn("reissued", F.lit(False)).unionByName(for_month(reissued, month).withColumn("reissued", F.lit(True)))
+    keyed = with_trip_key(with_trip_time(clean_trips(tagged, rules)))
+    months = enforce_references(keyed, zone_and_date_refs(dims)).groupBy("trip_sk").agg(
+        F.min(F.when(F.col("reissued") | (F.col("source_month") != month), F.col("source_month"))).alias("rebuilt"),
+        F.min(F.when(~F.col("reissued"), F.col("source_month"))).alias("built"),
+        F.max("reissued").alias("reissued"),
+    )
+    reloaded = F.array_compact(F.array(F.when(F.col("built") != month, F.col("built")), F.when(F.col("reissued"), F.lit(month))))
+    rebuilt = F.array_compact(F.array("rebuilt"))
+    sides = months.select("trip_sk", rebuilt.alias("rebuilt"), reloaded.alias("reloaded"))
+    either = sides.select("*", F.explode(F.array_union("rebuilt", "reloaded")).alias("source_month"))
+    return either.select(
+        "trip_sk",
+        "source_month",
+        F.array_contains("rebuilt", F.col("source_month")).cast("bigint").alias("rows_in_rebuild"),
+        F.array_contains("reloaded", F.col("source_month")).cast("bigint").alias("rows_in_reload"),
+    ).filter(F.col("rows_in_rebuild") != F.col("rows_in_reload"))
+
+
 def month_volume_check(raw: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Flag months whose landed row count strays more than ``tolerance`` from
     the mean of the nearest earlier and later months present."""

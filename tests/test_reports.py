@@ -7,7 +7,7 @@ import pytest
 
 from fareline.plans import audits, lookups, reports, restatement
 from fareline.plans.marts import daily_metrics
-from fareline.plans.trips import fact_trip, for_month, quarantine_trips, silver_trips
+from fareline.plans.trips import fact_trip, for_month, quarantine_trips, silver_trips, with_trip_key
 from tests.conftest import dims_for, raw_rows, zone_lookup
 
 JAN, FEB = "2024-01", "2024-02"
@@ -69,6 +69,31 @@ def test_report(tables, name):
     assert sorted(got, key=str) == sorted(rows, key=str)
 
 
+def test_duplicates_with_swapped_nulls(spark):
+    rows = raw_rows(spark, dict(passenger_count=None, trip_distance=1.0, tip_amount=1.0), dict(passenger_count=1.0, trip_distance=1.0, tip_amount=None))
+    assert [tuple(r)[1:] for r in audits.duplicate_trip_report(rows).collect()] == [(2, 2, 1, JAN)]
+
+
+def test_reload_vs_rebuild(spark):
+    def trip(month, hour, **more):
+        return dict(source_month=month, pickup_datetime=D(2024, 1, 10, hour), dropoff_datetime=D(2024, 1, 10, hour, 10), **more)
+
+    mar = "2024-03"
+    # February is issued again. Hours tell the trips apart.
+    raw = raw_rows(
+        spark,
+        *(trip(JAN, 1), trip(FEB, 1)),  # the first build keeps January's
+        *(trip(FEB, 2), trip(mar, 2)),  # February's hides March's, and is withdrawn
+        *(trip(mar, 3), trip(FEB, 4), trip(FEB, 4), trip(JAN, 5)),
+        *(trip(FEB, 6, pickup_location_id=999), trip(mar, 6, pickup_location_id=999)),  # no such zone
+        *(trip(FEB, 7), trip(mar, 7)),  # still there
+    )
+    reissued = raw_rows(spark, trip(FEB, 1), trip(FEB, 3), trip(FEB, 4), trip(FEB, 7), trip(FEB, 8), trip(mar, 5))
+    hours = {r.trip_sk: r.pickup_datetime.hour for r in with_trip_key(raw).collect()}
+    got = audits.reload_vs_rebuild_diff(raw, reissued, dims_for(spark), FEB).collect()
+    assert sorted((hours[r.trip_sk], *tuple(r)[1:]) for r in got) == [(1, FEB, 0, 1), (2, mar, 1, 0), (3, mar, 0, 1)]
+
+
 def test_reissue_changes(spark, tables):
     reissued = silver_trips(raw_rows(spark, dict(trip_distance=3.0), dict(total_amount=99.0)), tables.dims)
     rows = audits.reissue_changes(for_month(tables.silver, JAN), reissued).collect()

@@ -1,14 +1,17 @@
 """Streaming jobs stopped part-way and restarted from their checkpoints give
 the same final tables as the batch jobs."""
 
+from datetime import datetime as D
+from datetime import timedelta
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from fareline.jobs import inputs
+from fareline.jobs import inputs, streams
 from fareline.plans.audits import rejection_funnel
 from fareline.plans.trips import quarantine_trips, silver_trips
-from fareline.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA
+from fareline.schemas import QUARANTINE_SCHEMA, RAW_SCHEMA, RAW_SOURCE_NAMES
 from fareline.sources import TableStore
 from fareline.sources.landing import land_raw
 from fareline.streaming import trips as st
@@ -130,3 +133,41 @@ def test_running_daily_mart_equals_batch_mart_after_restart(spark, data_dir, lan
     for k in want:
         assert got[k][:3] == want[k][:3]
         assert got[k][3] == pytest.approx(want[k][3], abs=0.011)
+
+
+def test_hourly_counts_and_late_alerts(spark, tmp_path):
+    rows = [
+        ("2024-01", D(2024, 1, 10, 10), 1, 10.0),
+        ("2024-01", D(2024, 1, 10, 10, 59, 59), 1, 10.0),
+        ("2024-01", D(2024, 1, 10, 10), 1, 10.0),  # counted again
+        ("2024-01", D(2024, 1, 10, 11), 1, 10.0),
+        ("2024-01", D(2024, 1, 10, 11), 999, 10.0),  # zones are not checked
+        ("2024-01", D(2024, 1, 10, 11), 2, 0.0),  # free trips are not counted
+        ("2024-02", D(2024, 1, 31, 23), 2, 10.0),
+        ("2024-02", D(2024, 3, 1), 2, 0.0),
+        ("2024-02", D(2031, 1, 1), 2, 0.0),
+        ("2024-02", None, 2, 10.0),
+    ]
+    fares = [
+        (f"yellow_tripdata_{month}.parquet", 1, start, start and start + timedelta(minutes=5), 1.0, 2.0, zone, 2, 1, fare, 1.0, 12.0)
+        for month, start, zone, fare in rows
+    ]
+    columns = ["source_file string", *(f"{RAW_SOURCE_NAMES[f.name]} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields[1:])]
+    order = ["vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance", "pickup_location_id", "dropoff_location_id", "payment_type", "fare_amount", "tip_amount", "total_amount"]
+    assert [f.name for f in RAW_SCHEMA.fields[1:]] == order
+    spark.createDataFrame(fares, ", ".join(columns)).write.parquet(str(tmp_path / "trip_records.parquet"))
+
+    counts = streams.stream_hourly_zone_counts(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, counts)) == [
+        (D(2024, 1, 10, 10), D(2024, 1, 10, 11), 1, 3),
+        (D(2024, 1, 10, 11), D(2024, 1, 10, 12), 1, 1),
+        (D(2024, 1, 10, 11), D(2024, 1, 10, 12), 999, 1),
+        (D(2024, 1, 31, 23), D(2024, 2, 1), 2, 1),
+    ]
+    alerts = streams.stream_late_row_alerts(spark, str(tmp_path)).collect()
+    assert sorted((r.kind, r.pickup_datetime, r.source_month, r.pickup_location_id, r.vendor_id, r.total_amount) for r in alerts) == [
+        ("after_month", D(2024, 3, 1), "2024-02", 2, 1, 12.0),
+        ("before_month", D(2024, 1, 31, 23), "2024-02", 2, 1, 12.0),
+        ("null_pickup", None, "2024-02", 2, 1, 12.0),
+        ("outside_calendar", D(2031, 1, 1), "2024-02", 2, 1, 12.0),
+    ]
