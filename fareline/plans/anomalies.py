@@ -6,7 +6,7 @@ minute.  Rates depend on trip length (base fares weigh more on short trips)
 and on the time of day, so each rate's median and median absolute deviation
 (MAD) are estimated per distance band and pickup hour, per distance band,
 and overall, in one ``rollup`` pass each (``percentile_approx``; at most
-8 x 24 + 8 + 1 groups, collected as a small lookup).  A trip is compared with
+8 x 25 + 8 + 1 groups, joined back as a small table).  A trip is compared with
 the finest of those groups holding at least ``min_group`` trips; its score is
 the largest robust z-score of its log rates.  Trips with a zero distance or
 duration skip the rates they cannot form.
@@ -50,49 +50,38 @@ def with_rates(fact: DataFrame) -> DataFrame:
     return fact.withColumns(cols)
 
 
-def _level_stats(df: DataFrame, values: dict[str, Column], accuracy: int, min_group: int) -> dict[str, dict[str, float]]:
-    """Median of each value per (band, hour), per band and overall; only
-    groups with at least ``min_group`` non-null values are kept."""
-    g = df.rollup("__band", "pickup_hour").agg(
-        *[F.count(v).alias(f"{n}__n") for n, v in values.items()],
-        *[F.percentile_approx(v, 0.5, accuracy).alias(n) for n, v in values.items()],
-    )
-    out: dict[str, dict[str, float]] = {n: {} for n in values}
-    for r in g.collect():  # at most 8 x 24 + 8 + 1 rows
-        band, hour = r["__band"], r["pickup_hour"]
-        key = "*" if band is None else (f"{band}:*" if hour is None else f"{band}:{hour}")
-        for n in values:
-            if r[f"{n}__n"] >= min_group and r[n] is not None:
-                out[n][key] = float(r[n])
-    return out
-
-
-def _lookup(stats: dict[str, float]) -> Column:
-    """The finest available group statistic for each row (NULL if none)."""
-    if not stats:
-        return F.lit(None).cast("double")
-    m = F.create_map(*[x for k, v in sorted(stats.items()) for x in (F.lit(k), F.lit(v))])
-    band = F.col("__band").cast("string")
-    return F.coalesce(
-        F.element_at(m, F.concat(band, F.lit(":"), F.col("pickup_hour").cast("string"))),
-        F.element_at(m, F.concat(band, F.lit(":*"))),
-        F.element_at(m, F.lit("*")),
-    )
+def _typical(df: DataFrame, values: dict[str, Column], accuracy: int, min_group: int) -> DataFrame:
+    """Median of each value for every (band, hour) of ``df``, taken from that group,
+    else from the band, else from all trips: the first with ``min_group`` values."""
+    medians = [F.when(F.count(v) >= min_group, F.percentile_approx(v, 0.5, accuracy)).alias(n) for n, v in values.items()]
+    level = F.grouping_id().alias("level")  # 0: band and hour, 1: band, 3: all
+    groups = df.rollup("__band", "pickup_hour").agg(level, *medians).collect()  # at most 8 x 25 + 8 + 1 rows
+    coarser = {(r["level"], r["__band"]): r for r in groups if r["level"]}
+
+    def finest(group, name: str) -> float | None:
+        levels = (group, coarser[1, group["__band"]], coarser[3, None])
+        return next((r[name] for r in levels if r[name] is not None), None)
+
+    rows = [(r["__band"], r["pickup_hour"], *[finest(r, n) for n in values]) for r in groups if r["level"] == 0]
+    columns = ["band int", "hour int", *[f"{n} double" for n in values]]
+    return df.sparkSession.createDataFrame(rows, ", ".join(columns))
+
+
+def _with_typical(df: DataFrame, typical: DataFrame) -> DataFrame:
+    same = F.col("__band").eqNullSafe(F.col("band")) & F.col("pickup_hour").eqNullSafe(F.col("hour"))
+    return df.join(F.broadcast(typical), same).drop("band", "hour")
 
 
 def anomaly_scores(fact: DataFrame, cut: float = ANOMALY_CUT, accuracy: int = 1000, min_group: int = 100) -> DataFrame:
-    """``(trip_sk, source_month, <rates>, score, is_anomaly, reasons)`` for every fact trip."""
+    """``(trip_sk, source_month, <rates>, score, is_anomaly, reasons)`` for every fact trip.
+
+    ``fact`` is read three times: pass a stored table."""
     rated = with_rates(fact)
-    logs = {n: F.col(f"__log_{n}") for n in RATES}
-    med = _level_stats(rated, logs, accuracy, min_group)
-    centered = rated.withColumns({f"__med_{n}": _lookup(med[n]) for n in RATES})
+    centered = _with_typical(rated, _typical(rated, {f"__med_{n}": F.col(f"__log_{n}") for n in RATES}, accuracy, min_group))
     devs = {n: F.abs(F.col(f"__log_{n}") - F.col(f"__med_{n}")) for n in RATES}
-    mad = _level_stats(centered, devs, accuracy, min_group)
-    scored = centered.withColumns(
-        {
-            f"z_{n}": devs[n] / F.greatest(F.lit(MAD_SCALE) * _lookup(mad[n]), F.lit(1e-9))
-            for n in RATES
-        }
+    scaled = _with_typical(centered, _typical(centered, {f"__mad_{n}": devs[n] for n in RATES}, accuracy, min_group))
+    scored = scaled.withColumns(
+        {f"z_{n}": devs[n] / F.greatest(F.lit(MAD_SCALE) * F.col(f"__mad_{n}"), F.lit(1e-9)) for n in RATES}
     )
     score = F.greatest(*[F.coalesce(F.col(f"z_{n}"), F.lit(0.0)) for n in RATES])
     reasons = F.concat_ws(",", *[F.when(F.col(f"z_{n}") > F.lit(cut), F.lit(n)) for n in RATES])

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 
 def hourly_counts(fact: DataFrame) -> DataFrame:
-    """``(zone_key, hour_start, trips)`` for hours with at least one pickup."""
+    """``(zone_key, hour_start, trips, last_month)`` for hours with at least one pickup;
+    ``last_month`` is the newest file month among them."""
     hour_start = F.to_timestamp_ntz(F.concat(F.col("pickup_date_key").cast("string"), F.lit(" "), F.lpad(F.col("pickup_hour").cast("string"), 2, "0"), F.lit(":00:00")))
-    return fact.groupBy(F.col("pickup_zone_key").alias("zone_key"), hour_start.alias("hour_start")).agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
+    return fact.groupBy(F.col("pickup_zone_key").alias("zone_key"), hour_start.alias("hour_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.max("source_month").alias("last_month")
+    )
 
 
 def seasonal_forecast(counts: DataFrame, history_end, weeks: int = 4) -> DataFrame:
