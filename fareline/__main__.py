@@ -4,6 +4,9 @@ Commands
   rebuild   --trips GLOB --zones PATH --warehouse DIR      full rebuild, gated, published
   reload    --month YYYY-MM --file PATH --warehouse DIR    replace one month from its new file
   backfill  --trips GLOB --zones PATH --warehouse DIR      month-by-month load from empty tables
+  refresh   --trips GLOB --warehouse DIR                   load only the months whose files are new or changed
+  undo      --warehouse DIR                                take back the latest publish
+  repair    --warehouse DIR                                correct trips that month reloads left twice or lost
   revise    --zones PATH --warehouse DIR                   publish a new zone lookup, count the trips that lose a zone
   release   --warehouse DIR                                move quarantined trips that now resolve into silver and the fact
   counts    --warehouse DIR                                row count of every published table
@@ -34,7 +37,7 @@ def _session(cores: str) -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="fareline")
-    p.add_argument("command", choices=["rebuild", "reload", "backfill", "revise", "release", "counts", "mart"])
+    p.add_argument("command", choices=["rebuild", "reload", "backfill", "refresh", "undo", "repair", "revise", "release", "counts", "mart"])
     p.add_argument("--trips")
     p.add_argument("--zones")
     p.add_argument("--file")
@@ -46,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     a = p.parse_args(argv)
 
     spark = _session(a.master)
-    from fareline.plans import revisions
+    from fareline.plans import recovery, revisions
     from fareline.plans import warehouse as wh
     from fareline.plans.marts import MART_VIEWS
     from fareline.plans.quality import GateFailure
@@ -66,6 +69,12 @@ def main(argv: list[str] | None = None) -> int:
             if not store.has("dim_zone"):
                 wh.build_dimensions_only(spark, store, scan_lookup(spark, a.zones))
             print("published months:", ", ".join(wh.backfill_months(spark, store, scan_files(spark, a.trips))))
+        elif a.command == "refresh":
+            recovery.load_changed_months(spark, store, scan_files(spark, a.trips)).orderBy("source_month").show(a.limit, truncate=False)
+        elif a.command == "undo":
+            print(f"published version {recovery.undo_publish(spark, store)}")
+        elif a.command == "repair":
+            recovery.repair_after_reload(spark, store, register=False).groupBy("change").count().show()
         elif a.command == "revise":
             moved = revisions.publish_zone_revision(spark, store, scan_lookup(spark, a.zones), register=False)
             print(f"trips without a zone: {moved.count()}")
@@ -80,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
                 return 2
             dims = wh.published_dimensions(store)
             MART_VIEWS[view](store.read("fact_trip", FACT_SCHEMA), dims).show(a.limit, truncate=False)
-    except (GateFailure, ValueError) as e:
+    except (GateFailure, LookupError, ValueError) as e:
         print(str(e), file=sys.stderr)
         return 1
     return 0

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.jobs import inputs
-from fareline.plans import audits, history, revisions
+from fareline.functions import round_half_away
+from fareline.plans import audits, history, recovery, revisions
 from fareline.plans import warehouse as wh
 from fareline.plans.marts import MART_VIEWS
 from fareline.plans.quality import fact_gate_report
-from fareline.schemas import DIM_ZONE_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
+from fareline.plans.trips import removed_trips
+from fareline.schemas import DIM_ZONE_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA, RAW_SCHEMA, REMOVED_SCHEMA, SILVER_SCHEMA
 from fareline.sources import TableStore, align_by_name, land_raw, work_dir, written
 
 RELOAD_MONTH = "2024-04"
@@ -72,6 +74,16 @@ def build_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _build_only(spark, tables_dir, "quarantine_trips", QUARANTINE_SCHEMA)
 
 
+def build_removed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every landed row that silver leaves out, with the rule that removed it."""
+    store = _store(spark, "build_removed_trips")
+    dims_staged, dims = wh.stage_dimensions(spark, store, inputs.zone_lookup(spark, tables_dir))
+    raw = store.stage("raw_yellow_trips", land_raw(inputs.trip_records(spark, tables_dir), refuse_blank=True))
+    removed = store.stage("removed_trips", wh.by_month_files(removed_trips(store.read_staged(raw, RAW_SCHEMA), dims)), months=raw.months)
+    store.publish([*dims_staged, raw, removed])
+    return store.read("removed_trips", REMOVED_SCHEMA)
+
+
 def build_fact_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project silver into the trip-grain ``fact_trip``."""
     return _build_only(spark, tables_dir, "fact_trip", FACT_SCHEMA)
@@ -227,10 +239,27 @@ def restore_marts(spark: SparkSession, tables_dir: str, month: str = RELOAD_MONT
     return reduce(DataFrame.unionByName, [session.table(v).agg(*counts).select(F.lit(v).alias("view_name"), "rows", "trips") for v in views])
 
 
+def undo_reload(spark: SparkSession, tables_dir: str, month: str = RELOAD_MONTH) -> DataFrame:
+    """Rebuild, reload a month, take the reload back, and report the rows and
+    the total amount of the four trip tables after each of the three publishes."""
+    store = _rebuilt(spark, tables_dir, "undo_reload")
+    wh.reload_month(spark, store, month, inputs.trip_reissue(spark, tables_dir), register=False)
+    newest = recovery.undo_publish(spark, store)
+    figures = [F.count(F.lit(1)).alias("rows"), round_half_away(F.sum("total_amount"), 2).alias("total")]
+    parts = []
+    for number, version in enumerate(range(newest - 2, newest + 1), 1):
+        entries = store.map_at(version)
+        for table in wh.MONTH_TABLES:
+            found = store.read(table, wh.TABLES[table], entries).agg(*figures)
+            parts.append(found.select(F.lit(number).cast("long").alias("publish_no"), F.lit(table).alias("table_name"), "rows", "total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 __all__ = [
     "backfill_months",
     "build_fact_trip",
     "build_quarantine",
+    "build_removed_trips",
     "build_silver_trips",
     "build_zone_dimension",
     "full_rebuild",
@@ -246,5 +275,6 @@ __all__ = [
     "restore_marts",
     "run_quality_gates",
     "scan_drifting_files",
+    "undo_reload",
     "upsert_silver_by_trip_key",
 ]

@@ -227,4 +227,15 @@ def daily_metrics_restatement(spark: SparkSession, tables_dir: str, month: str =
     return restatement.daily_restatement(published, restatement.daily_parts(fact_trip(reissued)), month)
 
 
+def peak_trips_underway(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most trips under way at the same moment on each day, and when."""
+    return reports.peak_trips_underway(inputs.layers(spark, tables_dir).silver)
+
+
+def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue by fares, tips, tolls, taxes and surcharges, and what they leave unexplained."""
+    raw = land_raw(inputs.trip_records(spark, tables_dir), refuse_blank=True, keep=reports.SURCHARGES)
+    return reports.revenue_breakdown(raw, inputs.dimensions(spark, tables_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions import percent, round_half_away, sum_where
-from fareline.operators import bounded_broadcast, enrich, enrich_roles, share_within, suppress_small
+from fareline.functions import count_where, percent, round_half_away, sum_where
+from fareline.operators import bounded_broadcast, enforce_references, enrich, enrich_roles, keep_first, share_within, suppress_small
 from fareline.operators.medians import exact_medians
 from fareline.plans.dimensions import SENTINEL_BOROUGHS, Dimensions
 from fareline.plans.marts import _tip_sums, daily_metrics, tip_eligible
+from fareline.plans.trips import DEFAULT_RULES, SURVIVOR_ORDER, CleaningRules, clean_trips, with_trip_key, zone_and_date_refs
 
 
 def vendor_share_by_month(fact: DataFrame, dims: Dimensions) -> DataFrame:
@@ -341,3 +342,49 @@ def zone_daily_series(fact: DataFrame, dims: Dimensions) -> DataFrame:
     return grid.join(per_day, ["location_id", "date_key"], "left").select(
         F.col("location_id").cast("int").alias("location_id"), *dims.date.columns, F.coalesce("trips", F.lit(0)).alias("trips"), revenue
     )
+
+
+def peak_trips_underway(silver: DataFrame) -> DataFrame:
+    """Per date, the most trips under way at one moment and the first moment with that many.
+
+    A trip is under way from its pickup up to, but not including, its dropoff,
+    on every date that it touches.  Starts and ends are added up per second
+    first, so a date has at most some 86,400 rows to run through.
+    """
+    last_moment = F.col("dropoff_datetime") - F.expr("interval 1 microsecond")
+    dates = F.sequence(F.to_date("pickup_datetime"), F.to_date(last_moment))
+    daily = silver.select("pickup_datetime", "dropoff_datetime", F.explode(dates).alias("trip_date"))
+    midnight = F.col("trip_date").cast("timestamp_ntz")
+    ends = F.array(
+        F.struct(F.greatest("pickup_datetime", midnight).alias("moment"), F.lit(1).alias("step")),
+        F.struct(F.col("dropoff_datetime").alias("moment"), F.lit(-1).alias("step")),
+    )
+    # What ends on a later date needs no end on this one.
+    steps = daily.select("trip_date", F.inline(ends)).where(F.to_date("moment") == F.col("trip_date"))
+    steps = steps.groupBy("trip_date", "moment").agg(F.sum("step").alias("step"))
+    underway = steps.withColumn("trips", F.sum("step").over(Window.partitionBy("trip_date").orderBy("moment")))
+    return underway.groupBy("trip_date").agg(
+        F.max("trips").alias("peak_trips"), F.min_by("moment", F.struct(-F.col("trips"), "moment")).alias("peak_time")
+    )
+
+
+#: Money columns of the trip files that the raw table leaves out.
+SURCHARGES = ["extra", "mta_tax", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee"]
+
+
+def revenue_breakdown(raw: DataFrame, dims: Dimensions, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per file month and part of the price: its sum (2 dp) over silver trips, and the trips that paid it.
+
+    ``raw`` also has the SURCHARGES.  'unexplained' is what the parts leave of
+    ``total_amount``; trips without a total are left out, and a null part is 0.
+    """
+    keyed = with_trip_key(clean_trips(raw, rules)).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    trips = enforce_references(keep_first(keyed, ["trip_sk"], SURVIVOR_ORDER + SURCHARGES), zone_and_date_refs(dims))
+    parts = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ["fare_amount", "tip_amount", *SURCHARGES]}
+    parts["unexplained"] = F.col("total_amount") - sum(parts.values(), F.lit(0.0))
+    sums = [
+        F.struct(F.lit(name).alias("part"), round_half_away(F.sum(part), 2).alias("amount"), count_where(round_half_away(part, 2) != 0).alias("trips"))
+        for name, part in parts.items()
+    ]
+    months = trips.where("total_amount is not null").groupBy("source_month").agg(F.array(*sums).alias("parts"))
+    return months.select("source_month", F.inline("parts"))

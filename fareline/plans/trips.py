@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import minutes_crossed, surrogate_key
 from fareline.operators import keep_first
 from fareline.operators.joins import Reference, enforce_references, reference_flags
 from fareline.plans.dimensions import Dimensions
-from fareline.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS, names
+from fareline.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, REMOVED_COLUMNS, SILVER_COLUMNS, names
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,9 @@ TRIP_KEY_COLUMNS = [
 # Survivor of a repeated trip key: least by these, ascending, NULLs last.
 SURVIVOR_ORDER = ["source_month", "fare_amount", "tip_amount", "trip_distance", "payment_type", "passenger_count"]
 
+# Identical rows written out from their count in one step.
+COPIES_AT_ONCE = 10_000
+
 REJECTION_RULES = ["fare_not_positive", "distance_out_of_range", "dropoff_not_after_pickup", "minutes_out_of_range"]
 
 
@@ -146,6 +149,38 @@ def quarantine_trips(raw: DataFrame, dims: Dimensions) -> DataFrame:
     return flagged.filter(bad).select(*names(QUARANTINE_COLUMNS))
 
 
+def removed_trips(raw: DataFrame, dims: Dimensions, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Every raw row that :func:`silver_trips` leaves out, repeats kept, with the rule that removed it.
+
+    ``removed_by`` is the first that applies: a cleaning rule, 'repeated_trip'
+    if another row of the trip survives (of identical rows one does), or the
+    reference that has no match.  Raw rows of a month are its silver rows and
+    these.
+
+    Identical rows are counted before the shuffle and written out again after
+    it, a bounded number at a time, so they are never gathered.
+    """
+    columns = names(RAW_COLUMNS)
+    failed = F.coalesce(*[F.when(fails, name) for name, fails in rule_failures(rules).items()])
+    rejected = raw.withColumn("removed_by", failed).where("removed_by is not null")
+
+    variants = with_trip_key(clean_trips(raw, rules)).groupBy("trip_sk", *columns).agg(F.count(F.lit(1)).alias("copies"))
+    order = Window.partitionBy("trip_sk").orderBy(*[F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER])
+    ranked = variants.withColumn("survives", F.row_number().over(order) == 1).withColumn("__pickup_date", F.to_date("pickup_datetime"))
+    issues = ["pickup_issue", "dropoff_issue", "date_issue"]
+    flagged = reference_flags(ranked, zone_and_date_refs(dims, "__pickup_date"), issues)
+    issue = F.when(F.col("survives"), F.coalesce(*issues))
+    removals = F.array(
+        F.struct(F.lit("repeated_trip").alias("removed_by"), (F.col("copies") - F.col("survives").cast("long")).alias("n")),
+        F.struct(issue.alias("removed_by"), issue.isNotNull().cast("long").alias("n")),
+    )
+    counted = flagged.select(*columns, F.inline(removals)).where("n > 0")
+    blocks = counted.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / COPIES_AT_ONCE))))
+    in_block = F.least(F.lit(COPIES_AT_ONCE), F.col("n") - F.col("block") * COPIES_AT_ONCE).cast("int")
+    repeats = blocks.withColumn("copy", F.explode(F.array_repeat(F.lit(True), in_block)))
+    return rejected.select(*names(REMOVED_COLUMNS)).unionByName(repeats.select(*names(REMOVED_COLUMNS)))
+
+
 def fact_trip(silver: DataFrame) -> DataFrame:
     """Trip-grain fact of keys and measures; values unchanged, timestamps dropped."""
     return silver.select(

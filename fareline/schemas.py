@@ -52,6 +52,8 @@ QUARANTINE_COLUMNS = RAW_COLUMNS + [
     ("date_issue", T.StringType()),
 ]
 
+REMOVED_COLUMNS = RAW_COLUMNS + [("removed_by", T.StringType())]
+
 FACT_COLUMNS = [
     ("trip_sk", T.StringType()),
     ("source_month", T.StringType()),
@@ -122,6 +124,7 @@ def names(columns) -> list[str]:
 RAW_SCHEMA = struct(RAW_COLUMNS)
 SILVER_SCHEMA = struct(SILVER_COLUMNS)
 QUARANTINE_SCHEMA = struct(QUARANTINE_COLUMNS)
+REMOVED_SCHEMA = struct(REMOVED_COLUMNS)
 FACT_SCHEMA = struct(FACT_COLUMNS)
 DIM_ZONE_SCHEMA = struct(DIM_ZONE_COLUMNS)
 DIM_DATE_SCHEMA = struct(DIM_DATE_COLUMNS)

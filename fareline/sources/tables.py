@@ -100,9 +100,12 @@ class TableStore:
         versions = self._versions()
         if not versions:
             return 0, []
-        newest = versions[-1]
-        rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path(LOG_TABLE)}/version={newest}").collect()
-        return newest, sorted((r["table_name"], r["source_month"], r["load_id"], bool(r["has_files"])) for r in rows)
+        return versions[-1], self.map_at(versions[-1])
+
+    def map_at(self, version: int) -> list[tuple[str, str | None, str, bool]]:
+        """The entries of one published version; with :meth:`read`, its tables as they were."""
+        rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path(LOG_TABLE)}/version={version}").collect()
+        return sorted((r["table_name"], r["source_month"], r["load_id"], bool(r["has_files"])) for r in rows)
 
     def months(self, table: str) -> list[str]:
         _, entries = self.current_map()
@@ -168,8 +171,24 @@ class TableStore:
         current entries.
         """
         version, entries = self.current_map()
+        return self._log(version, self.after(entries, staged, replace_tables, add_to))
+
+    def undo(self) -> int:
+        """Publish the tables as they were before the newest version; returns the new version.
+
+        All tables change together, and no table is written again.  The undone
+        version stays in the log, so a second undo brings it back.  Without an
+        earlier version this raises :class:`LookupError` and changes nothing.
+        """
+        versions = self._versions()
+        if len(versions) < 2:
+            raise LookupError("there is no earlier publish to return to")
+        return self._log(versions[-1], self.map_at(versions[-2]))
+
+    def _log(self, version: int, entries: list[tuple[str, str | None, str, bool]]) -> int:
+        """Make ``entries`` the published map, as the version that follows ``version``."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [(*entry, now) for entry in self.after(entries, staged, replace_tables, add_to)]
+        rows = [(*entry, now) for entry in entries]
         # A new folder per version; a number whose folder exists (taken by a
         # crashed publish that left no committed file) is skipped, never reused.
         log_rows = literal_frame(self.spark, rows, LOG_SCHEMA).coalesce(1)
