@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fareline.jobs import inputs
 from fareline.plans import audits, lookups, reports, restatement
 from fareline.plans.marts import daily_metrics
+from fareline.plans.profile import file_profile
 from fareline.plans.trips import cleaned_keyed, fact_trip, for_month, silver_trips
 from fareline.plans.warehouse import month_only
 from fareline.sources import written
@@ -238,4 +239,15 @@ def revenue_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_breakdown(raw, inputs.dimensions(spark, tables_dir))
 
 
+def monthly_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column of every monthly file, first issues and re-issues: type, nulls, different values and range."""
+    tables = {False: inputs.trip_records(spark, tables_dir), True: inputs.trip_reissue(spark, tables_dir)}
+    columns = sorted({name.lower() for rows in tables.values() for name in rows.columns} - {"source_file"})
+    first, again = (
+        file_profile(rows, columns).select("source_file", F.lit(reissued).alias("reissued"), "column_name", "kind", "rows", "nulls", "distinct_values", "least", "greatest")
+        for reissued, rows in tables.items()
+    )
+    return first.unionByName(again)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]
