@@ -1,19 +1,19 @@
-"""Approximate nearest neighbours from balanced posting lists.
+"""Exact nearest neighbours by way of balanced posting lists.
 
 A bounded sample is halved again and again into equally large parts, whose means, moved a few
 times to the middle of what is nearest to them, are the centroids; so dense regions get more
 lists, and no list is much longer than another. Each vector joins the list of its nearest
-centroid, and those of others nearly as near, so that neighbours across a border meet. A graph over the centroids, small enough for every task,
-leads to the nearest ones. A query reads the lists whose centroid is within a certain ratio of
-its nearest centroid's distance; queries from the sample, compared with all of it, tell which
-ratio finds nearly all neighbours. A query whose lists hold fewer neighbours than asked for, as
-in a small group far from all else, is compared with every vector.
+centroid. A graph over the centroids, small enough for every task, leads a query to its nearest
+lists, and what they hold tells how far its neighbours can be at most. The query is then compared
+with every list that can hold something as near, by the distance of the list's centroid and the
+list's radius. So no neighbour is missed, whatever the vectors are like; vectors in groups need
+few lists, evenly spread ones most of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,12 @@ from fareline.sources import written
 SAMPLE = 50_000
 #: Vectors per list, as far as the sample allows, and sampled vectors that a centroid needs.
 LIST_SIZE, LEAST_SAMPLED = 100, 12
-#: A vector also joins lists whose centroid is so many times as far as its nearest one.
-JOIN_RATIO = 1.005
-#: Share of neighbours that a search shall find, and sampled queries that show how to.
-TARGET_RECALL, TRIALS = 0.97, 500
+#: Lists that a query reads to learn how far its neighbours can be.
+FIRST_LISTS = 8
 #: Neighbours of a centroid in the graph.
 GRAPH_LINKS = 24
-#: Vectors that one task compares at a time.
-BLOCK_VECTORS = 20_000
+#: Vectors and queries that one task compares at a time, and the blocks that fewer vectors make.
+BLOCK_VECTORS, BLOCK_QUERIES, LEAST_BLOCKS = 100_000, 100_000, 48
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -44,15 +42,13 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Centroids, for each the nearest others, and how far beyond its nearest centroid a
-    query looks."""
+    """Centroids, and for each the nearest others."""
 
     centroids: np.ndarray
     links: np.ndarray
-    search_ratio: float = 1.0
 
     @staticmethod
-    def fit(sample: np.ndarray, lists: int, k: int) -> CentroidGraph:
+    def fit(sample: np.ndarray, lists: int) -> CentroidGraph:
         parts = [np.arange(len(sample))]
         while len(parts) < lists:
             halves = []
@@ -78,33 +74,19 @@ class CentroidGraph:
         near = np.argsort(apart, axis=1, kind="stable")[:, :GRAPH_LINKS]
         # A few far links keep the graph in one piece.
         far = (np.arange(len(parts))[:, None] + (1 << np.arange(len(parts).bit_length()))) % len(parts)
-        graph = CentroidGraph(centroids, np.concatenate([near, far], axis=1))
-        return replace(graph, search_ratio=graph._needed_ratio(sample, k))
-
-    def _needed_ratio(self, sample: np.ndarray, k: int) -> float:
-        trials = sample[:TRIALS]
-        apart = _distances(trials, sample)
-        apart[np.arange(len(trials)), np.arange(len(trials))] = np.inf
-        neighbours = np.argpartition(apart, min(k, len(sample)) - 1, axis=1)[:, :k]
-        to_lists = _distances(trials, self.centroids)
-        ratios = []
-        for own, near in zip(to_lists, neighbours, strict=True):
-            of, lists = self.lists_of(sample[near])
-            first = np.searchsorted(of, np.arange(len(near)))
-            ratios.append(np.minimum.reduceat(own[lists], first) / max(own.min(), 1e-12))
-        return float(np.sqrt(np.quantile(np.concatenate(ratios), TARGET_RECALL))) * (1 + 1e-9)
-
-    def lists_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(point, centroid) for the lists that vectors join. All centroids are compared, so
-        that none is misplaced."""
-        apart = _distances(points, self.centroids)
-        return np.nonzero(apart <= apart.min(1)[:, None] * JOIN_RATIO**2)
+        return CentroidGraph(centroids, np.concatenate([near, far], axis=1))
+
+    def list_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The list that each vector joins, and the distance from its centroid. All centroids
+        are compared, so that none is misplaced."""
+        nearest = _distances(points, self.centroids).argmin(1)
+        return nearest, np.sqrt(((points - self.centroids[nearest]) ** 2).sum(1))
 
     def near_lists(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(point, centroid) for the lists that queries read.
+        """(point, centroid) for the lists that queries read first.
 
         All queries walk the graph together: each looks at the neighbours of the best centroid
-        it has not yet followed, until no centroid within the ratio is left.
+        it has not yet followed, until that is farther than the lists it has found.
         """
         n, rows = len(self.centroids), np.arange(len(points))
         seen = np.full((len(points), n), np.inf)
@@ -112,13 +94,17 @@ class CentroidGraph:
         squares, norms = np.einsum("ij,ij->i", self.centroids, self.centroids), np.einsum("ij,ij->i", points, points)
         start = np.linspace(0, n - 1, min(n, 16)).astype(int)
         seen[:, start] = open_[:, start] = _distances(points, self.centroids[start])
-        active = rows
+        active, last = rows, min(n, FIRST_LISTS) - 1
         while True:
             best = open_[active].argmin(1)
-            going = open_[active, best] <= seen[active].min(1) * self.search_ratio**2
+            going = open_[active, best] < np.inf
+            going &= open_[active, best] <= np.partition(seen[active], last, axis=1)[:, last]
             active, best = active[going], best[going]
             if not len(active):
-                return np.nonzero(seen <= seen.min(1)[:, None] * self.search_ratio**2)
+                found = np.argpartition(seen, last, axis=1)[:, : last + 1]
+                point = np.repeat(rows, last + 1)
+                known = np.isfinite(seen[point, found.ravel()])
+                return point[known], found.ravel()[known]
             open_[active, best] = np.inf
             links = self.links[best]
             new = np.isinf(seen[active[:, None], links])
@@ -127,51 +113,131 @@ class CentroidGraph:
             seen[at, link] = open_[at, link] = d
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Which blocks of vectors the lists lie in: from `first` to `last`, and the lists' radii."""
+
+    graph: CentroidGraph
+    first: np.ndarray
+    last: np.ndarray
+    radius: np.ndarray
+
+    def in_reach(self, points: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(point, block) for the blocks that can hold a vector within a point's bar."""
+        apart = np.sqrt(_distances(points, self.graph.centroids))
+        # Products round, by far less than a millionth of the vectors' own lengths.
+        slack = 1e-6 * (np.linalg.norm(points, axis=1)[:, None] + np.linalg.norm(self.graph.centroids, axis=1)[None, :])
+        reached = apart <= bars[:, None] + self.radius[None, :] + slack
+        block = np.arange(self.last.max() + 1)
+        holds = (self.first[:, None] <= block) & (block <= self.last[:, None])
+        return np.nonzero(reached.astype(np.float32) @ holds.astype(np.float32))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _placed(lists_of: Callable[[np.ndarray], tuple]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_columns(columns_of: Callable[[pa.RecordBatch], dict[str, pa.Array]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
-                point, centroid = lists_of(_matrix(part.column("vector")))
-                lists = pa.ListArray.from_arrays(np.searchsorted(point, np.arange(len(part) + 1)).astype(np.int32), pa.array(centroid.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "lists"])
-
-    return place
+                new = columns_of(part)
+                yield pa.RecordBatch.from_arrays([*part.columns, *new.values()], [*part.schema.names, *new])
+
+    return extend
+
+
+def _grouped(row: np.ndarray, value: np.ndarray, rows: int) -> pa.Array:
+    """A list of values for each row; `row` ascends."""
+    return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32), pa.array(value.astype(np.int32)))
+
+
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The rows without those that cannot be among any query's k nearest: of equal vectors,
+    only the k + 1 smallest ids can, one of which may be the query's own."""
+    key = (vectors * np.cos(np.arange(vectors.shape[1]))).sum(1)
+    order = np.lexsort((ids, key))
+    at = np.flatnonzero(key[order[1:]] == key[order[:-1]])
+    same = np.zeros(len(order), bool)
+    for part in np.array_split(at, -(-len(at) // 10_000) or 1):
+        same[part + 1] = (vectors[order[part + 1]] == vectors[order[part]]).all(1)
+    new_id = ~same
+    new_id[1:] |= ids[order[1:]] != ids[order[:-1]]
+    count = np.cumsum(new_id)
+    before = np.maximum.accumulate(np.where(same, 0, count - 1))
+    return np.sort(order[new_id & (count - before <= k + 1)])
+
+
+def _within(asked: np.ndarray, bars: np.ndarray, stored: np.ndarray, need: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query, vector, distance) for at least the `need` nearest vectors of each query, as far as
+    they lie within its bar. Products in single precision leave out what is surely farther."""
+
+    def exact(row: np.ndarray, column: np.ndarray) -> np.ndarray:
+        parts = zip(*(np.array_split(x, -(-len(row) // 50_000) or 1) for x in (row, column)), strict=True)
+        return np.concatenate([np.sqrt(((asked[r] - stored[c]) ** 2).sum(1)) for r, c in parts])
+
+    centre = stored.mean(0)
+    a, b = asked - centre, stored - centre
+    kind = np.float32 if max(np.abs(a).max(), np.abs(b).max()) < 1e15 else np.float64
+    sure = 1 - 4 * (a.shape[1] + 8) * float(np.finfo(kind).eps)
+    a_half, b_half = (sure * np.einsum("ij,ij->i", x, x) / 2 for x in (a, b))
+    a, b = np.column_stack([a, np.full(len(a), -1.0)]).astype(kind), np.column_stack([b, b_half]).astype(kind)
+    bars = bars * (1 + 1e-12)
+    for i in range(0, len(a), 256):
+        rows = np.arange(i, min(i + 256, len(a)))
+        for j in range(0, len(b), 8192):
+            near = a[rows] @ b[j : j + 8192].T
+            width = near.shape[1]
+            hits = np.flatnonzero(near >= (a_half[rows] - bars[rows] ** 2 / 2).astype(kind)[:, None])
+            if len(hits) > 4 * need * len(rows) and width > need:
+                # The farthest of any `need` vectors is a bar, too.
+                best = np.argpartition(near, width - need, axis=1)[:, width - need :]
+                far = exact(np.repeat(rows, need), j + best.ravel()).reshape(-1, need).max(1)
+                bars[rows] = np.minimum(bars[rows], far * (1 + 1e-12))
+                hits = np.flatnonzero(near >= (a_half[rows] - bars[rows] ** 2 / 2).astype(kind)[:, None])
+            row, column = i + hits // width, j + hits % width
+            distance = exact(row, column)
+            close = distance <= bars[row]
+            yield row[close], column[close], distance[close]
 
 
 def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def nearest(query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The k nearest of each query; a vector found twice counts once."""
+        order = np.lexsort((score, vec, query))
+        query, vec, score = query[order], vec[order], score[order]
+        new = np.append(True, (query[1:] != query[:-1]) | (vec[1:] != vec[:-1]))[: len(query)]
+        query, vec, score = query[new], vec[new], score[new]
+        order = np.lexsort((vec, score, query))
+        query, vec, score = query[order], vec[order], score[order]
+        keep = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[keep], vec[keep], score[keep]
+
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        queries, vectors = (t.combine_chunks().to_batches() for t in (queries, vectors))
-        found: list[tuple[np.ndarray, ...]] = []
-        if queries and vectors:
-            (queries,), (vectors,) = queries, vectors
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        if len(queries) and len(vectors):
+            (queries,), (vectors,) = (t.combine_chunks().to_batches() for t in (queries, vectors))
             asked, stored = _matrix(queries.column("vector")), _matrix(vectors.column("vector"))
             query_ids, ids = queries.column("vec_id").to_numpy(), vectors.column("vec_id").to_numpy()
-            ask_list, store_list = queries.column("list").to_numpy(), vectors.column("list").to_numpy()
+            ask_list, store_list, bars = queries.column("list").to_numpy(), vectors.column("list").to_numpy(), queries.column("bar").to_numpy()
             ask_order, store_order = np.argsort(ask_list, kind="stable"), np.argsort(store_list, kind="stable")
+            found, held = [best], 0
             for key in np.intersect1d(ask_list, store_list):
                 q = ask_order[slice(*np.searchsorted(ask_list[ask_order], [key, key + 1]))]
                 v = store_order[slice(*np.searchsorted(store_list[store_order], [key, key + 1]))]
-                for q_part in np.array_split(q, -(-len(q) // 256)):
-                    near = _distances(asked[q_part], stored[v])
-                    near[query_ids[q_part][:, None] == ids[v][None, :]] = np.inf
-                    bar = np.partition(near, min(k, len(v)) - 1, axis=1)[:, min(k, len(v)) - 1 : min(k, len(v))]
-                    # Products round: keep what may be as near as the k-th, then measure exactly.
-                    row, column = np.nonzero((near <= bar * (1 + 1e-9) + 1e-9) & np.isfinite(near))
-                    exact = np.sqrt(((asked[q_part[row]] - stored[v[column]]) ** 2).sum(1))
-                    found.append((query_ids[q_part[row]], ids[v[column]], exact))
-        query, vec, score = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [])
-        # The k nearest of each query in this block; a vector in two lists counts once.
-        order = np.lexsort((vec, score, query))
-        query, vec, score = (np.asarray(x)[order.astype(int)] for x in (query, vec, score))
-        new = np.append(True, (query[1:] != query[:-1]) | (vec[1:] != vec[:-1]))[: len(query)]
-        query, vec, score = query[new], vec[new], score[new]
-        keep = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return pa.table({"query_id": pa.array(query[keep], pa.int64()), "vec_id": pa.array(vec[keep], pa.int64()), "score": pa.array(score[keep], pa.float64())})
+                v = v[_first_copies(stored[v], ids[v], k)]
+                # So many rows hold k other ids than the query's own, even if ids repeat.
+                need = (k + 1) * int(np.unique(ids[v], return_counts=True)[1].max())
+                for row, column, score in _within(asked[q], bars[q], stored[v], need):
+                    query, vec = query_ids[q[row]], ids[v[column]]
+                    other = query != vec
+                    found.append((query[other], vec[other], score[other]))
+                    held += len(query)
+                    if held > 2_000_000:
+                        found, held = [nearest(*(np.concatenate(x) for x in zip(*found, strict=True)))], 0
+            best = nearest(*(np.concatenate(x) for x in zip(*found, strict=True)))
+        return pa.table({"query_id": pa.array(best[0], pa.int64()), "vec_id": pa.array(best[1], pa.int64()), "score": pa.array(best[2], pa.float64())})
 
     return search
 
@@ -179,7 +245,8 @@ def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector) without vectors that are null, empty, zero or hold a null or a
     number that is not finite."""
-    vector = F.col("embedding").cast("array<double>")
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return (
         vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
@@ -190,7 +257,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def _nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest among the vectors that share a block and
-    a list with the query. Both sides have block, list, vec_id and vector."""
+    a list with the query, if within its bar. Both sides have block, list, vec_id and vector."""
     near = queries.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(_search(k), "query_id long, vec_id long, score double")
     best = near.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
@@ -198,7 +265,7 @@ def _nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k nearest of `vectors` found for each of `queries`.
+    """(query_id, rank, vec_id, score): the k nearest of `vectors` for each of `queries`.
 
     Both have vec_id and embedding; vectors of another length than most take no part. `score` is the Euclidean distance in
     double precision; ties go to the smaller vec_id. A vector is never its own neighbour.
@@ -214,30 +281,48 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
     if not total:
         return asked.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
     wanted = max(1, min(total // LIST_SIZE, len(sample) // LEAST_SAMPLED))
-    graph = CentroidGraph.fit(_matrix(sample.column("vector").chunk(0)), wanted, k)
-
-    fields = "vec_id long, vector array<double>, lists array<int>"
-    postings = written(stored.mapInArrow(_placed(graph.lists_of), fields), "postings").withColumn("list", F.explode("lists")).drop("lists")
-    # A long list is cut into parts, each of which meets the queries on its own. There is one
-    # row per centroid, so the sizes are small whatever the number of vectors.
-    sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("parts"), F.count("*").alias("size"))
-    blocks = F.lit(max(1, -(-total // BLOCK_VECTORS)) * 3)
-    sizes = F.broadcast(sizes)
-    block = F.pmod(F.xxhash64("list", "part"), blocks).alias("block")
-    placed = postings.join(sizes, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    probes = asked.mapInArrow(_placed(graph.near_lists), fields).withColumn("list", F.explode("lists"))
-    probes = probes.join(sizes, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = written(_nearest(*(side.select(block, "list", "vec_id", "vector") for side in (probes, placed)), k), "neighbours")
-
-    full = found.groupBy("query_id").count().where(F.col("count") >= k)
-    short = written(asked.join(full, asked.vec_id == full.query_id, "left_anti"), "short-queries")
-    if not (left := short.count()):
-        return found
-    # Each part of these queries meets each part of the vectors in a task of its own.
-    query_parts, vector_parts = (-(-n // BLOCK_VECTORS) for n in (left, total))
-    q, v = (F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int") for n in (query_parts, vector_parts))
-    every_q, every_v = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (query_parts, vector_parts))
-    pairs = short.select("*", q.alias("q"), every_v.alias("v")), stored.select("*", v.alias("v"), every_q.alias("q"))
-    pair = F.col("q") * vector_parts + F.col("v")
-    compared = _nearest(*(side.select(pair.alias("block"), F.lit(0).alias("list"), "vec_id", "vector") for side in pairs), k)
-    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").union(compared)
+    graph = CentroidGraph.fit(_matrix(sample.column("vector").chunk(0)), wanted)
+
+    def joined(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        nearest, away = graph.list_of(_matrix(part.column("vector")))
+        return {"list": pa.array(nearest.astype(np.int32)), "away": pa.array(away)}
+
+    def fields(side: DataFrame) -> str:
+        return f"vec_id long, vector {side.schema['vector'].dataType.simpleString()}"
+
+    postings = written(stored.mapInArrow(_with_columns(joined), f"{fields(stored)}, list int, away double"), "postings")
+    # There is one row per centroid, whatever the number of vectors. Blocks are equally large:
+    # they take several short lists or a part of a long one.
+    lists = postings.groupBy("list").agg(F.count("*").alias("size"), F.max("away").alias("radius")).orderBy("list").toArrow()
+    number, size, radius = (lists.column(c).to_numpy() for c in ("list", "size", "radius"))
+    per_block = min(BLOCK_VECTORS, -(-total // LEAST_BLOCKS))
+    start = np.cumsum(size) - size
+    first, last = start // per_block, (start + size - 1) // per_block
+    places = F.broadcast(vectors.sparkSession.createDataFrame(pa.table({"list": number, "start": start, "size": size, "first": first, "last": last})))
+    block = F.floor((F.col("start") + F.pmod(F.xxhash64("vec_id"), "size")) / per_block).alias("block")
+    placed = postings.join(places, "list").select(block, "list", "vec_id", "vector")
+
+    def near(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"lists": _grouped(*graph.near_lists(_matrix(part.column("vector"))), len(part))}
+
+    probes = asked.mapInArrow(_with_columns(near), f"{fields(asked)}, lists array<int>").withColumn("list", F.explode("lists"))
+    probes = probes.join(places, "list").withColumn("block", F.explode(F.sequence("first", "last")))
+    found = _nearest(probes.select("block", "list", "vec_id", "vector", F.lit(float("inf")).alias("bar")), placed, k)
+    bars = written(found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar")), "bars")
+
+    blocks = Blocks(CentroidGraph(graph.centroids[number], graph.links), first, last, radius)
+
+    def reached(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"blocks": _grouped(*blocks.in_reach(_matrix(part.column("vector")), part.column("bar").to_numpy()), len(part))}
+
+    # Many queries are dealt out, too: each part of them meets the blocks in tasks of its own.
+    parts = -(-asked.count() // BLOCK_QUERIES) or 1
+    barred = asked.join(bars, "vec_id", "left").select("vec_id", "vector", F.coalesce("bar", F.lit(float("inf"))).alias("bar"))
+    barred = barred.mapInArrow(_with_columns(reached), f"{fields(asked)}, bar double, blocks array<int>").withColumn("block", F.explode("blocks"))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    every_part = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return _nearest(
+        barred.select((F.col("block") * parts + part).alias("block"), F.lit(0).alias("list"), "vec_id", "vector", "bar"),
+        every_part.select((F.col("block") * parts + F.col("part")).alias("block"), F.lit(0).alias("list"), "vec_id", "vector"),
+        k,
+    )
