@@ -251,6 +251,21 @@ def test_far_vectors_have_all_neighbours(spark):
         assert own == list(enumerate(np.argsort(away)[:10].tolist(), 1))
 
 
+def test_scattered_vectors_among_groups_have_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    middles = rng.standard_normal((40, 16)) * 3
+    vectors = np.concatenate([np.repeat(middles, 145, axis=0) + rng.standard_normal((5800, 16)) / 1000, rng.standard_normal((200, 16)) * 3]) + 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_vectors(table, table.where("vec_id >= 5800 or vec_id % 200 = 0")).collect()
+    found = {query: [] for query in [*range(0, 5800, 200), *range(5800, 6000)]}
+    for row in sorted(got, key=lambda r: r.rank):
+        found[row.query_id].append(row.vec_id)
+    for query, own in found.items():
+        away = np.sqrt(((vectors - vectors[query]) ** 2).sum(1))
+        away[query] = np.inf
+        assert own == np.argsort(away)[:10].tolist()
+
+
 def test_languages(spark, documents, empty):
     vowels = {"xx": "aeiou", "yy": "äëïöü"}
     rows = []
