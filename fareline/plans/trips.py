@@ -132,9 +132,14 @@ def silver_trips(raw: DataFrame, dims: Dimensions, rules: CleaningRules = DEFAUL
     A full build deduplicates across all months (``dedup_scope=None``); a month
     reload passes ``["source_month"]``.  Dedup is the only shuffle; the
     reference checks are broadcast semi joins.
+
+    The shuffle carries the raw columns and the 16 bytes of the key; its text
+    and the trip time columns are written out after it.
     """
-    deduped = dedup_trips(cleaned_keyed(raw, rules), dedup_scope)
-    return enforce_references(deduped, zone_and_date_refs(dims)).select(*names(SILVER_COLUMNS))
+    keyed = clean_trips(raw, rules).select(*names(RAW_COLUMNS), F.unhex(trip_key()).alias("trip_sk_bytes"))
+    deduped = keep_first(keyed, [*(dedup_scope or []), "trip_sk_bytes"], SURVIVOR_ORDER)
+    silver = with_trip_time(deduped).withColumn("trip_sk", F.lower(F.hex("trip_sk_bytes"))).select(*names(SILVER_COLUMNS))
+    return enforce_references(silver, zone_and_date_refs(dims))
 
 
 def quarantine_trips(raw: DataFrame, dims: Dimensions) -> DataFrame:

@@ -125,11 +125,11 @@ class TableStore:
         load_id = new_load_id()
         out = df.withColumn("load_id", F.lit(load_id))
         if by_month:
-            out.write.mode("append").partitionBy("source_month", "load_id").parquet(self.path(table))
+            out.write.mode("append").option("compression", "zstd").partitionBy("source_month", "load_id").parquet(self.path(table))
             written, n_files = self._written_months(table, load_id)
             declared = sorted(set(months if months is not None else written))
             return Staged(table, load_id, declared, df.schema, set(written) & set(declared), n_files)
-        out.write.mode("append").partitionBy("load_id").parquet(self.path(table))
+        out.write.mode("append").option("compression", "zstd").partitionBy("load_id").parquet(self.path(table))
         return Staged(table, load_id, None, df.schema, {None})
 
     def _written_months(self, table: str, load_id: str) -> tuple[list[str], int]:

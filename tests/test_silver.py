@@ -130,3 +130,11 @@ def test_hot_trip_key_is_cut_before_the_shuffle(spark):
     assert silver.filter("total_amount = 13.5").first().trip_distance == 0.0
     plan = silver._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_silver_shuffles_neither_key_text_nor_trip_time(spark):
+    silver = silver_trips(raw_rows(spark, {}), dims_for(spark))
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning(trip_sk") :]
+    assert "trip_minutes" not in shuffled and "lower(hex(" not in shuffled
+    assert "lower(hex(" in plan
