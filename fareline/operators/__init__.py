@@ -3,7 +3,7 @@
 They take column names and rules as arguments and know nothing about trips.
 """
 
-from fareline.operators.aggregates import count_duplicate_keys, count_violations, duplicate_keys, summarize, suppress_small
+from fareline.operators.aggregates import count_duplicate_keys, count_violations, duplicate_keys, row_hashes, summarize, suppress_small
 from fareline.operators.joins import (
     bounded_broadcast,
     enforce_references,
@@ -23,6 +23,7 @@ __all__ = [
     "enrich",
     "enrich_roles",
     "keep_first",
+    "row_hashes",
     "orphans",
     "present",
     "reference_flags",

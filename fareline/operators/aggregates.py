@@ -30,14 +30,21 @@ def count_violations(df: DataFrame, predicate: Column, name: str = "violations")
     return df.agg(F.count(F.when(predicate, F.lit(1))).cast("bigint").alias(name))
 
 
+def row_hashes(columns: list[str]) -> dict[str, Column]:
+    """128 bits of hashes of a row's values, in two named columns.
+
+    Two rows among a billion agree by chance once in 10**20 runs.
+    """
+    # Hashing skips nulls, so their places are hashed too.
+    parts = [part for c in columns for part in (F.col(c).isNull(), F.col(c))]
+    return {f"__h{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (0, 1)}
+
+
 def count_duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One-row count of key values occurring on more than one row (exact).
+    """One-row count of key values occurring on more than one row.
 
-    The pass over the data shuffles only a 64-bit hash of the key, with
-    map-side partial counts: a fraction of the bytes of long text keys.  Only
-    rows whose hash occurs more than once are then counted by the real key.
+    Keys are compared by :func:`row_hashes`, with map-side partial counts: a
+    fraction of the bytes of long text keys, and the only shuffle.
     """
-    hashed = df.select(F.xxhash64(*[F.col(k) for k in keys]).alias("__h"), *keys)
-    repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
-    suspects = hashed.join(repeated, "__h", "left_semi")
-    return duplicate_keys(suspects.select(*keys), keys).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+    hashes = df.select(*[h.alias(name) for name, h in row_hashes(keys).items()])
+    return duplicate_keys(hashes, hashes.columns).agg(F.count(F.lit(1)).cast("bigint").alias("violations"))

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.operators import count_duplicate_keys
 from fareline.plans.dimensions import dim_payment_type, dim_vendor
 from fareline.plans.quality import FACT_GATES, GateFailure, enforce, fact_gate_report, source_month_report
 from fareline.plans.trips import fact_trip, silver_trips
@@ -133,3 +134,10 @@ def test_duplicate_key_count_is_exact(spark):
     brute = sum(1 for k in {r[0] for r in rows} if sum(1 for r in rows if r[0] == k) > 1)
     assert count_duplicate_keys(df, ["k"]).first().violations == brute
     assert count_duplicate_keys(df.filter("k = 'solo'"), ["k"]).first().violations == 0
+
+
+def test_repeated_keys_are_counted_without_a_join(spark):
+    keys = [("a", 1), ("a", 1), ("a", None), ("a", None), (None, 1), ("b", 1), (None, None), (None, None), (None, None)]
+    counted = count_duplicate_keys(spark.createDataFrame(keys, "k string, n long"), ["k", "n"])
+    assert counted.first().violations == 3
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
