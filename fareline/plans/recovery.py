@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareline.operators import bounded_broadcast, row_hashes
 from fareline.plans.trips import DEFAULT_RULES, CleaningRules, fact_trip, silver_trips
 from fareline.plans.warehouse import (
-    by_month_files,
     gate_fact,
     month_files,
     published_dimensions,
@@ -99,8 +99,9 @@ def repair_after_reload(spark: SparkSession, store: TableStore, rules: CleaningR
     A month reload deduplicates within its month.  So a trip that two files
     hold can end up in both months, and one that only a withdrawn or replaced
     file had put into silver is missing although another month's file has it.
-    Only months with such trips are written again, silver and fact in one
-    publish; a second run finds nothing to change.
+    Only months with such trips are published again, silver and fact together;
+    a second run finds nothing to change.  Silver is built anew once, and
+    compared with the published one by hashes of the rows.
 
     Returns the fact rows taken out or put in, with ``change`` 'removed' or
     'restored'.
@@ -108,19 +109,23 @@ def repair_after_reload(spark: SparkSession, store: TableStore, rules: CleaningR
     _, entries = store.current_map()
     dims = published_dimensions(store, entries)
     silver = store.read("silver_trips", SILVER_SCHEMA, entries)
-    right = silver_trips(store.read("raw_yellow_trips", RAW_SCHEMA, entries), dims, rules)
+    rebuilt = store.stage(
+        "silver_trips",
+        silver_trips(store.read("raw_yellow_trips", RAW_SCHEMA, entries), dims, rules),
+        months=[m for t, m, _, _ in entries if t in ("raw_yellow_trips", "silver_trips")],
+    )
     columns = names(SILVER_COLUMNS)
-    sides = right.select(*columns, F.lit(1).alias("side")).unionByName(silver.select(*columns, F.lit(-1).alias("side")))
-    differing = sides.groupBy(*columns).agg(F.sum("side").alias("side")).where("side != 0")
-    change = F.when(F.col("side") > 0, "restored").otherwise("removed").alias("change")
-    changes = written(differing.select(change, *columns), "silver-repairs")
+    hashes = row_hashes(columns)
+    sides = {"restored": store.read_staged(rebuilt, SILVER_SCHEMA), "removed": silver}
+    hashed = [rows.select(*[h.alias(name) for name, h in hashes.items()], F.lit(n).alias("side")) for n, rows in zip((1, -1), sides.values())]
+    differing = hashed[0].unionByName(hashed[1]).groupBy(*hashes).agg(F.sum("side").alias("side")).where("side != 0")
+    differing = bounded_broadcast(written(differing.drop("side"), "silver-differences"))
+    found = [rows.withColumns(hashes).join(differing, list(hashes), "left_semi").select(F.lit(change).alias("change"), *columns) for change, rows in sides.items()]
+    changes = written(found[0].unionByName(found[1]), "silver-repairs")
     # One row per month.
     months = sorted(row[0] for row in changes.select("source_month").distinct().collect())
     if months:
-        # A trip is in silver once per month, so its key and month name the row.
-        kept = silver.where(F.col("source_month").isin(months)).join(changes.where("change = 'removed'"), ["trip_sk", "source_month"], "left_anti")
-        repaired = kept.select(*columns).unionByName(changes.where("change = 'restored'").select(*columns))
-        new_silver = store.stage("silver_trips", by_month_files(repaired), months=months)
+        new_silver = rebuilt.only(months)
         new_fact = store.stage("fact_trip", fact_trip(store.read_staged(new_silver, SILVER_SCHEMA)), months=months)
         gate_fact(store.read("fact_trip", FACT_SCHEMA, store.after(entries, [new_fact])), dims, rules)
         store.publish([new_silver, new_fact])
