@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,34 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/fareline/{purpose}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+#: Files that a task keeps open side by side; only with more folders than this does it sort its rows.
+OPEN_FILES = 50
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_lock = threading.Lock()
+_writes: dict[str, list] = {}  # by session: the writes under way, and its own setting
+
+
+@contextmanager
+def unsorted_write(spark: SparkSession) -> Iterator[None]:
+    """Lets a write into folders by column pass rows on as they come, instead of sorting all rows of a task.
+
+    The session's own setting returns with the end of the last such write.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _lock:
+        running = _writes.setdefault(session, [0, spark.conf.get(_OPEN_FILES_SETTING)])
+        running[0] += 1
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        with _lock:
+            running[0] -= 1
+            if not running[0]:
+                spark.conf.set(_OPEN_FILES_SETTING, running[1])
+                del _writes[session]
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """`df` computed once, written as Parquet to a work folder and read back.
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.sources.literal import literal_frame
+from fareline.sources.scratch import unsorted_write
 
 LOG_TABLE = "_published"
 
@@ -125,7 +126,8 @@ class TableStore:
         load_id = new_load_id()
         out = df.withColumn("load_id", F.lit(load_id))
         if by_month:
-            out.write.mode("append").option("compression", "zstd").partitionBy("source_month", "load_id").parquet(self.path(table))
+            with unsorted_write(self.spark):
+                out.write.mode("append").option("compression", "zstd").partitionBy("source_month", "load_id").parquet(self.path(table))
             written, n_files = self._written_months(table, load_id)
             declared = sorted(set(months if months is not None else written))
             return Staged(table, load_id, declared, df.schema, set(written) & set(declared), n_files)

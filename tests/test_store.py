@@ -4,6 +4,7 @@ fresh temporary folder."""
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fareline.__main__ import main
@@ -256,3 +257,22 @@ def test_command_line_with_files_and_a_csv_lookup(spark, tmp_path, capsys):
     zones.write_text("LocationID,Borough,Zone,service_zone\n1,Alpha,One,\n2,Alpha,Two,\n3,Alpha,Three,\n")
     assert "trips without a zone: 1" in run("revise", "--zones", str(zones))
     assert "released" in run("release") and len(fact_rows(store)) == 5
+
+
+def test_month_writes_keep_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+
+    def parquet(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    months = [f"{year}-{month:02}" for year in range(2015, 2021) for month in range(1, 13)]
+    rows = spark.createDataFrame([(i, months[i % 72]) for i in range(720)], "n int, source_month string").coalesce(1)
+    store = TableStore(spark, str(tmp_path))
+    staged = store.stage("t", rows)
+    assert seen[0] > 0 and spark.conf.get(setting) == before
+    # There are more months than files open at once.
+    assert staged.months == months
+    assert sorted(map(tuple, store.read_staged(staged).collect())) == sorted(map(tuple, rows.collect()))
