@@ -29,6 +29,8 @@ FIT_WORDS, ROWS = 64, 512
 LEAST_COSINE = 0.4
 #: Least share of an item's words, in order, for a match, and for one that also has the answer.
 LEAST_COMMON, LEAST_COMMON_WITH_ANSWER = 0.7, 0.5
+#: Bytes of text handled together: few enough for their latent places to stay in a core's cache.
+TEXT_BYTES = 1 << 17
 #: Items compared in one pass over the corpus.
 ITEMS_AT_ONCE = 10_000
 
@@ -38,7 +40,7 @@ _BETWEEN[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 
 def _word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Blocks of texts: the first row, the hash of each word, and the words before each bound."""
-    for row, data, bounds in text_blocks(texts):
+    for row, data, bounds in text_blocks(texts, TEXT_BYTES):
         starts, ends, before = words(data, bounds, _BETWEEN)
         yield row, SubstringHash(data).of(starts, ends), before
 
@@ -55,16 +57,17 @@ def _steps(before: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return before[text] + place * size, text
 
 
-def _presence(hashes: np.ndarray, before: np.ndarray) -> Iterator[np.ndarray]:
-    """Matrices of passages and features, 1 where the passage has the feature."""
+def _presence(hashes: np.ndarray, before: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For passages, up to `ROWS` at a time: each feature that one has, once, and where each
+    passage's features start. Both ascend, and no passage is without features."""
     starts, _ = _steps(before, FIT_WORDS)
     step = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
     feature = _feature(hashes)
     for first in range(0, len(starts), ROWS):
         own = slice(*np.searchsorted(step, [first, first + ROWS]))
-        present = np.zeros((min(ROWS, len(starts) - first), FEATURES), np.float32)
-        present[step[own] - first, feature[own]] = 1
-        yield present
+        present = np.sort(((step[own] - first) * FEATURES + feature[own]).astype(np.int32))
+        present = present[np.append(True, present[1:] != present[:-1])]
+        yield present % FEATURES, np.searchsorted(present, np.arange(min(ROWS, len(starts) - first)) * FEATURES)
 
 
 def _plus(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
@@ -92,7 +95,7 @@ def fit_directions(documents: DataFrame) -> np.ndarray:
     """The weight of each feature in each latent direction, from all `documents` (text)."""
 
     def uses(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
-        return sum(np.append(x.sum(0), len(x)).astype(np.float64) for x in _presence(hashes, before))
+        return sum(np.append(np.bincount(feature, minlength=FEATURES), len(first)).astype(np.float64) for feature, first in _presence(hashes, before))
 
     counted = _summed(documents, uses)
     if counted is None:
@@ -102,8 +105,13 @@ def fit_directions(documents: DataFrame) -> np.ndarray:
     weighted = probe * rarity[:, None]
 
     def product(hashes: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """The passages' matrix, transposed, times itself times the probe."""
-        return sum((x.T @ (x @ weighted)).astype(np.float64) for x in _presence(hashes, before)).ravel()
+        """The matrix of passages and features, transposed, times itself times the probe."""
+        total = np.zeros((FEATURES, DIRECTIONS), np.float32)
+        for features, first in _presence(hashes, before):
+            # A passage has few of the features, each once, so only those rows are touched.
+            for own in np.split(features, first[1:]):
+                total[own] += np.add.reduce(weighted.take(own, axis=0))
+        return total.ravel().astype(np.float64)
 
     image = _summed(documents, product).reshape(FEATURES, DIRECTIONS) * rarity[:, None]
     # The matrix is symmetric and positive, so its image of the probe tells its main directions.
@@ -123,7 +131,7 @@ def _passages(hashes: np.ndarray, before: np.ndarray, directions: np.ndarray, si
     starts, text = _steps(before, step)
     total = np.zeros((len(starts), DIRECTIONS), np.float32)
     for i in range(step):
-        total += padded[feature[np.where(starts + i < before[text + 1], starts + i, len(hashes))]]
+        total += padded.take(feature[np.where(starts + i < before[text + 1], starts + i, len(hashes))], axis=0, mode="clip")
     for size in sizes:
         while step < size // 4:
             # Two neighbouring steps of a text make one of twice the length.
@@ -134,14 +142,17 @@ def _passages(hashes: np.ndarray, before: np.ndarray, directions: np.ndarray, si
             longer[paired] += total[first[paired] + 1]
             starts, text, total, step = starts[first], text[first], longer, 2 * step
         passage = total.copy()
-        for i in range(1, size // step):
-            after = np.flatnonzero(text[i:] == text[:-i])
-            passage[after] += total[after + i]
+        for i in range(1, min(size // step, len(total))):
+            # Whole arrays are added; the few passages that would reach into the next text stay.
+            over = np.flatnonzero(text[i:] != text[:-i])
+            ended = passage[over]
+            passage[:-i] += total[i:]
+            passage[over] = ended
         yield starts, text, passage
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
+    return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-30)[:, None]
 
 
 def common_words(masks: dict[int, int], length: int, passage: list[int]) -> int:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fareline.llm import repeated_text
+from fareline.llm import decontamination, repeated_text
 from fareline.llm.chunk_ids import library_encoder, tokenizer_path
 from fareline.llm.components import connected_components
 from fareline.llm.decontamination import find_benchmark_items
@@ -340,3 +340,14 @@ def test_common_line_is_spread(spark, monkeypatch):
     assert 100 < sum(n > 0 for n in want.values())
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_removed for r in got} == want
+
+
+def test_passages_end_with_their_text():
+    rng = np.random.default_rng(1)
+    before = np.array([0, 3, 3, 60, 61, 100])
+    hashes = rng.integers(0, 1 << 60, 100).astype(np.uint64)
+    directions = rng.standard_normal((decontamination.FEATURES, decontamination.DIRECTIONS)).astype(np.float32)
+    for size, (starts, text, passages) in zip([4, 16, 32], decontamination._passages(hashes, before, directions, [4, 16, 32]), strict=True):
+        for start, end, passage in zip(starts, before[text + 1], passages, strict=True):
+            words = hashes[start : min(start + size, end)] % np.uint64(decontamination.FEATURES)
+            assert np.allclose(passage, directions[words.astype(int)].sum(0), atol=1e-4)
