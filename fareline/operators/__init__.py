@@ -12,7 +12,7 @@ from fareline.operators.joins import (
     orphans,
     reference_flags,
 )
-from fareline.operators.windows import keep_first, present, share_of_total, share_within, top_k_per_group
+from fareline.operators.windows import keep_first, keep_first_of_repeated, present, share_of_total, share_within, top_k_per_group
 
 __all__ = [
     "bounded_broadcast",
@@ -23,6 +23,7 @@ __all__ = [
     "enrich",
     "enrich_roles",
     "keep_first",
+    "keep_first_of_repeated",
     "row_hashes",
     "orphans",
     "present",

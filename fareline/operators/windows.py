@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.sources import written
+
+#: Key hashes sent to every task at most, at about 100 bytes each.
+MAX_REPEATED_KEYS = 4_000_000
+#: Rows of a key that one task may gather and sort, if more keys than that are repeated.
+FEW_COPIES = 1_000
+
 
 def _order(spec) -> Column:
     """``"col"`` -> ascending NULLs last; ``("col", "desc")`` -> descending NULLs last."""
@@ -27,6 +34,30 @@ def keep_first(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def keep_first_of_repeated(df: DataFrame, keys: list[str], values: list[str], order: list) -> DataFrame:
+    """What :func:`keep_first` by ``keys`` returns, for keys that are mostly on one row.
+
+    ``keys`` follow from the columns ``values``. Their hashes are counted first, so that only
+    rows with a repeated hash are sorted and shuffled; all others pass on as they come. If too
+    many keys are repeated to tell every task, rows are shuffled by key before they are sorted,
+    and only keys with many copies are cut before that.
+
+    ``df`` is read three times, and must give the same rows each time.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*values))
+    # Shuffled as they are, then numbered in order: a task may read more keys than it could count in a table.
+    copy = F.row_number().over(Window.partitionBy("__hash").orderBy("__hash"))
+    copies = hashed.select("__hash").repartition("__hash").withColumn("copy", copy)
+    repeated = written(copies.where(F.col("copy").isin(2, FEW_COPIES + 1)), "repeated-keys")
+    found = repeated.where("copy = 2")
+    many = found.count() > MAX_REPEATED_KEYS
+    found = F.broadcast((repeated.where("copy > 2") if many else found).select("__hash"))
+    others = hashed.join(found, "__hash", "left_anti")
+    if many:
+        others = keep_first(others.repartition(*keys), keys, order)
+    return others.unionByName(keep_first(hashed.join(found, "__hash", "left_semi"), keys, order)).drop("__hash")
+
+
 def top_k_per_group(df: DataFrame, by: list[str], order: list, k: int) -> DataFrame:
     """At most ``k`` rows per group by ``order``; ties are cut by the order given."""
     w = Window.partitionBy(*by).orderBy(*[_order(o) for o in order])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions import minutes_crossed, surrogate_key
-from fareline.operators import keep_first
+from fareline.operators import keep_first, keep_first_of_repeated
 from fareline.operators.joins import Reference, enforce_references, reference_flags
 from fareline.plans.dimensions import Dimensions
 from fareline.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, REMOVED_COLUMNS, SILVER_COLUMNS, names
@@ -130,14 +130,14 @@ def silver_trips(raw: DataFrame, dims: Dimensions, rules: CleaningRules = DEFAUL
     """Clean, then key, then deduplicate, then enforce zone and calendar references.
 
     A full build deduplicates across all months (``dedup_scope=None``); a month
-    reload passes ``["source_month"]``.  Dedup is the only shuffle; the
-    reference checks are broadcast semi joins.
+    reload passes ``["source_month"]``.  Only trips found more than once are
+    shuffled; the reference checks are broadcast semi joins.
 
     The shuffle carries the raw columns and the 16 bytes of the key; its text
     and the trip time columns are written out after it.
     """
     keyed = clean_trips(raw, rules).select(*names(RAW_COLUMNS), F.unhex(trip_key()).alias("trip_sk_bytes"))
-    deduped = keep_first(keyed, [*(dedup_scope or []), "trip_sk_bytes"], SURVIVOR_ORDER)
+    deduped = keep_first_of_repeated(keyed, [*(dedup_scope or []), "trip_sk_bytes"], [*(dedup_scope or []), *TRIP_KEY_COLUMNS], SURVIVOR_ORDER)
     silver = with_trip_time(deduped).withColumn("trip_sk", F.lower(F.hex("trip_sk_bytes"))).select(*names(SILVER_COLUMNS))
     return enforce_references(silver, zone_and_date_refs(dims))
 

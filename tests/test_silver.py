@@ -1,6 +1,7 @@
 from datetime import datetime
 
 import pytest
+from fareline.operators import windows
 from fareline.plans.trips import fact_trip, quarantine_trips, silver_trips
 from fareline.schemas import FACT_SCHEMA, QUARANTINE_SCHEMA, SILVER_SCHEMA
 from tests.conftest import dims_for, raw_rows
@@ -138,3 +139,27 @@ def test_silver_shuffles_neither_key_text_nor_trip_time(spark):
     shuffled = plan[plan.index("Exchange hashpartitioning(trip_sk") :]
     assert "trip_minutes" not in shuffled and "lower(hex(" not in shuffled
     assert "lower(hex(" in plan
+
+
+def test_trips_found_once_are_neither_sorted_nor_shuffled(spark):
+    raw = raw_rows(spark, *[{"total_amount": float(i % 40)} for i in range(45)]).repartition(4)
+    silver = silver_trips(raw, dims_for(spark))
+    assert silver.count() == 40
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    sorted_rows = plan[plan.index("WindowGroupLimit") :]
+    assert "LeftSemi" in sorted_rows[sorted_rows.rindex("WindowGroupLimit") :]
+    assert "WindowGroupLimit" not in plan[: plan.index("LeftAnti")] and "Exchange hashpartitioning" not in plan[: plan.index("LeftAnti")]
+
+
+@pytest.mark.parametrize("most,few", [(100, 1000), (3, 1000), (3, 4)])
+def test_first_rows_are_the_same_however_many_keys_repeat(spark, monkeypatch, most, few):
+    monkeypatch.setattr(windows, "MAX_REPEATED_KEYS", most)
+    monkeypatch.setattr(windows, "FEW_COPIES", few)
+    # Key 0 is on ten rows, 1 to 9 are on two, 10 to 19 on one; a null is a key too.
+    keys = [0] * 10 + [*range(1, 10)] * 2 + [*range(10, 20)] + [None] * 6
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, v long").repartition(5)
+    first = windows.keep_first_of_repeated(rows, ["k"], ["k"], ["v"])
+    expected = {k: keys.index(k) for k in keys}
+    assert first.columns == ["k", "v"]
+    found = [tuple(row) for row in first.collect()]
+    assert len(found) == len(expected) and dict(found) == expected
