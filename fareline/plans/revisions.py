@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import reference_flags
+from fareline.operators import bounded_broadcast, reference_flags, windows
 from fareline.plans.dimensions import Dimensions, dim_zone
 from fareline.plans.lookups import validate_zone_lookup
 from fareline.plans.quality import enforce
@@ -54,7 +54,8 @@ def quarantine_outcomes(quarantine: DataFrame, silver: DataFrame, dims: Dimensio
     already; else 'released'.  Of identical rows one is released.
 
     Copies of one trip are never gathered: the survivor is an aggregate, found
-    again by a number that each row gets.
+    again by a number that each row gets.  Silver is searched where it lies: key
+    hashes of the survivors go to every task, unless they are too many for that.
     """
     rows = quarantine.select(*names(RAW_COLUMNS)).withColumn("__pickup_date", F.to_date("pickup_datetime"))
     issues = ["__pickup", "__dropoff", "__date"]
@@ -65,7 +66,11 @@ def quarantine_outcomes(quarantine: DataFrame, silver: DataFrame, dims: Dimensio
     judged = written(flagged, "quarantined")
     order = [part for c in SURVIVOR_ORDER for part in (F.col(c).isNull(), F.col(c))]
     least = judged.where("outcome is null").groupBy("trip_sk").agg(F.min(F.struct(*order, "row_no"))["row_no"].alias("row_no"))
-    survivors = least.join(silver.select("trip_sk"), "trip_sk", "left_anti").select("row_no", F.lit("released").alias("survivor"))
+    least = written(least, "survivors")
+    key_hash = F.xxhash64("trip_sk").alias("key_hash")
+    sought = bounded_broadcast(least.select(key_hash), windows.MAX_REPEATED_KEYS)
+    held = silver.select("trip_sk", key_hash).join(sought, "key_hash", "left_semi")
+    survivors = least.join(held, "trip_sk", "left_anti").select("row_no", F.lit("released").alias("survivor"))
     return judged.join(survivors, "row_no", "left").select(
         *names(RAW_COLUMNS), "trip_sk", F.coalesce("outcome", "survivor", F.lit("duplicate")).alias("outcome")
     )

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fareline.operators import windows
 from fareline.plans import history, revisions
 from fareline.plans import warehouse as wh
 from fareline.plans.quality import GateFailure
@@ -101,6 +102,26 @@ def test_trip_already_in_silver_is_not_released(spark, store):
     assert revisions.quarantine_outcomes(quarantine, held, dims).first().outcome == "duplicate"
 
 
+@pytest.mark.parametrize("most", [100, 1])
+def test_silver_is_not_shuffled_to_find_trips_it_holds(spark, store, monkeypatch, most):
+    monkeypatch.setattr(windows, "MAX_REPEATED_KEYS", most)
+    rebuilt(spark, store, [trip(JANUARY, 5, 0), trip(JANUARY, 5, 1, pu=9), trip(JANUARY, 5, 2, pu=9)])
+    quarantine, silver = store.read("quarantine_trips", QUARANTINE_SCHEMA), store.read("silver_trips", SILVER_SCHEMA)
+    dims = wh.published_dimensions(store)
+    dims.zone = dims.zone.union(spark.createDataFrame([(9, "Alpha", "Nine", None)], DIM_ZONE_SCHEMA))
+    key = revisions.quarantine_outcomes(quarantine, silver, dims).where("minute(pickup_datetime) = 1").first().trip_sk
+    held = silver.withColumn("trip_sk", F.lit(key)).unionByName(silver)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        outcomes = revisions.quarantine_outcomes(quarantine, held, dims)
+        plan = outcomes._jdf.queryExecution().executedPlan().toString()
+        assert Counter(r.outcome for r in outcomes.collect()) == {"duplicate": 1, "released": 1}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("BroadcastHashJoin [key_hash" in plan) == (most == 100)
+
+
 def test_empty_quarantine(spark, store):
     rebuilt(spark, store, [trip(JANUARY, 5, 0)])
     assert revisions.release_quarantine(spark, store).count() == 0
